@@ -58,6 +58,15 @@ def money_sum(amount: str) -> Column:
     return or_zero(F.sum(cents(amount))) / 100
 
 
+def steady_mean(number: Column) -> Column:
+    """Aggregate: a mean whose last bit, and so its rounding at a half, doesn't depend on the order of rows.
+
+    Multiples of 1/1024 add up exactly, and the errors in adding the small remainders are too small to show.
+    """
+    coarse = F.rint(number * 1024) / 1024
+    return F.try_divide(F.sum(coarse) + F.sum(number - coarse), F.count(number))
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` as a percentage of ``whole``; null if that is 0."""
     return F.try_divide(part, whole) * 100

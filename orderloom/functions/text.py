@@ -33,7 +33,10 @@ def null_if_marker(name: str) -> Column:
 
 def strip(name: str) -> Column:
     """The text column ``name`` without white space at its ends. Blank text becomes empty, not null."""
-    return F.expr(f"btrim({quoted(name)}, '{WHITE_SPACE}')")
+    text = quoted(name)
+    # Most texts begin and end with a visible ASCII character, which is much cheaper to see than to trim.
+    is_bare = f"{text} BETWEEN '!' AND '~' AND substr(CAST({text} AS BINARY), -1) BETWEEN X'21' AND X'7E'"
+    return F.expr(f"IF({is_bare}, {text}, btrim({text}, '{WHITE_SPACE}'))")
 
 
 def normalize_name(name: str) -> str:

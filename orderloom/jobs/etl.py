@@ -57,7 +57,7 @@ def etl_run_summary(spark: SparkSession, raw_dir: str, output_dir: str | None =
     RawFolder(spark, raw_dir).require()
     exports = ExportFolder.for_run(spark, raw_dir, output_dir)
     model = OrderModel.open(spark, raw_dir)
-    master = model.master("is_delivered")
+    master = model.master()
     sizes = stack_tables({name: table_size(table(model, master)) for name, table in EXPORTS.items()}, "export_name")
     write_summary(exports, run_figures(model, sizes))
     return read_summary(exports)

@@ -12,7 +12,7 @@ monthly AS (
         total_revenue / order_count AS avg_order_value,
         count(*) FILTER (order_delivered_customer_date > order_estimated_delivery_date) / order_count
             AS late_delivery_rate,
-        avg(coalesce(review_score, 0)) AS avg_review_score,
+        fsum(coalesce(review_score, 0)) / order_count AS avg_review_score,
         avg(epoch(order_delivered_customer_date - order_purchase_timestamp) / 86400) AS avg_delivery_days
     FROM orders_upsert
     LEFT JOIN order_items_rollup USING (order_id)

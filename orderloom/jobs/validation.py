@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.numeric import steady_mean
 from orderloom.jobs.etl import DELIVERED, LINES, MASTER, order_etl_job
 from orderloom.jobs.reports import ReportSet
 from orderloom.model import OrderModel
@@ -25,7 +26,7 @@ def headline_metrics(exports: ExportFolder) -> DataFrame:
         F.count_if(in_delivered).alias("delivered_count"),
         F.try_divide(F.count_if(in_delivered), F.count_if(in_master)).alias("delivered_share"),
         F.avg(F.when(in_delivered, F.col("is_late_delivery"))).alias("late_delivery_rate_delivered"),
-        F.avg(F.when(in_delivered, F.col("review_score"))).alias("avg_review_score_delivered"),
+        steady_mean(F.when(in_delivered, F.col("review_score"))).alias("avg_review_score_delivered"),
         F.count_if(in_master & (F.col("review_has_comment") == 1)).alias("orders_with_review_comments"),
         F.count_if(in_master & (F.col("contains_missing_product_metadata") == 1)).alias(
             "orders_with_missing_product_metadata"

@@ -14,7 +14,7 @@ from orderloom.model.columns import FROM_CUSTOMERS, FROM_ITEMS, FROM_PAYMENTS, F
 from orderloom.model.features import VALUE_FEATURE_INPUTS, add_lifecycle_features, add_value_features
 from orderloom.operators.cleaning import load, null_markers
 from orderloom.operators.joins import lookup_join
-from orderloom.runtime import materialize_all
+from orderloom.runtime import materialize, materialize_all, run_concurrently
 from orderloom.sources.raw import RawFolder
 from orderloom.sources.tables import SOURCE_NAMES, TABLES
 
@@ -28,7 +28,7 @@ _ORDER_LINKS = {
 
 
 class OrderModel:
-    """The tables of the order model, as lazy DataFrames over one source of loaded tables.
+    """The tables of the order model, as DataFrames over one source of loaded tables.
 
     ``load_table`` returns a cleaned source table by name. It is only asked for the tables that a result
     needs, so ``model.delivered("order_value")`` reads orders and items and nothing else.
@@ -72,9 +72,8 @@ class OrderModel:
         spark = self.loaded("orders").sparkSession
         sources = materialize_all(spark, {name: partial(self.loaded, name) for name in SOURCE_NAMES})
         model = OrderModel(sources.__getitem__)
-        shared = {"locations": lambda: model.locations, "products": lambda: model.products}
-        model.locations, model.products = materialize_all(spark, shared).values()
-        model.product_labels = model.products
+        shared = {"locations": lambda: model.locations, "products": lambda: materialize(model.products)}
+        model.products = model.product_labels = run_concurrently(spark, shared)["products"]
         return model
 
     def loaded(self, name: str) -> DataFrame:
@@ -85,8 +84,12 @@ class OrderModel:
 
     @cached_property
     def locations(self) -> DataFrame:
-        """One row per zip prefix."""
-        return dimensions.zip_locations(self.loaded("geolocation"))
+        """One row per zip prefix, computed on first use.
+
+        Customers and sellers then share one pass over the largest source table, and Spark sees how small the
+        result is before it would shuffle them to meet it.
+        """
+        return materialize(dimensions.zip_locations(self.loaded("geolocation")))
 
     @cached_property
     def customers(self) -> DataFrame:

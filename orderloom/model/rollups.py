@@ -14,13 +14,13 @@ NO_COMMENT = "no_comment"
 
 ITEM_TOTALS = ("item_count", "total_price", "total_freight", "avg_item_price", "max_item_price")
 
-# What an order is made of: for each measure, the line column to tally and how to reduce the tally.
+# What an order is made of: each measure with the line column that has to be tallied for it.
 ITEM_MIX = {
-    "unique_products": ("product_id", distinct_count),
-    "unique_sellers": ("seller_id", distinct_count),
-    "primary_product_category": ("product_category_name_clean", most_frequent),
-    "primary_seller_state": ("seller_state", most_frequent),
-    "contains_missing_product_metadata": ("product_has_missing_metadata", F.max),
+    "unique_products": "product_id",
+    "unique_sellers": "seller_id",
+    "primary_product_category": "product_category_name_clean",
+    "primary_seller_state": "seller_state",
+    "contains_missing_product_metadata": "product_category_name_clean",
 }
 
 
@@ -41,11 +41,18 @@ def item_totals(items: DataFrame) -> DataFrame:
 
 def item_mix(lines: DataFrame, measures: Collection[str] = tuple(ITEM_MIX)) -> DataFrame:
     """Per order, the named :data:`ITEM_MIX` measures of lines that carry their product and seller."""
-    chosen = {name: rule for name, rule in ITEM_MIX.items() if name in measures}
-    tallied = tally(lines, "order_id", [column for column, _ in chosen.values()])
-    return tallied.groupBy("order_id").agg(
-        *[reduction(column).alias(name) for name, (column, reduction) in chosen.items()]
-    )
+    reductions = {
+        "unique_products": distinct_count("product_id"),
+        "unique_sellers": distinct_count("seller_id"),
+        "primary_product_category": most_frequent("product_category_name_clean"),
+        "primary_seller_state": most_frequent("seller_state"),
+        "contains_missing_product_metadata": F.max("incomplete"),
+    }
+    chosen = [name for name in ITEM_MIX if name in measures]
+    needs_flag = "contains_missing_product_metadata" in chosen
+    riders = {"incomplete": F.max("product_has_missing_metadata")} if needs_flag else {}
+    tallied = tally(lines, "order_id", sorted({ITEM_MIX[name] for name in chosen}), **riders)
+    return tallied.groupBy("order_id").agg(*[reductions[name].alias(name) for name in chosen])
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:

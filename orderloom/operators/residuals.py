@@ -42,8 +42,8 @@ def diagnose(model: LinearModel, df: DataFrame, order_by: str, strict: bool = Tr
     shape = sums.selectExpr(
         "n",
         f"CASE WHEN n >= {_FEWEST_FOR_OMNIBUS} THEN CAST(n AS DOUBLE) END AS m",
-        "try_divide(cubes / n, pow(squares / n, 1.5)) AS skew",
-        "try_divide(fourths / n, pow(squares / n, 2)) AS kurtosis",
+        "try_divide(cubes * sqrt(n), pow(squares, 1.5)) AS skew",
+        "try_divide(fourths * n, pow(squares, 2)) AS kurtosis",
         "try_divide(steps, squares) AS durbin_watson",
     )
     tests = shape.selectExpr("*", *_NORMAL_SCORES).selectExpr(

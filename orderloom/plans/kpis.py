@@ -10,7 +10,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.numeric import cents, money_sum, round_half_even
+from orderloom.functions.numeric import cents, money_sum, round_half_even, steady_mean
 from orderloom.model import OrderModel
 from orderloom.model.order_model import only_delivered
 from orderloom.operators.cleaning import null_markers, round_doubles
@@ -43,9 +43,9 @@ def _measures() -> dict[str, Column]:
         "total_revenue": money_sum("order_value"),
         "avg_order_value": money_sum("order_value") / F.count("*"),
         "late_delivery_rate": F.avg("is_late_delivery"),
-        "avg_review_score": F.avg("review_score"),
-        "avg_delivery_days": F.avg("delivery_days"),
-        "avg_carrier_lag": F.avg("carrier_lag_days"),
+        "avg_review_score": steady_mean(F.col("review_score")),
+        "avg_delivery_days": steady_mean(F.col("delivery_days")),
+        "avg_carrier_lag": steady_mean(F.col("carrier_lag_days")),
         "avg_installments": F.avg("payment_installments_max"),
     }
 

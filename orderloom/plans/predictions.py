@@ -86,16 +86,17 @@ def segment_persons(profiles: DataFrame, segments: int = 4, starts: int = 4) ->
     numbered from 1 by rising spend.
     """
     shown = ["customer_unique_id", "recency_days", "order_count", "total_spend"]
-    if profiles.isEmpty():
-        return profiles.select(*shown, F.lit(1).alias("segment"))
     traits = F.array("recency_days", _log_size(F.col("order_count")), _log_size(F.col("total_spend")))
+    # Spark's k-means fails if asked for more clusters than there are distinct points.
+    k = profiles.select(traits).distinct().limit(segments).count()
+    if k < 2:
+        return profiles.select(*shown, F.lit(1).alias("segment"))
+
     persons = profiles.select(*shown, array_to_vector(traits).alias("traits"))
-    scaled = StandardScaler(inputCol="traits", outputCol="features", withMean=True).fit(persons).transform(persons)
+    scaled = StandardScaler(inputCol="traits", outputCol="features").fit(persons).transform(persons)
     points = materialize(scaled.groupBy("features").agg(F.count("*").alias("persons")))
-
     learners = [
-        KMeans(k=segments, weightCol="persons", seed=seed, initSteps=segments, maxIter=100, tol=0.005)
-        for seed in range(starts)
+        KMeans(k=k, weightCol="persons", seed=seed, initSteps=k, maxIter=100, tol=0.005) for seed in range(starts)
     ]
     fits = run_concurrently(profiles.sparkSession, {each.uid: partial(each.fit, points) for each in learners})
     best = min(fits.values(), key=lambda fit: fit.summary.trainingCost)

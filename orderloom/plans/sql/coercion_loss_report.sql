@@ -11,22 +11,25 @@ WITH cells AS (
     UNION ALL
     SELECT 'products', column_name, cell FROM (SELECT DISTINCT * FROM products_scanned)
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS('_(lenght|qty|g|cm)$')))
-)
-SELECT
-    table_name,
-    column_name,
-    count(*) AS row_count,
-    count(*) - count(cell) AS missing_count,
-    count(cell) FILTER (readable IS NOT TRUE) AS unreadable_count,
-    count(cell) FILTER (readable) AS readable_count
-FROM (
+),
+judged AS (
     SELECT
         *,
         CASE
             WHEN table_name = 'products'
             THEN regexp_full_match(stripped, '[-+.\deE]+') AND isfinite(TRY_CAST(stripped AS DOUBLE))
             ELSE try_strptime(stripped, ['%x %X', '%xT%X', '%x']) IS NOT NULL
-        END AS readable
+        END IS TRUE AS readable
     FROM (SELECT *, trim(cell, (FROM white_space)) AS stripped FROM cells)
 )
+SELECT
+    table_name,
+    column_name,
+    count(readable) AS row_count,
+    count(readable) - count(cell) AS missing_count,
+    count(cell) FILTER (NOT readable) AS unreadable_count,
+    count(cell) FILTER (readable) AS readable_count
+FROM (SELECT table_name, unnest(header) AS column_name FROM raw_headers)
+LEFT JOIN judged USING (table_name, column_name)
+WHERE regexp_matches(column_name, '_(timestamp|at|date|lenght|qty|g|cm)$')
 GROUP BY table_name, column_name

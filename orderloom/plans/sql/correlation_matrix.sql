@@ -8,4 +8,4 @@ WITH measures AS (
 SELECT x.name AS column_x, y.name AS column_y, r
 FROM measures AS x
 JOIN measures AS y ON y.place <= x.place
-LEFT JOIN measure_correlations ON column_x = x.name AND column_y = y.name
+LEFT JOIN pairwise_correlations ON column_x = x.name AND column_y = y.name

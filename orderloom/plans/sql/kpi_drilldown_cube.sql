@@ -20,7 +20,7 @@ SELECT
     sum(order_value::DECIMAL(18, 2))::DOUBLE AS total_revenue,
     total_revenue / order_count AS avg_order_value,
     avg(is_late_delivery::DOUBLE) AS late_delivery_rate,
-    avg(review_score) AS avg_review_score,
+    fsum(review_score) / order_count AS avg_review_score,
     avg(delivery_days) AS avg_delivery_days
 FROM (
     SELECT *, order_purchase_month AS month, customer_state AS state, primary_product_category AS product_category

@@ -11,7 +11,7 @@ WITH pairs AS (
 rounded AS (
     SELECT target, column_name, round_even(r * 1e4, 0) / 1e4 AS r
     FROM pairs
-    LEFT JOIN measure_correlations ON column_x = target AND column_y = column_name
+    LEFT JOIN pairwise_correlations ON column_x = target AND column_y = column_name
     WHERE column_name <> target
 )
 SELECT

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.numeric import cents
 from orderloom.model import OrderModel
 from orderloom.operators.cleaning import round_doubles
 from orderloom.operators.correlation import correlations
@@ -68,9 +69,9 @@ def payment_value_anova(spark: SparkSession, raw_dir: str) -> DataFrame:
 def values_by_payment_type(delivered: DataFrame) -> DataFrame:
     """Count, mean and median order value of every main payment type, the highest mean first."""
     key = "payment_type_primary"
-    centres = quantiles(frequencies(delivered.dropna(subset=key), ["order_value"], [key]), median=0.5)
-    table = centres.selectExpr(
-        key, "value_count AS order_count", "mean AS mean_order_value", "median AS median_order_value"
+    values = delivered.dropna(subset=key).withColumn("cents", cents("order_value"))
+    table = quantiles(frequencies(values, ["cents"], [key]), median=0.5).selectExpr(
+        key, "value_count AS order_count", "mean / 100 AS mean_order_value", "median / 100 AS median_order_value"
     )
     return round_doubles(table, 2).orderBy(F.desc("mean_order_value"), key)
 

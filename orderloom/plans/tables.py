@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.model import OrderModel
 from orderloom.model.columns import KEY_FIELDS, LIFECYCLE_FEATURES, MASTER_COLUMNS
+from orderloom.model.dimensions import zip_locations
 from orderloom.model.rollups import payment_totals, review_totals
 from orderloom.operators.geometric_median import geometric_medians
 from orderloom.operators.ranking import first_rows
@@ -23,7 +24,7 @@ def reviews_clean(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def geo_lookup(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One location per zip prefix, so that customers and sellers can join the map without fanning out."""
-    return OrderModel.open(spark, raw_dir).locations
+    return zip_locations(OrderModel.open(spark, raw_dir).loaded("geolocation"))
 
 
 def robust_zip_centres(spark: SparkSession, raw_dir: str) -> DataFrame:

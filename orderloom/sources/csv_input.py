@@ -1,8 +1,8 @@
 """Reading raw CSV exports with Spark's CSV source.
 
 A table is one file, or a folder of files that share a header. Since a quoted field may hold a line break,
-Spark reads each file in one task: deliver a large table as many files. For files whose headers differ, see
-:mod:`orderloom.sources.deliveries`.
+Spark reads each file in one task: deliver a large table as many files. In a file whose records end in CRLF, a
+quoted CRLF reads as LF. For files whose headers differ, see :mod:`orderloom.sources.deliveries`.
 """
 
 from collections.abc import Mapping, Sequence
