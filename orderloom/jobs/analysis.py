@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom.jobs.etl import DELIVERED
 from orderloom.jobs.reports import ReportSet
@@ -52,7 +51,7 @@ EXPLORATION = ReportSet(
 STATISTICS = ReportSet(
     "reports/statistics",
     {
-        "describe_numeric": lambda delivered: exploration.describe_measures(delivered, _TESTED, digits=3),
+        "tested_measures": lambda delivered: exploration.describe_measures(delivered, _TESTED, digits=3),
         "target_correlations": statistics.rank_correlates,
         "late_review_welch_test": statistics.lateness_effect,
         "payment_value_anova": statistics.payment_type_effect,

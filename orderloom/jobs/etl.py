@@ -13,7 +13,7 @@ from orderloom.model.order_model import only_delivered
 from orderloom.operators.cleaning import null_markers
 from orderloom.operators.profiling import nulls_in_row, table_size
 from orderloom.operators.reshaping import stack_tables
-from orderloom.runtime import materialize
+from orderloom.runtime import materialize_all, run_concurrently, small_table
 from orderloom.sources.exports import ExportFolder
 from orderloom.sources.raw import RawFolder
 
@@ -32,6 +32,8 @@ EXPORTS: dict[str, Callable[[OrderModel, DataFrame], DataFrame]] = {
     "geo_lookup": lambda model, master: model.locations,
 }
 
+_MANIFEST = "export_name string, row_count bigint, column_count int, missing_cells bigint"
+
 
 def order_etl_job(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the seven exports and then the run summary; return each export's size and gaps, from its files.
@@ -40,23 +42,26 @@ def order_etl_job(spark: SparkSession, raw_dir: str, output_dir: str | None = No
     """
     RawFolder(spark, raw_dir).require()
     exports = ExportFolder.for_run(spark, raw_dir, output_dir)
-    model = OrderModel.open_strict(spark, raw_dir).materialized()
-    master = materialize(model.master())
-    written = exports.write_all({name: partial(table, model, master) for name, table in EXPORTS.items()})
-    manifest = materialize(stack_tables({name: _describe(table) for name, table in written.items()}, "export_name"))
-    write_summary(exports, run_figures(model, manifest))
-    return manifest
+    model = OrderModel.open(spark, raw_dir, trust_keys=False)
+    model.materialize_sources(spark)
+    shared = materialize_all(spark, {"master": model.master, "products": lambda: model.products})
+    model.products = shared["products"]
 
+    def export(name: str) -> tuple:
+        written = null_markers(exports.write(name, EXPORTS[name](model, shared["master"])))
+        return name, *table_size(written, missing_cells=or_zero(F.sum(nulls_in_row(written)))).first()
 
-def _describe(export: DataFrame) -> DataFrame:
-    return table_size(null_markers(export), missing_cells=or_zero(F.sum(nulls_in_row(export))))
+    described = run_concurrently(spark, {name: partial(export, name) for name in EXPORTS})
+    manifest = small_table(spark, described.values(), _MANIFEST)
+    write_summary(exports, run_figures(model, manifest))
+    return manifest
 
 
 def etl_run_summary(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
     """A dry run of the ETL: write the summary that it would write, but no export, and return its figures."""
     RawFolder(spark, raw_dir).require()
     exports = ExportFolder.for_run(spark, raw_dir, output_dir)
-    model = OrderModel.open(spark, raw_dir)
+    model = OrderModel.open(spark, raw_dir).for_counting()
     master = model.master()
     sizes = stack_tables({name: table_size(table(model, master)) for name, table in EXPORTS.items()}, "export_name")
     write_summary(exports, run_figures(model, sizes))

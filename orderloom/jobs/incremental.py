@@ -54,12 +54,12 @@ def orders_upsert(spark: SparkSession, raw_dir: str, output_dir: str | None = No
     return table.read()
 
 
-def merge_master(master: StoredTable, updates: DataFrame, raw_dir: str) -> None:
+def merge_master(master: StoredTable, updates: DataFrame, model: OrderModel) -> None:
     """Rebuild the master rows of just the orders with a pending update."""
     changed = materialize(pending_updates(updates, master.read()))
     if changed.isEmpty():
         return
-    rebuilt = OrderModel.for_orders(changed.drop(*VERSION), raw_dir).master()
+    rebuilt = model.narrowed_to(changed.drop(*VERSION)).master()
     master.upsert(materialize(rebuilt.join(changed.select("order_id", *VERSION), "order_id")), "order_id")
 
 
@@ -93,6 +93,6 @@ def kpi_incremental_refresh(spark: SparkSession, raw_dir: str, output_dir: str |
     if not master.exists():
         master.overwrite(never_updated(model.master()))
     refresh_monthly_kpis(monthly, master)
-    merge_master(master, model.loaded("order_updates"), raw_dir)
+    merge_master(master, model.loaded("order_updates"), model)
     refresh_monthly_kpis(monthly, master)
     return monthly.read().orderBy("month")

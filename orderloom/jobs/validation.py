@@ -84,6 +84,7 @@ def validate_exports(spark: SparkSession, processed_dir: str) -> DataFrame:
 def join_validation(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export just the order and item tables, and :func:`validate_exports`."""
     exports = ExportFolder.for_run(spark, raw_dir, output_dir)
-    model = OrderModel.open_strict(spark, raw_dir).materialized()
-    exports.write_all({MASTER: model.master, LINES: lambda: model.lines})
+    model = OrderModel.open(spark, raw_dir, trust_keys=False)
+    lines = model.lines
+    exports.write_all({MASTER: model.master, LINES: lambda: lines})
     return validate_exports(spark, exports.path)

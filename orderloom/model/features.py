@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numeric import cents, flag, or_zero
+from orderloom.functions.text import quoted
 from orderloom.functions.times import days_between, month_label, quarter_label, weekday_name
 
 # Review labels with their score ranges, each open below and closed above. Unreviewed orders score 0.
@@ -52,10 +53,11 @@ def add_lifecycle_features(orders: DataFrame) -> DataFrame:
     )
 
 
-def review_label(score: Column) -> Column:
-    """The label of a score, or null outside the scale."""
-    ranges = [F.when((score > low) & (score <= high), label) for label, low, high in REVIEW_LABELS]
-    return F.coalesce(*ranges)
+def review_label(score: str) -> Column:
+    """The label for a column of scores, in which null counts as 0; null outside the scale."""
+    value = f"coalesce({quoted(score)}, 0)"
+    ranges = [f"WHEN {value} > {low} AND {value} <= {high} THEN '{label}'" for label, low, high in REVIEW_LABELS]
+    return F.expr(f"CASE {' '.join(ranges)} END")
 
 
 def add_value_features(orders: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ def add_value_features(orders: DataFrame) -> DataFrame:
         "order_value": value_cents / 100,
         "payment_gap_value": F.when(F.col("payment_value_total").isNotNull(), gap_cents / 100),
         "review_score": or_zero("review_score"),
-        "review_label": review_label(or_zero("review_score")),
+        "review_label": review_label("review_score"),
     }
     present = set(orders.columns)
     return orders.withColumns(

@@ -12,9 +12,9 @@ from orderloom.functions.text import strip
 from orderloom.model import dimensions, rollups
 from orderloom.model.columns import FROM_CUSTOMERS, FROM_ITEMS, FROM_PAYMENTS, FROM_REVIEWS, MASTER_COLUMNS
 from orderloom.model.features import VALUE_FEATURE_INPUTS, add_lifecycle_features, add_value_features
-from orderloom.operators.cleaning import load, null_markers
+from orderloom.operators.cleaning import load, null_markers, strip_text
 from orderloom.operators.joins import lookup_join
-from orderloom.runtime import materialize, materialize_all, run_concurrently
+from orderloom.runtime import materialize, materialize_all
 from orderloom.sources.raw import RawFolder
 from orderloom.sources.tables import SOURCE_NAMES, TABLES
 
@@ -28,60 +28,61 @@ _ORDER_LINKS = {
 
 
 class OrderModel:
-    """The tables of the order model, as DataFrames over one source of loaded tables.
+    """The tables of the order model, derived from one set of raw tables.
 
-    ``load_table`` returns a cleaned source table by name. It is only asked for the tables that a result
-    needs, so ``model.delivered("order_value")`` reads orders and items and nothing else.
+    ``scan`` returns a raw table by name, as :meth:`RawFolder.scan` does. It is only asked for the tables that
+    a result needs, so ``model.delivered("order_value")`` reads orders and items and nothing else.
+
+    With ``trust_keys``, tables whose key the source guarantees are de-duplicated by that key, which lets Spark
+    skip unused columns. Without it only exact repeats are dropped, so a key that is broken stays visible.
     """
 
-    def __init__(self, load_table: Callable[[str], DataFrame]):
-        self._load_table = load_table
+    def __init__(self, scan: Callable[[str], DataFrame], trust_keys: bool = True):
+        self._scan = scan
+        self._trust_keys = trust_keys
         self._loaded: dict[str, DataFrame] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, raw_dir: str) -> OrderModel:
-        """The model for single queries on a raw folder. It trusts the keys that the source guarantees."""
-        raw = RawFolder(spark, raw_dir)
-        return cls(lambda name: load(raw.scan(name), TABLES[name].times, TABLES[name].key))
-
-    @classmethod
-    def open_strict(cls, spark: SparkSession, raw_dir: str) -> OrderModel:
-        """The model for checks. It drops only exact repeats, so a key that is broken stays visible."""
-        raw = RawFolder(spark, raw_dir)
-        return cls(lambda name: load(raw.scan(name), TABLES[name].times))
-
-    @classmethod
-    def for_orders(cls, orders: DataFrame, raw_dir: str) -> OrderModel:
-        """The model of just these loaded orders. Rows of other orders are left behind at the scan."""
-        raw = RawFolder(orders.sparkSession, raw_dir)
-
-        def load_table(name: str) -> DataFrame:
-            if name == "orders":
-                return orders
-            scanned = raw.scan(name)
-            if link := _ORDER_LINKS.get(name):
-                wanted = orders.select(F.col(link).alias("_link")).distinct()
-                linked = scanned.withColumn("_link", strip(link))
-                scanned = lookup_join(linked, wanted, "_link", "left_semi").drop("_link")
-            return load(scanned, TABLES[name].times, TABLES[name].key)
-
-        return cls(load_table)
-
-    def materialized(self) -> OrderModel:
-        """The same model with its shared tables computed once, for jobs that derive many tables from it."""
-        spark = self.loaded("orders").sparkSession
-        sources = materialize_all(spark, {name: partial(self.loaded, name) for name in SOURCE_NAMES})
-        model = OrderModel(sources.__getitem__)
-        shared = {"locations": lambda: model.locations, "products": lambda: materialize(model.products)}
-        model.products = model.product_labels = run_concurrently(spark, shared)["products"]
-        return model
+    def open(cls, spark: SparkSession, raw_dir: str, trust_keys: bool = True) -> OrderModel:
+        """The model of the tables in a raw folder."""
+        return cls(RawFolder(spark, raw_dir).scan, trust_keys)
+
+    def narrowed_to(self, orders: DataFrame) -> OrderModel:
+        """The model with these loaded orders in place of its own. Rows of other orders go no further than the scan."""
+
+        def scan(name: str) -> DataFrame:
+            if name not in _ORDER_LINKS:
+                return self._scan(name)
+            wanted = orders.select(F.col(_ORDER_LINKS[name]).alias("_link")).distinct()
+            linked = self._scan(name).withColumn("_link", strip(_ORDER_LINKS[name]))
+            return lookup_join(linked, wanted, "_link", "left_semi").drop("_link")
+
+        narrowed = OrderModel(scan, self._trust_keys)
+        narrowed._loaded["orders"] = orders
+        narrowed.locations = self.locations
+        return narrowed
+
+    def for_counting(self) -> OrderModel:
+        """The model with lazy :attr:`locations`. Spark then sees that no join changes a row count, and skips them."""
+        lazy = OrderModel(self._scan, self._trust_keys)
+        lazy.locations = dimensions.zip_locations(lazy.loaded("geolocation"))
+        return lazy
+
+    def materialize_sources(self, spark: SparkSession) -> None:
+        """Load all nine source tables once, before deriving many tables from them."""
+        self._loaded = materialize_all(spark, {name: partial(self.loaded, name) for name in SOURCE_NAMES})
 
     def loaded(self, name: str) -> DataFrame:
         """A source table without repeats, with stripped text and parsed times."""
         if name not in self._loaded:
-            self._loaded[name] = self._load_table(name)
+            table = TABLES[name]
+            self._loaded[name] = load(self._scan(name), table.times, table.key if self._trust_keys else None)
         return self._loaded[name]
 
+    def distinct_values(self, name: str, *columns: str) -> DataFrame:
+        """The combinations of these key columns in a loaded table, without first de-duplicating its whole rows."""
+        return strip_text(self._scan(name).select(*columns)).distinct()
+
     @cached_property
     def locations(self) -> DataFrame:
         """One row per zip prefix, computed on first use.
@@ -126,7 +127,7 @@ class OrderModel:
     def items_per_order(self) -> DataFrame:
         """One row per order id among the lines, whether or not that order is known."""
         totals = rollups.item_totals(self.loaded("order_items"))
-        return totals.join(self._item_mix(rollups.ITEM_MIX), "order_id").select("order_id", *FROM_ITEMS)
+        return totals.join(self._item_mix(rollups.ITEM_MIX), "order_id", "left").select("order_id", *FROM_ITEMS)
 
     def master(self, *columns: str) -> DataFrame:
         """One row per order of any status: all 50 columns, or ``order_id`` and the named ones."""

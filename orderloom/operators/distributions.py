@@ -25,15 +25,16 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     squares = F.sum(F.pow(F.col("value") - F.col("mean"), 2) * F.col("frequency"))
     summary = (
         lookup_join(counts, centres, "column_name", "inner")
-        .groupBy(*centres.columns)
+        .groupBy("column_name")
         .agg(
-            F.sqrt(F.try_divide(squares, F.col("value_count") - 1)).alias("std"),
+            *[F.max(name).alias(name) for name in ("value_count", "mean")],
+            F.sqrt(F.try_divide(squares, F.max("value_count") - 1)).alias("std"),
             F.min("value").alias("min"),
+            *[F.max(name).alias(name) for name in ("p25", "p50", "p75")],
             F.max("value").alias("max"),
         )
     )
-    complete = _for_each_column(summary, columns).fillna({"value_count": 0})
-    return complete.select("column_name", "value_count", "mean", "std", "min", "p25", "p50", "p75", "max")
+    return _for_each_column(summary, columns).fillna({"value_count": 0})
 
 
 def fences(counts: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def count_outliers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def outlying_rows(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """The rows outside the fences of their own group, with those fences and the ``side`` they lie on."""
     rows = materialize(df.dropna(subset=[column, *by]))
-    limits = fences(frequencies(rows, [column], by)).select(*by, "iqr_lower", "iqr_upper")
+    limits = materialize(fences(frequencies(rows, [column], by)).select(*by, "iqr_lower", "iqr_upper"))
     side = F.when(F.col(column) < F.col("iqr_lower"), "low").otherwise("high")
     return lookup_join(rows, limits, by, "inner").where(_outside_fences(column)).withColumn("side", side)
 

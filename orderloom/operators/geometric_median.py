@@ -48,9 +48,8 @@ def geometric_medians(df: DataFrame, key: str, x: str, y: str, max_passes: int =
     """
     usable = F.col(key).isNotNull() & is_finite(F.col(x)) & is_finite(F.col(y))
     points = materialize(df.where(usable).select(key, F.col(x).alias("x"), F.col(y).alias("y")))
-    guesses = points.groupBy(key).agg(
-        *[F.percentile_approx(axis, 0.5, 100).alias(f"centre_{axis}") for axis in "xy"]
-    )
+    medians = [F.percentile_approx(axis, 0.5, 100).alias(f"centre_{axis}") for axis in "xy"]
+    guesses = materialize(points.groupBy(key).agg(*medians))
     proven = F.col("mean_distance") <= F.col("lower_bound") * (1 + RELATIVE_TOLERANCE) + ABSOLUTE_TOLERANCE
     finished = []
     for _ in range(max_passes):

@@ -9,12 +9,11 @@ amounts in cents or durations in seconds, neither grows with the number of rows.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.text import quoted
 from orderloom.operators.joins import lookup_join
 from orderloom.operators.reshaping import stack_columns
 from orderloom.runtime import materialize
@@ -38,21 +37,13 @@ def quantiles(counts: DataFrame, **probabilities: float) -> DataFrame:
 
     The q-quantile of n sorted values lies at the zero-based position q * (n - 1), interpolated linearly.
     """
-    positions = {name: (F.col("value_count") - 1) * q for name, q in probabilities.items()}
+    groups = group_columns(counts)
+    positions = {name: f"((value_count - 1) * {float(q)}D)" for name, q in probabilities.items()}
     values = _banded(counts)
-    bands = _band_totals(values, group_columns(counts))
-    wanted = reduce(or_, [_borders_on(at, "_before_band", "_in_band") for at in positions.values()])
-    placed = _place(values, bands.where(wanted), group_columns(counts))
-
-    def interpolate(position: Column) -> Column:
-        neighbour = F.when(_borders_on(position, "smaller", "frequency"), F.col("value"))
-        low, high, share = F.min(neighbour), F.max(neighbour), position % 1
-        # Stepping from the nearer neighbour keeps the result between the two.
-        between = F.when(share < 0.5, low + (high - low) * share).otherwise(high - (high - low) * (1 - share))
-        return F.when(low == high, low).otherwise(between)
-
-    return placed.groupBy(*group_columns(counts), "value_count").agg(
-        F.max("mean").alias("mean"), *[interpolate(at).alias(name) for name, at in positions.items()]
+    is_wanted = " OR ".join(_borders_on(at, "_before_band", "_in_band") for at in positions.values())
+    placed = _place(values, _band_totals(values, groups).where(is_wanted), groups)
+    return placed.groupBy(*groups, "value_count").agg(
+        F.max("mean").alias("mean"), *[_interpolate(at).alias(name) for name, at in positions.items()]
     )
 
 
@@ -90,25 +81,22 @@ def fill_with_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _banded(counts: DataFrame) -> DataFrame:
-    value = F.col("value")
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
-    return counts.where(value.isNotNull()).withColumn("_band", band)
+    band = F.expr(f"floor(signum(value) * log1p(abs(value)) * {_BANDS_PER_LOG_UNIT})")
+    return counts.where("value IS NOT NULL").withColumn("_band", band)
 
 
 def _band_totals(values: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per band, the rows in it and before it, beside the count and mean of its whole group."""
     bands = values.groupBy(*groups, "_band").agg(
-        F.sum("frequency").alias("_in_band"), F.sum(F.col("value") * F.col("frequency")).alias("_sum")
+        F.expr("sum(frequency) AS _in_band"), F.expr("sum(value * frequency) AS _sum")
     )
-    up_to_here = Window.partitionBy(*groups).orderBy("_band")
-    whole_group = up_to_here.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    value_count = F.sum("_in_band").over(whole_group)
-    return bands.select(
-        F.struct(*groups, "_band").alias("_address"),
+    group = f"PARTITION BY {', '.join(map(quoted, groups))}"
+    return bands.withColumn("_address", F.struct(*groups, "_band")).selectExpr(
+        "_address",
         "_in_band",
-        (F.sum("_in_band").over(up_to_here) - F.col("_in_band")).alias("_before_band"),
-        value_count.alias("value_count"),
-        (F.sum("_sum").over(whole_group) / value_count).alias("mean"),
+        f"sum(_in_band) OVER ({group} ORDER BY _band) - _in_band AS _before_band",
+        f"sum(_in_band) OVER ({group}) AS value_count",
+        f"sum(_sum) OVER ({group}) / sum(_in_band) OVER ({group}) AS mean",
     )
 
 
@@ -117,10 +105,23 @@ def _place(values: DataFrame, bands: DataFrame, groups: Sequence[str]) -> DataFr
     # Structs match even where a group column is null. They also keep Spark from pushing null checks into
     # one side only, so both sides read the same shuffle of the frequency table.
     joined = values.withColumn("_address", F.struct(*groups, "_band")).join(bands, "_address")
-    within_band = F.sum("frequency").over(Window.partitionBy("_address").orderBy("value"))
-    return joined.withColumn("smaller", F.col("_before_band") + within_band - F.col("frequency"))
-
-
-def _borders_on(position: Column, start: str, length: str) -> Column:
-    """Whether a run of sorted rows holds the row at a position, or either row next to a fractional one."""
-    return (position > F.col(start) - 1) & (position < F.col(start) + F.col(length))
+    smaller = "_before_band + sum(frequency) OVER (PARTITION BY _address ORDER BY value) - frequency"
+    return joined.withColumn("smaller", F.expr(smaller))
+
+
+def _borders_on(position: str, start: str, length: str) -> str:
+    """SQL: whether a run of sorted rows holds the row at a position, or a row next to a fractional one."""
+    return f"({position} > {start} - 1 AND {position} < {start} + {length})"
+
+
+def _interpolate(position: str) -> Column:
+    """Aggregate over placed values. Stepping from the nearer neighbour keeps the result between the two."""
+    neighbour = f"IF({_borders_on(position, 'smaller', 'frequency')}, value, NULL)"
+    low, high, share = f"min({neighbour})", f"max({neighbour})", f"({position} % 1)"
+    return F.expr(f"""
+        CASE
+            WHEN {low} = {high} THEN {low}
+            WHEN {share} < 0.5 THEN {low} + ({high} - {low}) * {share}
+            ELSE {high} - ({high} - {low}) * (1 - {share})
+        END
+    """)

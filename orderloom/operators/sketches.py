@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.text import quoted
 from orderloom.operators.reshaping import stack_columns
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
@@ -26,16 +27,13 @@ def estimate_quantiles(
 
 def estimate_cardinalities(df: DataFrame) -> DataFrame:
     """One row per column: the exact ``value_count`` of its non-null values, and their ``approx_distinct``."""
-    figures = [
-        F.struct(
-            F.count(name).alias("value_count"),
-            F.hll_sketch_estimate(
-                F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _REGISTER_BITS)
-            ).alias("approx_distinct"),
-        ).alias(name)
-        for name in df.columns
-    ]
-    return stack_columns(df.agg(*figures), df.columns).select("column_name", "value.*")
+
+    def figures(name: str) -> str:
+        sketch = f"hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {_REGISTER_BITS})"
+        return f"struct(count({name}) AS value_count, hll_sketch_estimate({sketch}) AS approx_distinct) AS {name}"
+
+    totals = df.selectExpr(*[figures(quoted(name)) for name in df.columns])
+    return stack_columns(totals, df.columns).select("column_name", "value.*")
 
 
 def estimate_hot_keys(df: DataFrame, columns: Sequence[str], share: float) -> DataFrame:

@@ -109,7 +109,7 @@ def kpi_by_payment_type(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def seller_state_kpis(delivered: DataFrame, min_orders: int = 100) -> DataFrame:
-    """Delivery KPIs per main seller state with enough orders to judge by, the fastest first."""
+    """Delivery KPIs per main seller state with enough orders to go by, the fastest first."""
     measures = ["order_count", "avg_delivery_days", "avg_carrier_lag", "late_delivery_rate", "avg_review_score"]
     table = kpi_table(delivered, "primary_seller_state", "seller_state", measures)
     large = table.where(F.col("order_count") >= min_orders)

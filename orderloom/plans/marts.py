@@ -83,7 +83,7 @@ def shipments(model: OrderModel, orders: DataFrame) -> DataFrame:
     sellers = model.sellers.selectExpr(
         "seller_id", "seller_state", "geolocation_lat AS seller_lat", "geolocation_lng AS seller_lng"
     )
-    parcels = model.loaded("order_items").select("order_id", "seller_id").dropna().distinct()
+    parcels = model.distinct_values("order_items", "order_id", "seller_id").dropna()
     routed = lookup_join(lookup_join(parcels, sellers, "seller_id"), orders, "order_id", "inner")
     ends = map(F.col, ("seller_lat", "seller_lng", "geolocation_lat", "geolocation_lng"))
     return routed.withColumn("distance_km", great_circle_km(*ends))
@@ -130,6 +130,21 @@ def customer_value_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     return value_profiles(OrderModel.open(spark, raw_dir).delivered("customer_unique_id", *columns))
 
 
+def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """For the persons who first bought in each month, how many bought again in each later one, and for how much."""
+    person, month = "customer_unique_id", "order_purchase_month"
+    orders = OrderModel.open(spark, raw_dir).delivered(person, month, "order_value").dropna()
+    # However often a person buys, the window sees one row of theirs per month.
+    active = orders.groupBy(person, month).agg(F.sum(cents("order_value")).alias("cents"))
+    cohorts = (
+        active.withColumn("cohort_month", F.min(month).over(Window.partitionBy(person)))
+        .groupBy("cohort_month", month)
+        .agg(F.count("*").alias("active_persons"), (F.sum("cents") / 100).alias("revenue"))
+    )
+    cohort_size = F.max("active_persons").over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("retention_rate", F.col("active_persons") / cohort_size)
+
+
 def daily_state_trend(spark: SparkSession, raw_dir: str, days: int = 28) -> DataFrame:
     """Each state's daily orders and revenue, with volume, revenue and late rate of the trailing calendar days."""
     key = ["customer_state", "order_purchase_date"]

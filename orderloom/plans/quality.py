@@ -100,7 +100,7 @@ def join_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def key_grain_check(spark: SparkSession, raw_dir: str) -> DataFrame:
     """For each loaded table, whether its first column identifies a row."""
-    model = OrderModel.open_strict(spark, raw_dir)
+    model = OrderModel.open(spark, raw_dir, trust_keys=False)
 
     def grain(table: DataFrame) -> DataFrame:
         key = table.columns[0]
@@ -115,7 +115,7 @@ def join_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = RawFolder(spark, raw_dir)
     # Only the distinct keys of a right side count, so its repeated rows need not be dropped first.
     return union_all(
-        key_coverage(model.loaded(left), left_key, strip_text(raw.scan(right)), right_key).select(
+        key_coverage(model.loaded(left), left_key, strip_text(raw.scan(right).select(right_key)), right_key).select(
             F.lit(left).alias("left_table"), F.lit(right).alias("right_table"), "*"
         )
         for left, left_key, right, right_key in MODEL_JOINS

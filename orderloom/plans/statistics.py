@@ -70,7 +70,7 @@ def values_by_payment_type(delivered: DataFrame) -> DataFrame:
     """Count, mean and median order value of every main payment type, the highest mean first."""
     key = "payment_type_primary"
     values = delivered.dropna(subset=key).withColumn("cents", cents("order_value"))
-    table = quantiles(frequencies(values, ["cents"], [key]), median=0.5).selectExpr(
+    table = quantiles(materialize(frequencies(values, ["cents"], [key])), median=0.5).selectExpr(
         key, "value_count AS order_count", "mean / 100 AS mean_order_value", "median / 100 AS median_order_value"
     )
     return round_doubles(table, 2).orderBy(F.desc("mean_order_value"), key)
@@ -100,9 +100,9 @@ def category_review_kruskal(spark: SparkSession, raw_dir: str) -> DataFrame:
 def scores_by_category(delivered: DataFrame) -> DataFrame:
     """Median and mean review score of the most ordered categories, the lowest median first."""
     key = "primary_product_category"
-    centres = quantiles(frequencies(delivered.dropna(subset=key), ["review_score"], [key]), median=0.5)
-    largest = centres.orderBy(F.desc("value_count"), key).limit(COMPARED_CATEGORIES)
-    table = largest.selectExpr(key, "median AS median_score", "mean AS mean_score", "value_count AS order_count")
+    table = quantiles(_scores_of_top_categories(delivered), median=0.5).selectExpr(
+        key, "median AS median_score", "mean AS mean_score", "value_count AS order_count"
+    )
     return round_doubles(table, 3).orderBy("median_score", key)
 
 

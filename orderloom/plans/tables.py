@@ -1,13 +1,16 @@
 """The tables of the order model, each planned straight from a raw folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.model import OrderModel
 from orderloom.model.columns import KEY_FIELDS, LIFECYCLE_FEATURES, MASTER_COLUMNS
 from orderloom.model.dimensions import zip_locations
 from orderloom.model.rollups import payment_totals, review_totals
 from orderloom.operators.geometric_median import geometric_medians
+from orderloom.operators.profiling import table_size
 from orderloom.operators.ranking import first_rows
+from orderloom.operators.reshaping import stack_tables
 from orderloom.runtime import materialize
 from orderloom.sources.exports import ExportFolder
 
@@ -91,6 +94,29 @@ def master_csv_reload(spark: SparkSession, raw_dir: str, output_dir: str | None
     return exports.read("order_master", MASTER_COLUMNS)
 
 
+def table_manifest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One row per table of the model: what a row of it stands for, its size and its column names."""
+    model = OrderModel.open(spark, raw_dir).for_counting()
+    tables = {
+        "geo_lookup": (model.locations, "zip prefix"),
+        "customers_clean": (model.customers, "customer id"),
+        "sellers_clean": (model.sellers, "seller"),
+        "products_clean": (model.products, "product"),
+        "reviews_clean": (model.reviews, "review"),
+        "order_items_enriched": (model.lines, "order item"),
+        "order_items_rollup": (model.items_per_order(), "order"),
+        "payments_rollup": (payment_totals(model.loaded("payments")), "order"),
+        "reviews_rollup": (review_totals(model.reviews), "order"),
+        "order_master": (model.master(), "order"),
+    }
+    return stack_tables(
+        {
+            name: table_size(table, grain=F.lit(grain), column_names=F.lit(",".join(table.columns)))
+            for name, (table, grain) in tables.items()
+        }
+    )
+
+
 def preview_master(master: DataFrame, rows: int = 10) -> DataFrame:
     """The key fields of the orders with the smallest ids, so that every run shows the same ones."""
     return first_rows(master.select(*KEY_FIELDS), rows, "order_id")
@@ -98,5 +124,6 @@ def preview_master(master: DataFrame, rows: int = 10) -> DataFrame:
 
 def master_preview(spark: SparkSession, raw_dir: str, rows: int = 10) -> DataFrame:
     """:func:`preview_master` without building the whole master: the first orders are picked before joining."""
-    first = OrderModel.open(spark, raw_dir).loaded("orders").orderBy("order_id").limit(rows)
-    return preview_master(OrderModel.for_orders(materialize(first), raw_dir).master(*KEY_FIELDS), rows)
+    model = OrderModel.open(spark, raw_dir)
+    first = materialize(model.loaded("orders").orderBy("order_id").limit(rows))
+    return preview_master(model.narrowed_to(first).master(*KEY_FIELDS), rows)

@@ -25,6 +25,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     defaults = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # A job generates several hundred classes; with the default of 100 it compiles them again and again.
+        "spark.sql.codegen.cache.maxEntries": "4000",
         # Recording the Python call site of each expression makes wide plans several times slower to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",

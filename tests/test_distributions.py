@@ -31,8 +31,9 @@ def counts(table):
 
 def test_quantiles_equal_numpy_exactly(counts):
     probabilities = {"least": 0.0, "q1": 0.25, "median": 0.5, "p99": 0.99, "greatest": 1.0}
-    computed = {row[0]: list(row[1:]) for row in quantiles(counts, **probabilities).select("sample", *probabilities).collect()}
-    assert computed == {name: list(np.quantile(values, list(probabilities.values()))) for name, values in SAMPLES.items()}
+    computed = quantiles(counts, **probabilities).select("sample", *probabilities).collect()
+    expected = [(name, *np.quantile(values, list(probabilities.values()))) for name, values in SAMPLES.items()]
+    assert sorted(computed) == sorted(expected)
 
 
 def test_a_null_group_has_quantiles_too(table):

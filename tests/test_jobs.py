@@ -18,6 +18,8 @@ from orderloom.sql_catalog import stated_tables
 from tests.support.comparing import assert_same_rows, assert_same_table, by_sql
 from tests.support.marketplace import odd_marketplace, order, write_csv, write_parquet
 
+STATED_EXPORTS = [name for stage in refresh.STAGES for name in stage.outputs if Path(name).name in stated_tables()]
+
 
 def records(export: Path) -> list[dict]:
     rows = []
@@ -51,10 +53,7 @@ def output(refreshed, tmp_path) -> Path:
     return shutil.copytree(refreshed, tmp_path / "output")
 
 
-@pytest.mark.parametrize(
-    "export",
-    [name for stage in refresh.STAGES[:-2] + refresh.STAGES[-1:] for name in stage.outputs if Path(name).name in stated_tables()],
-)
+@pytest.mark.parametrize("export", STATED_EXPORTS)
 def test_an_export_holds_the_rows_of_its_query(spark, refreshed, odd_dir, export):
     expected = by_sql(odd_dir, Path(export).name)
     columns = {field.name: field.dataType.simpleString() for field in from_arrow_schema(expected.schema, True)}

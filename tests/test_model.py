@@ -111,7 +111,7 @@ def test_products_are_flagged_before_they_are_filled(model):
 def test_review_labels_are_closed_above(table):
     labels = {-0.1: None, 0.0: "no_review", 0.1: "no_review", 2.0: "poor", 2.5: "neutral", 4.0: "good", 6.0: None}
     scores = table("score double", zip(labels))
-    assert_same_rows(scores.select("score", review_label(F.col("score"))), labels.items())
+    assert_same_rows(scores.select("score", review_label("score")), labels.items())
 
 
 def test_any_single_column_can_be_planned_on_its_own(model):
@@ -122,5 +122,5 @@ def test_any_single_column_can_be_planned_on_its_own(model):
 def test_the_model_of_some_orders_equals_their_part_of_the_whole(spark, odd_dir):
     whole = OrderModel.open(spark, odd_dir)
     chosen = F.col("order_id") < "o0100"
-    part = OrderModel.for_orders(whole.loaded("orders").where(chosen), odd_dir)
+    part = whole.narrowed_to(whole.loaded("orders").where(chosen))
     assert_same_rows(part.master(), whole.master().where(chosen))
