@@ -1,8 +1,8 @@
 """Reading raw CSV exports with Spark's CSV source.
 
-A table is one file, or a folder of files that share a header. Since a quoted field may hold a line break,
-Spark reads each file in one task: deliver a large table as many files. In a file whose records end in CRLF, a
-quoted CRLF reads as LF. For files whose headers differ, see :mod:`orderloom.sources.deliveries`.
+A table is one file, or a folder of files that share a header; for files whose headers differ, see
+:mod:`orderloom.sources.deliveries`. Large files are split over many tasks, unless the table has quoted line
+breaks: deliver such a table as many files. In a file whose records end in CRLF, a quoted CRLF reads as LF.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from orderloom.functions.numeric import parse_integer, widest_kind
 from orderloom.functions.text import normalize_name, quoted, strip
 from orderloom.operators.cleaning import load, normalize_columns, null_markers
+from orderloom.sources import files
 
 # RFC 4180: a header, quotes doubled inside quotes, ordinary backslashes. With enforceSchema off, a file
 # whose header differs from the others fails the read, rather than filling the wrong columns.
 CSV_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
 
+LARGE_FILE_BYTES = 256 * 2**20
+
 _TYPE_OF_KIND = {"empty": "string", "integer": "bigint", "float": "double", "text": "string"}
 
 
@@ -27,7 +30,7 @@ def scan_csv(spark: SparkSession, path: str, columns: Mapping[str, str] | None =
     ``columns`` declares names and types, see :func:`bind_columns`. Without it, all columns are kept and
     an extra pass infers which of them hold integers or decimal numbers.
     """
-    text = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    text = spark.read.options(**CSV_READ_OPTIONS).csv(path, multiLine=not _should_split(spark, path))
     return bind_columns(text, columns or infer_columns(text))
 
 
@@ -59,6 +62,17 @@ def bind_columns(text: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return null_markers(picked.withColumns(typed))
 
 
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether a table has a file too large for one task, and no line that ends inside quotes."""
+    if files.total_bytes(spark, path) <= LARGE_FILE_BYTES:
+        return False
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.where(quotes % 2 == 1).isEmpty()
+
+
 def _typed(name: str, data_type: str) -> Column:
     if data_type in ("int", "bigint"):
         # Tools that hold a column with gaps as floats export its whole numbers as "3.0".

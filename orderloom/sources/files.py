@@ -38,6 +38,12 @@ def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     return qualified(path).startswith(qualified(folder))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """File count, size and modification time of a file or folder, to notice that it was replaced."""
     system, location = _locate(spark, path)

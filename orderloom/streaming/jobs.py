@@ -1,5 +1,8 @@
 """The marketplace's streams. They clean rows and derive features with the same code as the batch jobs."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +19,23 @@ from orderloom.streaming.sinks import append_rows, replace_rows, upsert_rows
 POOR_SCORES = (1, 2)
 
 
+def drop_nearby_copies(stream: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch, without state or a shuffle.
+
+    On a stream ``dropDuplicates`` has no map-side step, so all copies of a row would meet in one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema)
+
+
 def loaded_stream(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """A raw table as a cleaned stream, in which a row repeated in any later batch counts once."""
-    return load(RawFolder(spark, raw_dir).stream(name), TABLES[name].times, TABLES[name].key)
+    arriving = drop_nearby_copies(RawFolder(spark, raw_dir).stream(name))
+    return load(arriving, TABLES[name].times, TABLES[name].key)
 
 
 def _folder(spark: SparkSession, raw_dir: str, output_dir: str | None, stream: str) -> str:
@@ -88,12 +105,14 @@ def late_poor_reviews(orders: DataFrame, reviews: DataFrame, spread: int = 8) ->
         add_lifecycle_features(parse_times(strip_text(orders), ORDERS.times))
         .where(F.col("is_late_delivery") == 1)
         .select("order_id", F.col("estimated_delivery_gap_days").alias("days_late"))
+        .transform(drop_nearby_copies)
         .dropDuplicates(["order_id"])
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
     )
     poor = (
         strip_text(reviews.select("order_id", "review_id", "review_score"))
         .where(F.col("review_score").isin(*POOR_SCORES) & F.isnotnull("order_id"))
+        .transform(drop_nearby_copies)
         .dropDuplicates()
         .withColumn("salt", F.pmod(F.hash("review_id"), spread))
     )

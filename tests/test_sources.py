@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from orderloom.sources import csv_input
 from orderloom.sources.csv_input import load_csv, scan_csv
 from orderloom.sources.exports import ExportFolder
 from orderloom.sources.raw import RawFolder
@@ -42,6 +43,17 @@ def test_parts_with_different_headers_fail_rather_than_mix_columns(spark, tmp_pa
         scan_csv(spark, str(tmp_path), {"a": "int", "b": "int"}).collect()
 
 
+@pytest.mark.parametrize(("note", "is_split"), [('a, "b"', True), ("a\nb", False)])
+def test_a_large_file_is_split_unless_fields_span_lines(spark, tmp_path, monkeypatch, configure, note, is_split):
+    monkeypatch.setattr(csv_input, "LARGE_FILE_BYTES", 1000)
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    field = '"' + note.replace('"', '""') + '"'
+    path = csv_file(tmp_path, "\ufeffid,note\r\n" + "".join(f"{number},{field}\r\n" for number in range(500)))
+    scanned = scan_csv(spark, path, {"id": "int", "note": "string"})
+    assert (scanned.rdd.getNumPartitions() > 1) == is_split
+    assert_same_rows(scanned, [(number, note) for number in range(500)])
+
+
 def test_csv_and_parquet_folders_scan_alike(spark, tmp_path, odd_dir):
     from_csv = RawFolder(spark, write_csv(tmp_path, odd_marketplace()))
     for name in TABLES:

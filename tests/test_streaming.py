@@ -50,6 +50,11 @@ def test_a_restarted_stream_ends_at_the_batch_result(history, odd_dir, job):
     assert_same_table(history[-1][job], by_sql(odd_dir, job.__name__))
 
 
+def test_copies_of_a_hot_row_are_dropped_before_the_shuffle(spark):
+    rows = spark.range(6000, numPartitions=2).selectExpr("IF(id % 3 = 0, NULL, id) AS key")
+    assert jobs.drop_nearby_copies(rows).count() == 4000 + 2
+
+
 def test_orders_can_arrive_as_csv_files(spark, tmp_path):
     (tmp_path / "raw" / "orders.csv").mkdir(parents=True)
     for number, rows in enumerate([[order("a"), order("b", " shipped")], [order("a"), order("c", "NA")]]):
