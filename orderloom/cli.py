@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Sequence
 
 from orderloom.jobs import analysis, etl, incremental, inspection, publication, refresh, validation
@@ -39,7 +40,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in (*RAW_JOBS, *EXPORT_JOBS):
-        description = inspect.getdoc(job)
+        description = re.sub(r":\w+:|`", "", inspect.getdoc(job))
         command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         if job in RAW_JOBS:

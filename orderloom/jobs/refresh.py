@@ -1,7 +1,7 @@
 """All seven batch jobs in order, from raw files to dashboard tables, with restart after a stop.
 
 A finished stage leaves a receipt that names its input: the raw files, or the run of the stage it builds on.
-It is skipped for as long as that input is the same and all its exports are whole.
+It is skipped for as long as that input is the same and its exports are as it left them.
 """
 
 import json
@@ -9,6 +9,7 @@ import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from orderloom.functions.numeric import money_sum, or_zero
 from orderloom.jobs import analysis, etl, inspection, publication, validation
 from orderloom.jobs.summary import SUMMARY
 from orderloom.operators.reshaping import stack_tables
+from orderloom.runtime import run_concurrently
 from orderloom.sources import files
 from orderloom.sources.csv_input import scan_csv
 from orderloom.sources.exports import ExportFolder
@@ -68,14 +70,14 @@ def run_stages(raw: RawFolder, exports: ExportFolder, stages: tuple[Stage, ...]
     for stage in stages:
         source = runs[stage.builds_on] if stage.builds_on else raw_version
         receipt = _read_receipt(exports, stage)
-        if receipt.get("input") == source and all(map(exports.has, stage.outputs)):
+        if receipt.get("input") == source and receipt["bytes"] == _output_sizes(exports, stage):
             log.info("Stage %s is up to date", stage.name)
         else:
             log.info("Running stage %s", stage.name)
             _write_receipt(exports, stage, {})
             folders = [exports.path] if stage.builds_on else [raw.path, exports.path]
             stage.job(exports.spark, *folders)
-            receipt = {"input": source, "run": uuid.uuid4().hex}
+            receipt = {"input": source, "run": uuid.uuid4().hex, "bytes": _output_sizes(exports, stage)}
             _write_receipt(exports, stage, receipt)
             executed.append(stage.name)
         runs[stage.name] = receipt["run"]
@@ -98,7 +100,14 @@ def control_totals(exports: ExportFolder) -> DataFrame:
             F.count("*").alias("row_count"), orders.alias("order_count"), money_sum(revenue).alias("revenue")
         )
 
-    return stack_tables({name: totals(name) for name in (*_ORDER_TABLES, *_REVENUE_TABLES)}, "export_name")
+    readers = {name: partial(totals, name) for name in (*_ORDER_TABLES, *_REVENUE_TABLES)}
+    return stack_tables(run_concurrently(exports.spark, readers), "export_name")
+
+
+def _output_sizes(exports: ExportFolder, stage: Stage) -> dict[str, int]:
+    """The bytes in each of a stage's outputs that is whole."""
+    whole = filter(exports.has, stage.outputs)
+    return {name: files.total_bytes(exports.spark, exports.path_of(name)) for name in whole}
 
 
 def _read_receipt(exports: ExportFolder, stage: Stage) -> dict:

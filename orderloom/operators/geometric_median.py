@@ -15,11 +15,11 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numeric import is_finite
-from orderloom.operators.huber import NotConvergedError
+from orderloom.operators.errors import NotConvergedError
 from orderloom.operators.joins import lookup_join
 from orderloom.operators.reshaping import union_all
 from orderloom.runtime import materialize
@@ -66,7 +66,7 @@ def geometric_medians(df: DataFrame, key: str, x: str, y: str, max_passes: int =
     raise NotConvergedError(f"No geometric median within tolerance for {key} {guesses.first()[key]}")
 
 
-def _offsets() -> list:
+def _offsets() -> list[Column]:
     return [F.col(axis) - F.col(f"centre_{axis}") for axis in "xy"]
 
 

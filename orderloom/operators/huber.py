@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import quoted
+from orderloom.operators.errors import NotConvergedError
 from orderloom.operators.regression import LinearModel
 from orderloom.runtime import materialize, small_table
 
@@ -19,10 +20,6 @@ _TOLERANCE = 1e-10
 _LEAST_DAMPING = 1e-9
 
 
-class NotConvergedError(RuntimeError):
-    """An iterative fit used up its passes before reaching its tolerance."""
-
-
 @dataclass(frozen=True)
 class _Loss:
     """The summed loss at some coefficients, with its direction of steepest descent and its curvature."""

@@ -3,12 +3,14 @@
 Each sink keeps its ``table`` and its ``checkpoint`` side by side in one folder.
 """
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from orderloom.runtime import small_table
+from orderloom.runtime import is_local, small_table
 from orderloom.sources import files
 from orderloom.sources.stored import StoredTable
 
@@ -20,6 +22,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 def append_rows(stream: DataFrame, folder: str) -> DataFrame:
@@ -38,9 +41,9 @@ def upsert_rows(aggregate: DataFrame, folder: str, key: str, partition: Column)
     path = files.join(folder, "table")
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
+        # The upsert reads the batch several times; it must run through the state only once.
+        batch.persist().count()
         try:
-            batch.count()
             StoredTable(batch.sparkSession, path, partition).upsert(batch, key)
         finally:
             batch.unpersist()
@@ -62,13 +65,24 @@ def replace_rows(
 
 
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    # A query copies the session's settings when it starts, so the session can have its own back at once.
-    borrowed = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in borrowed:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
+    with _state_settings(spark):
         query = writer.trigger(availableNow=True).start(checkpointLocation=files.join(folder, "checkpoint"))
-    finally:
-        for name in borrowed:
-            spark.conf.unset(name)
     query.awaitTermination()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the state defaults. A query copies the settings when it starts, and keeps them."""
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Streams never merge small partitions, and 200 state stores would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _SETTINGS_LOCK:
+        lent = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in lent:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)

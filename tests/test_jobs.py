@@ -152,6 +152,14 @@ def test_a_failure_stops_later_stages_and_a_restart_resumes_there(spark, csv_dir
     assert refresh.run_stages(raw, exports, stand_ins(output)) == ["exploration", "statistics", "publication"]
 
 
+def test_a_lost_part_file_or_a_torn_receipt_counts_as_unfinished(spark, csv_dir, output):
+    next((output / publication.DASHBOARD).glob("*.csv")).unlink()
+    (output / "receipts" / ".audit.json.crc").unlink()
+    (output / "receipts" / "audit.json").write_text('{"input": ')
+    executed = refresh.run_stages(RawFolder(spark, csv_dir), ExportFolder(spark, str(output)), stand_ins(output))
+    assert executed == ["audit", "publication"]
+
+
 def test_new_raw_files_make_every_stage_run(spark, output, tmp_path):
     raw = RawFolder(spark, write_csv(tmp_path / "raw", {"orders": [order("new")]}))
     executed = refresh.run_stages(raw, ExportFolder(spark, str(output)), stand_ins(output))

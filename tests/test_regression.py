@@ -3,7 +3,8 @@ import pandas as pd
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from orderloom.operators.huber import NotConvergedError, fit_huber
+from orderloom.operators.errors import NotConvergedError
+from orderloom.operators.huber import fit_huber
 from orderloom.operators.regression import LinearModel
 from orderloom.operators.residuals import diagnose
 from orderloom.plans import statistics
