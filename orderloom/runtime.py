@@ -25,6 +25,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     defaults = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         # A job generates several hundred classes; with the default of 100 it compiles them again and again.
         "spark.sql.codegen.cache.maxEntries": "4000",
         # Recording the Python call site of each expression makes wide plans several times slower to build.
@@ -47,9 +48,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    folder = tempfile.mkdtemp(prefix="orderloom-")
-    spark.conf.set(SHARED_FOLDER_SETTING, folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

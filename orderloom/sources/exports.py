@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from orderloom.sources import files
 from orderloom.sources.csv_input import CSV_READ_OPTIONS
 from orderloom.sources.tables import schema_of
 
+log = logging.getLogger(__name__)
+
 _FORMATS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "dateFormat": "yyyy-MM-dd", "lineSep": "\n"}
 
 CSV_WRITE_OPTIONS = {
@@ -39,8 +42,9 @@ class ExportFolder:
     def for_run(cls, spark: SparkSession, raw_dir: str, output_dir: str | None) -> ExportFolder:
         """Where a job on ``raw_dir`` writes: ``output_dir``, or else a new folder in the shared folder."""
         if output_dir is None:
-            return cls(spark, scratch_folder(spark, "output"))
-        if files.is_within(spark, raw_dir, output_dir) or files.is_within(spark, output_dir, raw_dir):
+            output_dir = scratch_folder(spark, "output")
+            log.info("Writing to %s", output_dir)
+        elif files.is_within(spark, raw_dir, output_dir) or files.is_within(spark, output_dir, raw_dir):
             raise ValueError(f"The output folder {output_dir} overlaps the raw folder {raw_dir}")
         return cls(spark, output_dir)
 

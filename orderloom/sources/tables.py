@@ -7,6 +7,7 @@ from orderloom.functions.text import quoted
 
 MONEY = "decimal(18,2)"
 
+# The moments in an order's life, and last the day on which it was promised.
 ORDER_TIMES = (
     "order_purchase_timestamp",
     "order_approved_at",

@@ -13,6 +13,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         # A zone whose clocks change at midnight, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Santiago",
     }
