@@ -19,6 +19,8 @@ RAW_JOBS = (
     validation.cleaning_run_metrics,
     incremental.orders_upsert,
     incremental.kpi_incremental_refresh,
+)
+STREAM_JOBS = (
     streams.stream_order_ingest,
     streams.stream_order_status_tracker,
     streams.stream_monthly_delivery_kpis,
@@ -39,22 +41,24 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="orderloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in (*RAW_JOBS, *EXPORT_JOBS):
+    for job in (*RAW_JOBS, *EXPORT_JOBS, *STREAM_JOBS):
         description = re.sub(r":\w+:|`", "", inspect.getdoc(job))
         command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        if job in RAW_JOBS:
+        if job in EXPORT_JOBS:
+            command.add_argument("processed_dir", help="the output folder of an ETL run")
+        else:
             command.add_argument("raw_dir", help="the folder with the raw tables")
             command.add_argument("output_dir", help="the folder to write to")
-        else:
-            command.add_argument("processed_dir", help="the output folder of an ETL run")
+        if job in STREAM_JOBS:
+            command.add_argument("--every", help='keep running at this interval, such as "1 minute"')
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name. The cluster and its settings come from ``spark-submit``."""
-    folders = vars(build_parser().parse_args(arguments))
-    job = folders.pop("job")
+    options = vars(build_parser().parse_args(arguments))
+    job = options.pop("job")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
-    job(build_session(), **folders).show(truncate=False)
+    job(build_session(), **options).show(truncate=False)

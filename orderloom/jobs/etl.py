@@ -10,7 +10,6 @@ from orderloom.functions.numeric import or_zero
 from orderloom.jobs.summary import read_summary, run_figures, write_summary
 from orderloom.model import OrderModel
 from orderloom.model.order_model import only_delivered
-from orderloom.operators.cleaning import null_markers
 from orderloom.operators.profiling import nulls_in_row, table_size
 from orderloom.operators.reshaping import stack_tables
 from orderloom.runtime import materialize_all, run_concurrently, small_table
@@ -48,8 +47,9 @@ def order_etl_job(spark: SparkSession, raw_dir: str, output_dir: str | None = No
     model.products = shared["products"]
 
     def export(name: str) -> tuple:
-        written = null_markers(exports.write(name, EXPORTS[name](model, shared["master"])))
-        return name, *table_size(written, missing_cells=or_zero(F.sum(nulls_in_row(written)))).first()
+        written = exports.write(name, EXPORTS[name](model, shared["master"]))
+        cells = exports.read(name, dict.fromkeys(written.columns, "string"))
+        return name, *table_size(cells, missing_cells=or_zero(F.sum(nulls_in_row(cells)))).first()
 
     described = run_concurrently(spark, {name: partial(export, name) for name in EXPORTS})
     manifest = small_table(spark, described.values(), _MANIFEST)

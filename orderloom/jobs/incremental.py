@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.times import month_label
 from orderloom.model import OrderModel
+from orderloom.model.dimensions import zip_locations
 from orderloom.model.order_model import only_delivered
 from orderloom.plans.kpis import monthly_kpis
 from orderloom.runtime import materialize
@@ -84,12 +85,16 @@ def refresh_monthly_kpis(monthly: StoredTable, master: StoredTable) -> None:
 def kpi_incremental_refresh(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep ``stored/order_master`` and ``stored/kpi_monthly`` current under order updates; return the KPIs.
 
-    Both are started from the source tables on first use. ``refreshed`` marks the months that an update has
-    touched since.
+    Both are started from the source tables on first use, along with ``stored/geo_lookup``, which spares later
+    runs the map points. ``refreshed`` marks the months that an update has touched since.
     """
     model, output = OrderModel.open(spark, raw_dir), ExportFolder.for_run(spark, raw_dir, output_dir)
     master = order_table(spark, output.path_of("stored/order_master"))
     monthly = StoredTable(spark, output.path_of("stored/kpi_monthly"))
+    locations = StoredTable(spark, output.path_of("stored/geo_lookup"))
+    if not locations.exists():
+        locations.overwrite(zip_locations(model.loaded("geolocation")))
+    model.locations = locations.read()
     if not master.exists():
         master.overwrite(never_updated(model.master()))
     refresh_monthly_kpis(monthly, master)

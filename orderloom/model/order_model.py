@@ -35,6 +35,8 @@ class OrderModel:
 
     With ``trust_keys``, tables whose key the source guarantees are de-duplicated by that key, which lets Spark
     skip unused columns. Without it only exact repeats are dropped, so a key that is broken stays visible.
+
+    Derived tables such as :attr:`products` are kept once built. Assign a stored copy to one to build on that.
     """
 
     def __init__(self, scan: Callable[[str], DataFrame], trust_keys: bool = True):

@@ -15,12 +15,12 @@ from orderloom.sources.tables import schema_of
 
 log = logging.getLogger(__name__)
 
-_FORMATS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "dateFormat": "yyyy-MM-dd", "lineSep": "\n"}
-
 CSV_WRITE_OPTIONS = {
-    **_FORMATS,
     "header": True,
     "escape": '"',
+    "lineSep": "\n",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
@@ -28,7 +28,7 @@ CSV_WRITE_OPTIONS = {
 
 # Null is written as an empty field and empty text as "". Spark keeps the two apart only while nullValue is
 # something else, so it is set to a text that no table holds.
-_READ_BACK_OPTIONS = {**CSV_READ_OPTIONS, **_FORMATS, "nullValue": " \uffff ", "mode": "FAILFAST"}
+_READ_BACK_OPTIONS = {**CSV_READ_OPTIONS, "lineSep": "\n", "nullValue": " \uffff ", "mode": "FAILFAST"}
 
 
 class ExportFolder:

@@ -1,5 +1,7 @@
 """Streaming jobs. Each takes in the files that arrived since its last run and returns its stored table.
 
+Given ``every``, such as ``"1 minute"``, a job keeps running and looks for new files at that interval.
+
 Rows can be repeated or late by any amount, so no watermark is set and nothing is dropped. State therefore
 grows with the distinct keys; it is kept in RocksDB, on the executors' disks rather than their heaps.
 """

@@ -14,7 +14,7 @@ from orderloom.operators.ranking import per_group
 from orderloom.sources.exports import ExportFolder
 from orderloom.sources.raw import RawFolder
 from orderloom.sources.tables import ORDERS, TABLES
-from orderloom.streaming.sinks import append_rows, replace_rows, upsert_rows
+from orderloom.streaming.sinks import StreamSink
 
 POOR_SCORES = (1, 2)
 
@@ -38,13 +38,15 @@ def loaded_stream(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     return load(arriving, TABLES[name].times, TABLES[name].key)
 
 
-def _folder(spark: SparkSession, raw_dir: str, output_dir: str | None, stream: str) -> str:
-    return ExportFolder.for_run(spark, raw_dir, output_dir).path_of(f"streams/{stream}")
+def _sink(spark: SparkSession, raw_dir: str, output_dir: str | None, every: str | None, name: str) -> StreamSink:
+    return StreamSink(spark, ExportFolder.for_run(spark, raw_dir, output_dir).path_of(f"streams/{name}"), every)
 
 
-def stream_order_ingest(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_order_ingest(
+    spark: SparkSession, raw_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Clean arriving order files into a table that holds each order exactly once."""
-    return append_rows(loaded_stream(spark, raw_dir, "orders"), _folder(spark, raw_dir, output_dir, "orders"))
+    return _sink(spark, raw_dir, output_dir, every, "orders").append(loaded_stream(spark, raw_dir, "orders"))
 
 
 def status_history(updates: DataFrame) -> DataFrame:
@@ -62,11 +64,13 @@ def status_history(updates: DataFrame) -> DataFrame:
     )
 
 
-def stream_order_status_tracker(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_order_status_tracker(
+    spark: SparkSession, raw_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep one current row per changing order. Months in which no order moves any more are not rewritten."""
     history = status_history(loaded_stream(spark, raw_dir, "order_updates"))
-    folder = _folder(spark, raw_dir, output_dir, "order_status")
-    return upsert_rows(history, folder, "order_id", month_label(F.col("last_extracted_at")))
+    sink = _sink(spark, raw_dir, output_dir, every, "order_status")
+    return sink.upsert(history, "order_id", month_label(F.col("last_extracted_at")))
 
 
 def monthly_delivery_figures(orders: DataFrame) -> DataFrame:
@@ -83,16 +87,20 @@ def monthly_delivery_figures(orders: DataFrame) -> DataFrame:
     )
 
 
-def stream_monthly_delivery_kpis(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_monthly_delivery_kpis(
+    spark: SparkSession, raw_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the monthly delivery figures current. An order counts in its own month, however late it arrives."""
     figures = monthly_delivery_figures(loaded_stream(spark, raw_dir, "orders"))
-    return replace_rows(figures, _folder(spark, raw_dir, output_dir, "monthly_delivery_kpis"))
+    return _sink(spark, raw_dir, output_dir, every, "monthly_delivery_kpis").replace(figures)
 
 
-def stream_geo_lookup(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_geo_lookup(
+    spark: SparkSession, raw_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the zip-prefix lookup current from running sums per prefix and spelling, never rereading a point."""
     tallied = tally_points(loaded_stream(spark, raw_dir, "geolocation"))
-    return replace_rows(tallied, _folder(spark, raw_dir, output_dir, "geo_lookup"), locations_from_tally)
+    return _sink(spark, raw_dir, output_dir, every, "geo_lookup").replace(tallied, locations_from_tally)
 
 
 def late_poor_reviews(orders: DataFrame, reviews: DataFrame, spread: int = 8) -> DataFrame:
@@ -119,8 +127,10 @@ def late_poor_reviews(orders: DataFrame, reviews: DataFrame, spread: int = 8) ->
     return poor.join(late, ["order_id", "salt"]).drop("salt")
 
 
-def stream_late_poor_reviews(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_late_poor_reviews(
+    spark: SparkSession, raw_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Append an alert when a late delivery and its poor review have both arrived, in either order."""
     raw = RawFolder(spark, raw_dir)
     alerts = late_poor_reviews(raw.stream("orders"), raw.stream("reviews"))
-    return append_rows(alerts, _folder(spark, raw_dir, output_dir, "late_poor_reviews"))
+    return _sink(spark, raw_dir, output_dir, every, "late_poor_reviews").append(alerts)

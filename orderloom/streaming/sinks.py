@@ -1,7 +1,4 @@
-"""Running a stream up to the present into a table, so that a restart neither loses nor doubles rows.
-
-Each sink keeps its ``table`` and its ``checkpoint`` side by side in one folder.
-"""
+"""Running a stream into a table, so that a restart neither loses nor doubles rows."""
 
 import threading
 from collections.abc import Callable, Iterator
@@ -25,49 +22,53 @@ _STATE_DEFAULTS = {
 _SETTINGS_LOCK = threading.Lock()
 
 
-def append_rows(stream: DataFrame, folder: str) -> DataFrame:
-    """Append a stream's rows exactly once to a Parquet table, and return the table."""
-    spark, path = stream.sparkSession, files.join(folder, "table")
-    _catch_up(spark, stream.writeStream.format("parquet").option("path", path), folder)
-    return spark.read.schema(stream.schema).parquet(path)
-
-
-def upsert_rows(aggregate: DataFrame, folder: str, key: str, partition: Column) -> DataFrame:
-    """Keep one current row per key of a large streaming aggregate, writing only changes; return the table.
+class StreamSink:
+    """A folder that holds a stream's ``table`` and its ``checkpoint``. Each method runs a stream and returns the table.
 
-    A batch holds the whole new state of its keys, so applying it twice does no harm.
+    A run takes in what has arrived and ends. With ``every``, such as ``"1 minute"``, it instead looks for new
+    files at that interval until it is stopped.
     """
-    spark = aggregate.sparkSession
-    path = files.join(folder, "table")
-
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        # The upsert reads the batch several times; it must run through the state only once.
-        batch.persist().count()
-        try:
-            StoredTable(batch.sparkSession, path, partition).upsert(batch, key)
-        finally:
-            batch.unpersist()
-
-    _catch_up(spark, aggregate.writeStream.outputMode("update").foreachBatch(apply), folder)
-    table = StoredTable(spark, path)
-    return table.read() if table.exists() else small_table(spark, [], aggregate.schema)
-
-
-def replace_rows(
-    aggregate: DataFrame, folder: str, finish: Callable[[DataFrame], DataFrame] = lambda batch: batch
-) -> DataFrame:
-    """Replace a table after every batch by ``finish`` of a streaming aggregate that stays small; return it."""
-    spark = aggregate.sparkSession
-    table = StoredTable(spark, files.join(folder, "table"))
-    writer = aggregate.writeStream.outputMode("complete")
-    _catch_up(spark, writer.foreachBatch(lambda batch, _batch_id: table.overwrite(finish(batch))), folder)
-    return table.read() if table.exists() else finish(small_table(spark, [], aggregate.schema))
-
 
-def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    with _state_settings(spark):
-        query = writer.trigger(availableNow=True).start(checkpointLocation=files.join(folder, "checkpoint"))
-    query.awaitTermination()
+    def __init__(self, spark: SparkSession, folder: str, every: str | None = None):
+        self.spark = spark
+        self.table_path = files.join(folder, "table")
+        self._checkpoint = files.join(folder, "checkpoint")
+        self._trigger = {"processingTime": every} if every else {"availableNow": True}
+
+    def append(self, stream: DataFrame) -> DataFrame:
+        """Append the stream's rows exactly once to a Parquet table."""
+        self._run(stream.writeStream.format("parquet").option("path", self.table_path))
+        return self.spark.read.schema(stream.schema).parquet(self.table_path)
+
+    def upsert(self, aggregate: DataFrame, key: str, partition: Column) -> DataFrame:
+        """Keep one current row per key of a large aggregate, writing only the partitions that change.
+
+        A batch holds the whole new state of its keys, so applying it twice does no harm.
+        """
+
+        def apply(batch: DataFrame, _batch_id: int) -> None:
+            # The upsert reads the batch several times; it must run through the state only once.
+            batch.persist().count()
+            try:
+                StoredTable(batch.sparkSession, self.table_path, partition).upsert(batch, key)
+            finally:
+                batch.unpersist()
+
+        self._run(aggregate.writeStream.outputMode("update").foreachBatch(apply))
+        table = StoredTable(self.spark, self.table_path)
+        return table.read() if table.exists() else small_table(self.spark, [], aggregate.schema)
+
+    def replace(self, aggregate: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """After every batch, replace the table by ``finish`` of an aggregate that stays small."""
+        table = StoredTable(self.spark, self.table_path)
+        writer = aggregate.writeStream.outputMode("complete")
+        self._run(writer.foreachBatch(lambda batch, _batch_id: table.overwrite(finish(batch))))
+        return table.read() if table.exists() else finish(small_table(self.spark, [], aggregate.schema))
+
+    def _run(self, writer: DataStreamWriter) -> None:
+        with _state_settings(self.spark):
+            query = writer.trigger(**self._trigger).start(checkpointLocation=self._checkpoint)
+        query.awaitTermination()
 
 
 @contextmanager

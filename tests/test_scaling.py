@@ -71,6 +71,13 @@ def test_a_cluster_must_name_its_shared_folder(master):
         runtime.shared_folder(session)
 
 
+def test_only_a_local_session_gets_a_folder_of_its_own():
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert runtime.shared_folder(session) == runtime.shared_folder(session) == chosen[1]
+
+
 def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     finished = []
     actions = {"fails": lambda: 1 / 0, "counts": lambda: finished.append(spark.range(5).count())}

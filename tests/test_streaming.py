@@ -1,6 +1,7 @@
 """Streams end at the batch result, however their input is cut, ordered, repeated and interrupted."""
 
 import csv
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
@@ -55,6 +56,26 @@ def test_copies_of_a_hot_row_are_dropped_before_the_shuffle(spark):
     assert jobs.drop_nearby_copies(rows).count() == 4000 + 2
 
 
+def test_a_stream_can_keep_running(spark, tmp_path):
+    arrivals = tmp_path / "raw" / "orders.parquet"
+    arrivals.mkdir(parents=True)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_order_ingest, spark, str(arrivals.parent), str(tmp_path / "out"), "1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for name in ("a", "b"):
+                pq.write_table(arrow_table("orders", [order("a"), order(name)]), tmp_path / "upload")
+                (tmp_path / "upload").rename(arrivals / f"{name}.parquet")
+                # The first wait can end on a look at the folder that began before the file was there.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert sorted(row.order_id for row in running.result().collect()) == ["a", "b"]
+
+
 def test_orders_can_arrive_as_csv_files(spark, tmp_path):
     (tmp_path / "raw" / "orders.csv").mkdir(parents=True)
     for number, rows in enumerate([[order("a"), order("b", " shipped")], [order("a"), order("c", "NA")]]):
