@@ -17,11 +17,11 @@ from orderloom.operators.ranking import per_group, share_of_total
 from orderloom.plans.marts import customer_value_profile, shipments
 from orderloom.runtime import materialize, run_concurrently
 
+# The first days that the models don't learn from, unless the caller names others.
 RISK_CUTOFF = dt.date(2024, 5, 1)
 FORECAST_START = dt.date(2024, 9, 2)
 
-# How much a week counts against the next one: little for the level, which drifts, and nearly as much for
-# the weekly rhythm, which doesn't.
+# The weight of a week relative to the next. The level drifts, so it forgets faster than the weekly rhythm.
 LEVEL_DECAY = 0.8
 RHYTHM_DECAY = 0.98
 

@@ -39,9 +39,9 @@ def is_within(spark: SparkSession, path: str, folder: str) -> bool:
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
+    """The size of a file, of all files below a folder, or of all that a glob pattern matches."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    return sum(system.getContentSummary(match.getPath()).getLength() for match in system.globStatus(location) or ())
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

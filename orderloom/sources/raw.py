@@ -69,7 +69,8 @@ class RawFolder:
         # Spark streams from folders and from glob patterns; the braces let it take a single file too.
         pattern = files.join(folder, "{" + entry + "}")
         columns = TABLES[name].columns
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        # By default Spark would ignore a file that is a week older than the newest one.
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         if entry.endswith(".csv"):
             all_text = schema_of(dict.fromkeys(columns, "string"))
             return bind_columns(reader.schema(all_text).options(**CSV_READ_OPTIONS).csv(pattern), columns)

@@ -36,6 +36,12 @@ def test_declared_columns_bind_by_name(spark, tmp_path):
         scan_csv(spark, path, {"c": "string"})
 
 
+def test_a_table_can_be_named_by_a_glob_pattern(spark, tmp_path):
+    for number, name in enumerate(["a1.csv", "a2.csv", "b.csv"]):
+        csv_file(tmp_path, f"x\n{number}\n", name)
+    assert_same_rows(scan_csv(spark, f"{tmp_path}/a*.csv"), [(0,), (1,)])
+
+
 def test_parts_with_different_headers_fail_rather_than_mix_columns(spark, tmp_path):
     csv_file(tmp_path, "a,b\n1,2\n", "one.csv")
     csv_file(tmp_path, "b,a\n2,1\n", "two.csv")

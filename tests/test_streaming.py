@@ -1,6 +1,7 @@
 """Streams end at the batch result, however their input is cut, ordered, repeated and interrupted."""
 
 import csv
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -76,11 +77,13 @@ def test_a_stream_can_keep_running(spark, tmp_path):
     assert sorted(row.order_id for row in running.result().collect()) == ["a", "b"]
 
 
-def test_orders_can_arrive_as_csv_files(spark, tmp_path):
+def test_csv_files_are_taken_in_however_old_they_are(spark, tmp_path):
     (tmp_path / "raw" / "orders.csv").mkdir(parents=True)
     for number, rows in enumerate([[order("a"), order("b", " shipped")], [order("a"), order("c", "NA")]]):
         with open(tmp_path / "raw" / "orders.csv" / f"{number}.csv", "w", newline="") as file:
             csv.writer(file).writerows([list(ORDERS.columns), *rows])
+        written_at = time.time() - number * 365 * 86400
+        os.utime(file.name, (written_at, written_at))
         stored = jobs.stream_order_ingest(spark, str(tmp_path / "raw"), str(tmp_path / "output"))
     statuses = sorted((row.order_id, row.order_status) for row in stored.collect())
     assert statuses == [("a", "delivered"), ("b", "shipped"), ("c", None)]
