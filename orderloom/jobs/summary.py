@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.model import OrderModel
-from orderloom.operators.profiling import table_size
-from orderloom.operators.reshaping import stack_columns, stack_tables, union_all
+from orderloom.operators.reshaping import union_all
 from orderloom.runtime import small_table
 from orderloom.sources import files
 from orderloom.sources.exports import ExportFolder
@@ -30,32 +29,33 @@ _GUIDANCE = {
     "recommended_for_analysis": "delivered_orders",
     "recommended_for_dashboards": "order_master",
 }
+_FIGURE = "section string, name string, metric string, value bigint"
 _SIZE_SECTIONS = ("raw_tables", "processed_outputs")
 _COUNT_SECTIONS = ("data_quality", "order_status_distribution")
 
 
 def run_figures(model: OrderModel, export_sizes: DataFrame) -> DataFrame:
     """The summary's numbers as ``section, name, metric, value``, given the size of each ``export_name``."""
-    source_sizes = stack_tables({name: table_size(model.loaded(name)) for name in SOURCE_NAMES}, "name")
-    gaps = union_all(_count_gaps(model.loaded(table), tracked) for table, tracked in TRACKED_GAPS.items())
-    status = F.coalesce("order_status", F.lit(MISSING_STATUS)).alias("name")
-    sizes = {"rows": F.col("row_count"), "columns": F.col("column_count").cast("bigint")}
-    sections = {
-        "raw_tables": (source_sizes, sizes),
-        "processed_outputs": (export_sizes.withColumnRenamed("export_name", "name"), sizes),
-        "data_quality": (gaps, ["count"]),
-        "order_status_distribution": (model.loaded("orders").groupBy(status).count(), ["count"]),
-    }
-    figures = {
-        section: stack_columns(table, metrics, keep=["name"], into=("metric", "value"))
-        for section, (table, metrics) in sections.items()
-    }
-    return stack_tables(figures, "section")
+    sources = [_source_figures(name, model.loaded(name)) for name in SOURCE_NAMES]
+    outputs = export_sizes.selectExpr(
+        "'processed_outputs' AS section",
+        "export_name AS name",
+        "stack(2, 'rows', row_count, 'columns', CAST(column_count AS BIGINT)) AS (metric, value)",
+    )
+    per_status = model.loaded("orders").groupBy(F.coalesce("order_status", F.lit(MISSING_STATUS)).alias("name"))
+    statuses = per_status.count().selectExpr(
+        "'order_status_distribution' AS section", "name", "'count' AS metric", "count AS value"
+    )
+    return union_all([*sources, outputs, statuses])
 
 
-def _count_gaps(table: DataFrame, tracked: dict[str, str]) -> DataFrame:
-    counts = table.agg(*[F.count_if(F.isnull(column)).alias(name) for name, column in tracked.items()])
-    return stack_columns(counts, list(tracked), into=("name", "count"))
+def _source_figures(name: str, table: DataFrame) -> DataFrame:
+    """A loaded table's size and its tracked gaps, from one pass."""
+    figures = [("raw_tables", name, "rows", F.count("*")), ("raw_tables", name, "columns", len(table.columns))]
+    for gap, column in TRACKED_GAPS.get(name, {}).items():
+        figures.append(("data_quality", gap, "count", F.count_if(F.isnull(column))))
+    rows = F.array(*[F.struct(*map(F.lit, figure)).cast(f"struct<{_FIGURE}>") for figure in figures])
+    return table.agg(rows.alias("figures")).select(F.inline("figures"))
 
 
 def write_summary(exports: ExportFolder, figures: DataFrame) -> None:
@@ -78,4 +78,4 @@ def read_summary(exports: ExportFolder) -> DataFrame:
         for name, entry in document[section].items()
         for metric, value in (entry if section in _SIZE_SECTIONS else {"count": entry}).items()
     ]
-    return small_table(exports.spark, rows, "section string, name string, metric string, value bigint")
+    return small_table(exports.spark, rows, _FIGURE)

@@ -63,9 +63,11 @@ def describe_headers(deliveries: DataFrame) -> DataFrame:
     """One row per file and header field: its names, whether it collides, and the kind of values under it."""
     records = _chunks(deliveries).select("file_name", "header", F.explode_outer("records").alias("record"))
     fitting = F.when(F.size("fields") <= F.size("header"), F.col("fields"))
+    # For a plain explode, Spark would check at the scan that the header isn't empty, and split each file again.
     cells = (
         records.withColumn("fields", _fields(F.col("record")))
-        .select("file_name", fitting.alias("fields"), F.posexplode("header").alias("index", "raw_name"))
+        .select("file_name", fitting.alias("fields"), F.posexplode_outer("header").alias("index", "raw_name"))
+        .dropna(subset="index")
         .withColumn("value", F.get("fields", "index"))
     )
     headers = cells.groupBy("file_name", "index", "raw_name").agg(

@@ -10,7 +10,7 @@ from orderloom import runtime
 from orderloom.operators.joins import lookup_join
 from orderloom.operators.quantiles import frequencies, quantiles
 from orderloom.operators.tallies import tally
-from orderloom.plans import exploration, kpis
+from orderloom.plans import deliveries, exploration, kpis
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -27,6 +27,11 @@ def test_a_report_reads_only_the_tables_and_columns_it_needs(spark, sample_dir):
     assert columns == "order_id:string,order_status:string,order_purchase_timestamp:string"
 
 
+def test_delivered_files_are_split_into_records_once(spark, sample_dir):
+    plan = deliveries.csv_file_schemas(spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ltrim(content") == 1
+
+
 def test_joining_rollups_to_orders_adds_no_shuffle(spark, sample_dir, configure):
     configure(NO_BROADCAST)
     plan = final_plan(kpis.kpi_monthly(spark, sample_dir))
