@@ -2,6 +2,7 @@
 
 import re
 import unicodedata
+from collections.abc import Callable
 
 # Cyrillic, Greek and other characters that pass for a Latin letter, by that letter. The digit 1 passes for both
 # "i" and "l", so those two fold together.
@@ -17,21 +18,38 @@ _LETTER_OF = {character: letter for letter, characters in LOOK_ALIKES.items() fo
 _SYMBOL = re.compile(r"[@$](?=[@$]?[^\W\d_])")
 
 
-class _Skeletons(dict):
+def _without_marks(character: str) -> str:
+    parts = unicodedata.normalize("NFD", character)
+    return "".join(_LETTER_OF.get(part, part) for part in parts if not unicodedata.combining(part))
+
+
+def _skeleton(character: str) -> str:
+    parts = unicodedata.normalize("NFKC", character.casefold())
+    visible = [part for part in parts if unicodedata.category(part) not in ("Mn", "Me", "Cf")]
+    return "".join(_LETTER_OF.get(part) or (part if part.isalnum() else " ") for part in visible)
+
+
+class _Translation(dict):
     """A table for ``str.translate`` that works out each character when it first occurs."""
 
+    def __init__(self, rule: Callable[[str], str]):
+        self.rule = rule
+
     def __missing__(self, code: int) -> str:
-        parts = unicodedata.normalize("NFKD", unicodedata.normalize("NFKD", chr(code)).casefold())
-        visible = [part for part in parts if unicodedata.category(part) not in ("Mn", "Me", "Cf")]
-        self[code] = "".join(_LETTER_OF.get(part) or (part if part.isalnum() else " ") for part in visible)
-        return self[code]
+        return self.setdefault(code, self.rule(chr(code)))
 
 
-_SKELETONS = _Skeletons()
+_SKELETONS, _WITHOUT_MARKS = _Translation(_skeleton), _Translation(_without_marks)
 
 
-def fold_words(text: str) -> list[str]:
-    """The words of a text, without case, accents, invisible characters, homoglyphs and digits for letters."""
+def fold(text: str) -> str:
+    """A text's words with single spaces between, without case, invisible characters, homoglyphs and digit letters."""
+    text = unicodedata.normalize("NFKC", text)
     if "@" in text or "$" in text:
         text = _SYMBOL.sub(lambda symbol: SYMBOL_LETTERS[symbol[0]], text)
-    return text.translate(_SKELETONS).split()
+    return " ".join(text.translate(_SKELETONS).split())
+
+
+def spellings(folded: str) -> set[str]:
+    """A folded text as it is, because accents tell words apart, and without them, because they also disguise words."""
+    return {folded} if folded.isascii() else {folded, folded.translate(_WITHOUT_MARKS)}

@@ -12,11 +12,12 @@ from dataclasses import dataclass, replace
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from orderloom.llm.folding import fold_words
-from orderloom.llm.frames import annotate, restore, set_aside, shuffle_partitions, strings
+from orderloom.llm.folding import fold, spellings
+from orderloom.llm.frames import PIECE_BYTES, annotate, restore, runs, set_aside, shuffle_partitions, strings
 from orderloom.llm.labelled import labelled_sample
 from orderloom.runtime import materialize
 
@@ -27,12 +28,15 @@ HARMLESS_PHRASES = (
 )
 
 REFERENCE_WORDS = 100
-MIN_PRECISION = 0.75
+LENGTH_EXPONENT = 0.75
+STEEPNESS = 4
+
+MIN_ODDS_RATIO = 4
+"""How many times as common a term must be in toxic text as in clean text."""
 MIN_EVIDENCE = math.log(1e6)
 """The log likelihood ratio that makes a term convincing alone: chance reaches it once in a million terms."""
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(3, 9)
 STEM_GAIN = 1.2
-_TERMS_PER_BATCH = 200_000
 
 
 @dataclass(frozen=True)
@@ -40,7 +44,8 @@ class Lexicon:
     """Weighted terms, the phrases within which they don't count, and the load at which a text scores one half.
 
     A term is a word or a phrase, or with a final ``*`` the start of one. A text's load is the weight of its matches,
-    the heaviest where several start at one word, over ``sqrt(1 + words / REFERENCE_WORDS)``.
+    the heaviest where several start at one word, over ``(1 + words / REFERENCE_WORDS) ** LENGTH_EXPONENT``. A term
+    without accents also matches words that have them.
     """
 
     weights: Mapping[str, float]
@@ -55,38 +60,39 @@ class _Matcher:
         self.half_load, self.automaton = lexicon.half_load, ahocorasick.Automaton()
         by_weight = sorted(lexicon.weights.items(), key=lambda entry: entry[1])
         for term, weight in [*by_weight, *((phrase, None) for phrase in lexicon.exceptions)]:
-            if words := fold_words(term):
-                pattern = " " + " ".join(words) + ("" if term.endswith("*") else " ")
-                self.automaton.add_word(pattern, (len(pattern), term, weight))
+            if folded := fold(term):
+                pattern = f" {folded}" if term.endswith("*") else f" {folded} "
+                self.automaton.add_word(pattern, (folded.count(" ") + 1, term, weight))
         self.automaton.make_automaton()
 
     def matches(self, folded: str) -> dict[int, tuple[float, str]]:
-        """The weight and term that count at each position of words that have a space before and after them."""
+        """The weight and term that count at each matched word of a folded text, by the word's number."""
         found, excused = [], {}
-        for last, (length, term, weight) in self.automaton.iter(folded) if len(self.automaton) else ():
-            if weight is None:
-                excused.update(dict.fromkeys(range(last + 1 - length, last), last))
-            else:
-                found.append((weight, term, last + 1 - length, last))
-        return {start: (weight, term) for weight, term, start, last in sorted(found) if excused.get(start, 0) < last}
+        for spelling in spellings(folded) if len(self.automaton) else ():
+            read, word = 0, 0
+            for last, (words, term, weight) in self.automaton.iter(f" {spelling} "):
+                read, word = last - 1, word + spelling.count(" ", read, last - 1)
+                if weight is None:
+                    excused.update(dict.fromkeys(range(word + 1 - words, word + 1), word))
+                else:
+                    found.append((weight, term, word + 1 - words, word))
+        return {first: (weight, term) for weight, term, first, last in sorted(found) if excused.get(first, -1) < last}
 
     def score(self, texts: pa.Array) -> dict:
         loads, terms = [], []
-        for words in map(fold_words, strings(texts)):
-            matches = self.matches(f" {' '.join(words)} ").values()
-            loads.append(max(0.0, sum(weight for weight, _ in matches)) / math.sqrt(1 + len(words) / REFERENCE_WORDS))
+        for folded in map(fold, strings(texts)):
+            matches, length = self.matches(folded).values(), 1 + (folded.count(" ") + 1) / REFERENCE_WORDS
+            loads.append(max(0.0, sum(weight for weight, _ in matches)) / length**LENGTH_EXPONENT)
             terms.append(sorted({term for _, term in matches}))
-        odds = (np.array(loads) / self.half_load) ** 2
+        odds = (np.array(loads) / self.half_load) ** STEEPNESS
         return {"toxicity": odds / (1 + odds), "toxic_load": loads, "toxic_terms": terms}
 
     def contexts(self, texts: pa.Array) -> dict:
         """The two-word phrases that each matched word forms with its neighbours."""
         phrases = []
-        for words in map(fold_words, strings(texts)):
-            starts = np.cumsum([0, *(len(word) + 1 for word in words)])
-            matched = np.searchsorted(starts, list(self.matches(f" {' '.join(words)} ")))
-            pairs = {first for word in matched.tolist() for first in (word - 1, word) if 0 <= first < len(words) - 1}
-            phrases.append(list({" ".join(words[first : first + 2]) for first in pairs}))
+        for folded in map(fold, strings(texts)):
+            words, firsts = folded.split(), {first for word in self.matches(folded) for first in (word - 1, word)}
+            phrases.append(list({" ".join(words[at : at + 2]) for at in firsts if 0 <= at < len(words) - 1}))
         return {"phrases": phrases}
 
 
@@ -116,32 +122,32 @@ def _families(texts: pa.Array) -> dict:
     return {"family": families, "words": sizes}
 
 
+def _stems(word: str) -> list[str]:
+    return [word[:length] + "*" for length in STEM_LENGTHS if length <= len(word)]
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts of words and stems, overall and in toxic documents. A word counts once per document."""
     for batch in batches:
         for label in (0, 1):
-            texts, counts = strings(batch["text"].filter(batch["label"].to_numpy() == label)), Counter()
-            for done, text in enumerate(texts, 1):
-                words = set(fold_words(text))
-                counts.update([*words, *(word[:n] + "*" for n in STEM_LENGTHS for word in words if len(word) >= n)])
-                if len(counts) > _TERMS_PER_BATCH or done == len(texts) and counts:
-                    documents = np.array(list(counts.values()), np.int64)
-                    yield pa.record_batch({"term": list(counts), "seen": documents, "toxic": documents * label})
-                    counts.clear()
-
-
-def _without_overlaps(candidates: Sequence[Row]) -> list[Row]:
-    """Keep a stem only if it finds clearly more than any longer term, and then in place of those."""
-
-    def stems(term: str) -> list[str]:
-        return [term[:n] + "*" for n in STEM_LENGTHS if len(term.rstrip("*")) >= n and term[:n] + "*" != term]
-
+            texts = batch["text"].filter(batch["label"].to_numpy() == label)
+            for start, stop in runs(pc.binary_length(texts).fill_null(0).to_numpy(), 2 * PIECE_BYTES):
+                words = Counter(word for text in strings(texts[start:stop]) for word in set(fold(text).split()))
+                counts = Counter()
+                for word, documents in words.items():
+                    for term in {term for spelling in spellings(word) for term in (spelling, *_stems(spelling))}:
+                        counts[term] += documents
+                seen = np.array(list(counts.values()), np.int64)
+                yield pa.record_batch({"term": pa.array(list(counts), pa.string()), "seen": seen, "toxic": seen * label})
+
+
+def _without_idle_stems(candidates: Sequence[Row]) -> list[Row]:
+    """Keep a stem only if it finds clearly more than any longer term, or "loser" would also teach "lose*"."""
     best_longer = defaultdict(int)
     for row in candidates:
-        for stem in stems(row.term):
+        for stem in set(_stems(row.term.rstrip("*"))) - {row.term}:
             best_longer[stem] = max(best_longer[stem], row.toxic)
-    useful = {row.term for row in candidates if row.toxic >= STEM_GAIN * best_longer[row.term]}
-    return [row for row in candidates if row.term in useful and useful.isdisjoint(stems(row.term))]
+    return [row for row in candidates if row.toxic >= STEM_GAIN * best_longer[row.term]]
 
 
 def _select(candidates: Sequence[Row], toxic_documents: Iterable[Sequence[str]], chance: float) -> set[str]:
@@ -167,8 +173,8 @@ def _learn_weights(sample: DataFrame, max_terms: int) -> dict[str, float]:
         return {}
     partial = sample.select("label", "text").mapInArrow(_count_terms, "term string, seen long, toxic long")
     counts = partial.groupBy("term").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
-    precise = counts.where((F.col("toxic") >= 2) & (F.col("toxic") >= MIN_PRECISION * F.col("seen")))
-    candidates = _without_overlaps(precise.orderBy(F.desc("toxic"), "term").limit(max_terms).collect())
+    telling = counts.where(f"toxic >= greatest(2, {MIN_ODDS_RATIO * chance / (1 - chance)} * (seen - toxic))")
+    candidates = _without_idle_stems(telling.orderBy(F.desc("toxic"), "term").limit(max_terms).collect())
     weights = {row.term: row.toxic / (row.seen + 2) for row in candidates}
     matched = score_toxicity(sample.where("label = 1"), Lexicon(weights, ())).select("toxic_terms").collect()
     return {term: weights[term] for term in sorted(_select(candidates, [row[0] for row in matched], chance))}
@@ -202,7 +208,7 @@ def learn_lexicon(
 ) -> Lexicon:
     """Extend the ``known`` lexicon from at most ``max_examples`` documents that ``labels[column]`` marks 0 or 1.
 
-    Spark counts the words and stems of each class. Of those that lie mostly in toxic documents, the ``max_terms``
+    Spark counts the words and stems of each class. Of those typical of toxic documents, the ``max_terms``
     most frequent are candidates; a chosen one weighs its smoothed precision. Near copies count as one example, or
     every rare word of a much-copied toxic text would pass for an insult. Null labels and ids are skipped, and
     without examples of both classes no term is added.
