@@ -77,7 +77,7 @@ class _Ngrams:
         counts = unpack(joined.sort_by("bucket")["counts"])[0].astype(np.int64)
 
         total = np.maximum(counts[0] - words.counts[owners] * leave_out, 1)
-        scores, contexts = discount / total, total
+        scores, contexts = 1 / total, total
         for context, ngram in enumerate(np.split(ngrams, np.cumsum([len(keys) for keys in by_length[:-1]], dtype=int))):
             at = np.flatnonzero(places >= context)
             seen = counts[ngram]
