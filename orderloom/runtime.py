@@ -2,8 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import TypeVar
 
 import pyarrow as pa
@@ -19,6 +22,8 @@ T = TypeVar("T")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 16
 
+_SCOPED_TABLES: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scoped_tables")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with adaptive execution, which the joins rely on to split hot keys."""
@@ -41,15 +46,19 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@cache
+def _local_folder() -> str:
+    return "file://" + tempfile.mkdtemp(prefix="orderloom-")
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach. Only a local session may leave it unset; it isn't changed."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _local_folder()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -61,15 +70,36 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and continue from the written table.
 
     Unlike a cache, the table survives the loss of any executor and gives the planner a measured size
-    to choose joins by. It is removed when the application ends.
+    to choose joins by. It is removed when the :func:`scratch_scope` around it ends, or else the application.
     """
     spark = df.sparkSession
     path = scratch_folder(spark, "step")
     df.write.parquet(path)
     files.remove_at_exit(spark, path)
+    _SCOPED_TABLES.get([]).append((spark, path))
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables materialized within a block or a decorated job at its end. Its result must not read them."""
+    tables = []
+    outer = _SCOPED_TABLES.set(tables)
+    try:
+        yield
+    finally:
+        _SCOPED_TABLES.reset(outer)
+        for spark, path in tables:
+            files.remove(spark, path)
+
+
+def materialize_result(plan: Callable[[], DataFrame]) -> DataFrame:
+    """Plan and :func:`materialize` a table, and remove the intermediate tables that it took."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, plan())
+
+
 def materialize_all(spark: SparkSession, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
     """Plan and :func:`materialize` several independent tables side by side."""
     actions = {name: lambda plan=plan: materialize(plan()) for name, plan in tables.items()}
@@ -91,6 +121,7 @@ def run_concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = {
-            name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
         }
     return {name: future.result() for name, future in futures.items()}

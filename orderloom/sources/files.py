@@ -58,6 +58,13 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that this application made and no longer needs."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """Read one JSON document."""
     system, location = _locate(spark, path)

@@ -8,8 +8,9 @@ from tests.support.marketplace import odd_marketplace, write_parquet
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
@@ -25,6 +26,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A marketplace of a few thousand orders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder that holds sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
