@@ -118,7 +118,7 @@ def _encoded_runs(text: str) -> Iterator[Decoded]:
 
 
 def _inflate(encoding: str, data: bytes, start: int, limit: int) -> Decoded:
-    """A stream as far as it is intact, stopping soon after ``limit`` bytes."""
+    """A stream as far as it is intact. One that exceeds ``limit`` bytes is taken to fill the rest of the data."""
     stream = {
         "gzip": lambda: zlib.decompressobj(16 + zlib.MAX_WBITS),
         "zlib": zlib.decompressobj,
@@ -135,7 +135,7 @@ def _inflate(encoding: str, data: bytes, start: int, limit: int) -> Decoded:
             inflated += stream.decompress(feed) if encoding == "zstd" else stream.decompress(feed, limit + 1)
         except _DAMAGED:
             break
-    end -= len(stream.unused_data)
+    end = len(data) if len(inflated) > limit else end - len(stream.unused_data)
     return Decoded(encoding, inflated.decode("latin-1"), lambda first, last: (start, end))
 
 

@@ -66,13 +66,14 @@ class _Around:
     right: re.Pattern
     left: str = ""
     is_valid: Callable[[str], bool] = bool
+    needs_left: bool = False
 
     def parse(self, text: str, anchor: int, after: int, floor: int) -> tuple[int | None, int]:
         """The start of a valid value or None, and where the search resumes. No value starts before ``floor``."""
-        start = anchor
-        while start > floor and text[start - 1] in self.left:
+        start, match = anchor, self.right.match(text, anchor)
+        while match and start > floor and text[start - 1] in self.left:
             start -= 1
-        if self.left and start == anchor or not (match := self.right.match(text, anchor)):
+        if not match or self.needs_left and start == anchor:
             return None, anchor
         return (start if self.is_valid(text[start : match.end()]) else None), match.end()
 
@@ -117,14 +118,14 @@ class _Street:
 
 # Each kind with its anchors and its parser. They read the text with A-Z lower-cased.
 _RULES = (
-    ("email", "@", _Around(re.compile(r"@[a-z0-9-]+(?:\.[a-z0-9-]+)+"), _LOCAL_PART)),
+    ("email", "@", _Around(re.compile(r"@[a-z0-9-]+(?:\.[a-z0-9-]+)+"), _LOCAL_PART, needs_left=True)),
     ("ip", string.digits, _Ipv4()),
     ("card", string.digits, _Around(re.compile(r"[0-9]+(?:[ -][0-9]+)*"), is_valid=_is_card)),
     ("phone", "+", _Around(re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), is_valid=lambda v: 9 <= len(_digits(v)) <= 15)),
     (
         "spelled_email",
         ("[at]", "(at)", " [at]", " (at)", "%40"),
-        _Around(re.compile(r"(?:%40| ?.at. ?)[a-z0-9-]+(?:(?:\.| ?[\[(]dot[\])] ?)[a-z0-9-]+)+"), _LOCAL_PART),
+        _Around(re.compile(r"(?:%40| ?.at. ?)[a-z0-9-]+(?:(?:\.| ?[\[(]dot[\])] ?)[a-z0-9-]+)+"), _LOCAL_PART, needs_left=True),
     ),
     ("ipv6", ":", _Around(re.compile(r"[0-9a-f:]*[0-9a-f][a-z]*|:+"), string.hexdigits, _is_ipv6)),
     (

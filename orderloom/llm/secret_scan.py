@@ -6,7 +6,7 @@ nothing new turns up. Every layer maps its positions back, so all spans refer to
 
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -61,6 +61,16 @@ def _matches(text: str) -> Iterator[tuple[str, int, int]]:
     yield from (("hex", *match.span()) for match in _MARKED_HEX.finditer(plain.translate(_MARK_HEX)))
 
 
+def _outermost(secrets: Iterable[Secret]) -> list[Secret]:
+    """In order, and without the spans within another of their kind: a stream may also show its secret verbatim."""
+    kept, reached = [], dict.fromkeys(KINDS, 0)
+    for secret in sorted(secrets, key=lambda secret: (secret.start, KINDS.index(secret.kind), -secret.end)):
+        if secret.end > reached[secret.kind]:
+            reached[secret.kind] = secret.end
+            kept.append(secret)
+    return kept
+
+
 def scan_text(text: str, expansion_chars: int = EXPANSION_CHARS) -> list[Secret]:
     """The secrets of one text, as :func:`find_secrets` describes them."""
     found: dict[tuple, Secret] = {}
@@ -79,12 +89,14 @@ def scan_text(text: str, expansion_chars: int = EXPANSION_CHARS) -> list[Secret]
             identity = (whole.start, whole.end, xxhash.xxh3_128_digest(inner.text.encode(errors="surrogatepass")))
             if identity not in seen:
                 seen.add(identity)
-                allowance -= len(inner.text)
-                if allowance >= 0:
+                if len(inner.text) <= allowance:
+                    allowance -= len(inner.text)
                     worklist.append(inner)
                 else:
+                    # Halving leaves room for the neighbours, and bounds the work that many bombs can cause.
+                    allowance //= 2
                     found.setdefault(whole[:3], whole)
-    return sorted(found.values(), key=lambda secret: (secret.start, KINDS.index(secret.kind), secret.end))
+    return _outermost(found.values())
 
 
 def find_secrets(docs: DataFrame, placeholder: str = "[SECRET]", expansion_chars: int = EXPANSION_CHARS) -> DataFrame:
