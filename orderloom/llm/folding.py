@@ -11,11 +11,11 @@ LOOK_ALIKES = {
     "k": "кκ", "m": "мμ", "n": "пη", "o": "0оοσø", "p": "рρ", "q": "ԛ", "r": "г", "s": "5ѕ", "t": "7тτ", "u": "υս",
     "v": "νѵ", "w": "ԝω", "x": "хχ", "y": "уγ", "z": "ζ",
 }
-# Symbols that pass for a letter, but only directly before one.
+# Symbols that pass for a letter, but not at the end of a word.
 SYMBOL_LETTERS = {"@": "a", "$": "s"}
 
 _LETTER_OF = {character: letter for letter, characters in LOOK_ALIKES.items() for character in characters}
-_SYMBOL = re.compile(r"[@$](?=[@$]?[^\W\d_])")
+_SYMBOL = re.compile(r"[@$](?=[@$]?[^\W_])")
 
 
 def _without_marks(character: str) -> str:
