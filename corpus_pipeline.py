@@ -4,6 +4,8 @@ A stage takes the session, the documents that the stage before it kept, and the
 return the columns that they were given. No stage cuts a text, however long, and an empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.llm import corpus
@@ -12,7 +14,7 @@ from orderloom.llm.minhash import drop_near_duplicates
 from orderloom.llm.mixing import cycling_weights, mix_sources
 from orderloom.llm.sharding import hilbert_shards
 from orderloom.llm.toxicity import drop_toxic
-from orderloom.runtime import materialize
+from orderloom.runtime import materialize_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,5 +61,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet, and the next stage reads it."""
     docs = corpus.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(partial(stage, spark, docs, sf_dir))
     return docs

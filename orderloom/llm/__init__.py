@@ -3,10 +3,3 @@
 Documents are DataFrames with an integer ``doc_id`` and a ``text``. Unless it says otherwise, an operator returns
 its input with more columns, which replace any of the same name. Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the job, so executors need only the third-party packages installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
