@@ -1,25 +1,30 @@
-"""Reading raw CSV exports with Spark's CSV source.
+"""Reading raw CSV exports with Spark's CSV source, in one dialect for batches and streams of any size.
 
-A table is one file, or a folder of files that share a header; for files whose headers differ, see
-:mod:`orderloom.sources.deliveries`. Large files are split over many tasks, unless the table has quoted line
-breaks: deliver such a table as many files. In a file whose records end in CRLF, a quoted CRLF reads as LF.
+Records end in LF or CRLF, in any mixture. Quoted line breaks belong to their field, so each file is read by one
+task: deliver a large table as many files. Blank lines are skipped and a short record is filled up with nulls. A record
+with more fields than its header fails the read, because its surplus would be lost.
 """
 
-from collections.abc import Mapping, Sequence
+import csv
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice, pairwise
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from orderloom.functions.numeric import parse_integer, widest_kind
 from orderloom.functions.text import normalize_name, quoted, strip
 from orderloom.operators.cleaning import load, normalize_columns, null_markers
-from orderloom.sources import files
+from orderloom.sources.tables import schema_of
 
-# RFC 4180: a header, quotes doubled inside quotes, ordinary backslashes. With enforceSchema off, a file
-# whose header differs from the others fails the read, rather than filling the wrong columns.
-CSV_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
+# RFC 4180: a header, quotes doubled inside quotes, ordinary backslashes. Left to guess the line separator, Spark
+# takes the first that it sees, and fuses the records that end otherwise.
+CSV_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n"}
 
-LARGE_FILE_BYTES = 256 * 2**20
+ONE_TASK_BYTES = 128 * 2**20
 
 _TYPE_OF_KIND = {"empty": "string", "integer": "bigint", "float": "double", "text": "string"}
 
@@ -27,13 +32,45 @@ _TYPE_OF_KIND = {"empty": "string", "integer": "bigint", "float": "double", "tex
 def scan_csv(spark: SparkSession, path: str, columns: Mapping[str, str] | None = None) -> DataFrame:
     """A CSV table with typed columns and null for missing markers, but otherwise uncleaned.
 
-    ``columns`` declares names and types, see :func:`bind_columns`. Without it, all columns are kept and
-    an extra pass infers which of them hold integers or decimal numbers.
+    A table is one file, or several whose headers normalise to the same names; for files whose headers differ, see
+    :mod:`orderloom.sources.deliveries`. ``columns`` declares names and types, see :func:`bind_columns`. Without it,
+    all columns are kept and an extra pass infers which of them hold integers or decimal numbers.
     """
-    text = spark.read.options(**CSV_READ_OPTIONS).csv(path, multiLine=not _should_split(spark, path))
+    header = _common_header(spark, path)
+    fields = spark.read.schema(_numbered(len(header))).options(**CSV_READ_OPTIONS).csv(path, maxColumns=len(header))
+    if not fields.where(F.col("_metadata.file_size") > ONE_TASK_BYTES).isEmpty():
+        # The task that parses a large file shouldn't also type and de-duplicate all of its rows.
+        fields = fields.hint("rebalance")
+    text = _without_line_ends(fields, fields.columns).toDF(*header)
     return bind_columns(text, columns or infer_columns(text))
 
 
+def stream_csv(reader: DataStreamReader, path: str, columns: Mapping[str, str], extra_columns: int = 16) -> DataFrame:
+    """:func:`scan_csv` of arriving files. Each is bound by its own header, of at most ``extra_columns`` more names.
+
+    Spark fixes a stream's schema before any header is known. The header is therefore read as the first record of
+    its file, and an Arrow step picks the columns by it, a whole batch at a time.
+    """
+    width, names = len(columns) + extra_columns, list(columns)
+    fields = reader.schema(_numbered(width)).options(**CSV_READ_OPTIONS).csv(path, header=False, maxColumns=width)
+
+    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, header = None, []
+        for batch in batches:
+            for start, stop in pairwise([0, *pc.run_end_encode(batch["file"]).run_ends.to_pylist()]):
+                records = batch[start:stop]
+                if records["file"][0].as_py() != file:
+                    *header, file = (column[0].as_py() for column in records.columns)
+                    header = header[: max((at + 1 for at, name in enumerate(header) if name), default=0)]
+                    records = records[1:]
+                if any(surplus.null_count < len(records) for surplus in records.columns[len(header) : width]):
+                    raise ValueError(f"A record of {file} has more fields than its header")
+                yield records.select(_positions(header, names)).rename_columns(names)
+
+    located = _without_line_ends(fields.withColumn("file", F.col("_metadata.file_path")), fields.columns)
+    return bind_columns(located.mapInArrow(bind, schema_of(dict.fromkeys(names, "string"))), columns)
+
+
 def load_csv(spark: SparkSession, path: str, times: Sequence[str] = ()) -> DataFrame:
     """Any CSV table, cleaned: snake-case names, no repeated rows, stripped text and parsed ``times``."""
     return load(scan_csv(spark, path), times)
@@ -52,25 +89,58 @@ def bind_columns(text: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     Of equal names the first counts and extra columns are ignored. A value that its type cannot hold becomes
     null, but a column that is absent altogether is an error.
     """
-    header = [normalize_name(name) for name in text.columns]
-    absent = [name for name in columns if name not in header]
-    if absent:
-        raise ValueError(f"The header {text.columns} lacks the columns {absent}")
-    numbered = text.toDF(*[f"field_{position}" for position in range(len(header))])
-    picked = numbered.selectExpr(*[f"field_{header.index(name)} AS {quoted(name)}" for name in columns])
+    numbered = text.toDF(*[f"field_{position}" for position in range(len(text.columns))])
+    picks = zip(_positions(text.columns, list(columns)), columns, strict=True)
+    picked = numbered.selectExpr(*[f"field_{position} AS {quoted(name)}" for position, name in picks])
     typed = {name: _typed(name, data_type) for name, data_type in columns.items() if data_type != "string"}
     return null_markers(picked.withColumns(typed))
 
 
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether a table has a file too large for one task, and no line that ends inside quotes."""
-    if files.total_bytes(spark, path) <= LARGE_FILE_BYTES:
-        return False
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(quotes % 2 == 1).isEmpty()
+def _numbered(width: int) -> str:
+    return ", ".join(f"field_{position} string" for position in range(width))
+
+
+def _positions(header: Sequence[str | None], names: Sequence[str]) -> list[int]:
+    normalized = [normalize_name(name or "") for name in header]
+    absent = [name for name in names if name not in normalized]
+    if absent:
+        raise ValueError(f"The header {header} lacks the columns {absent}")
+    return [normalized.index(name) for name in names]
+
+
+def _common_header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The normalised names that every file starts with. Spark's own check would tell CRLF from LF."""
+
+    def header(lines: Iterator[tuple[int, str]]) -> Iterator[tuple[str, ...]]:
+        records = csv.reader(line + "\n" for _, line in lines if line)
+        return (tuple(map(normalize_name, record)) for record in islice(records, 1))
+
+    # One task per file that stops after a record, which a DataFrame cannot express.
+    settings = {"inputdir": path.replace("\\", "\\\\").replace(",", "\\,"), "split.minsize": str(2**62)}
+    lines = spark.sparkContext.newAPIHadoopRDD(
+        "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
+        "org.apache.hadoop.io.LongWritable",
+        "org.apache.hadoop.io.Text",
+        conf={f"mapreduce.input.fileinputformat.{name}": value for name, value in settings.items()},
+    )
+    headers = set(lines.mapPartitions(header).countByValue())
+    if len(headers) != 1:
+        raise ValueError(f"The files of {path} must share one header, but have {sorted(headers)}")
+    return headers.pop()
+
+
+def _without_line_ends(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Drop blank lines, and take the CR of a CRLF off the last value of a record."""
+
+    def is_last(position: int) -> str:
+        return f"coalesce({', '.join([*fields[position + 1 :], 'NULL'])}) IS NULL"
+
+    def trimmed(position: int, name: str) -> Column:
+        shorter = f"nullif(left({name}, length({name}) - 1), '')"
+        return F.expr(f"IF(endswith({name}, '\\r') AND {is_last(position)}, {shorter}, {name})")
+
+    filled = records.where(f"NOT ({is_last(0)} AND btrim({fields[0]}, ' \\t\\r') <=> '')")
+    return filled.withColumns({name: trimmed(position, name) for position, name in enumerate(fields)})
 
 
 def _typed(name: str, data_type: str) -> Column:

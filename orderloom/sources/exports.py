@@ -28,7 +28,7 @@ CSV_WRITE_OPTIONS = {
 
 # Null is written as an empty field and empty text as "". Spark keeps the two apart only while nullValue is
 # something else, so it is set to a text that no table holds.
-_READ_BACK_OPTIONS = {**CSV_READ_OPTIONS, "lineSep": "\n", "nullValue": " \uffff ", "mode": "FAILFAST"}
+_READ_BACK_OPTIONS = {**CSV_READ_OPTIONS, "enforceSchema": False, "nullValue": " \uffff ", "mode": "FAILFAST"}
 
 
 class ExportFolder:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.operators.cleaning import null_markers
 from orderloom.runtime import small_table
 from orderloom.sources import files
-from orderloom.sources.csv_input import CSV_READ_OPTIONS, bind_columns, scan_csv
+from orderloom.sources.csv_input import scan_csv, stream_csv
 from orderloom.sources.tables import SOURCE_NAMES, TABLES, schema_of
 
 
@@ -64,7 +64,7 @@ class RawFolder:
         return self.spark.read.schema(schema).parquet(self.require(["csv_files"])["csv_files"])
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
-        """:meth:`scan` as a stream of arriving files. CSV files must have exactly the declared header."""
+        """:meth:`scan` as a stream of arriving files."""
         folder, _, entry = self.require([name])[name].rpartition("/")
         # Spark streams from folders and from glob patterns; the braces let it take a single file too.
         pattern = files.join(folder, "{" + entry + "}")
@@ -72,6 +72,5 @@ class RawFolder:
         # By default Spark would ignore a file that is a week older than the newest one.
         reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         if entry.endswith(".csv"):
-            all_text = schema_of(dict.fromkeys(columns, "string"))
-            return bind_columns(reader.schema(all_text).options(**CSV_READ_OPTIONS).csv(pattern), columns)
+            return stream_csv(reader, pattern, columns)
         return null_markers(reader.schema(schema_of(columns)).parquet(pattern))

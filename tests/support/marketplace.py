@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import random
 from decimal import Decimal
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,6 +21,8 @@ _ARROW_TYPES = {
     MONEY: pa.decimal128(18, 2),
 }
 
+LINE_ENDINGS = {"LF": ("\n",), "CRLF": ("\r\n",), "LF first": ("\n", "\r\n", "\r\n"), "CRLF first": ("\r\n", "\n", "\n")}
+
 STATES = ["SP", "SP", "SP", "SP", "RJ", "RJ", "MG", "sp"]
 CITIES = ["são paulo", "sao paulo", 'vila "nova", sul', "two\nlines", "a\rb", "back\\", "#1", "\uff5e", "\U0001f600"]
 CATEGORIES = ["cama", "mesa", "banho", "Cama", "livros", "bebes", "jogos", "som", "flores", "unknown"]
@@ -41,13 +44,14 @@ def write_parquet(folder: Path, tables: dict[str, list[tuple]]) -> str:
     return str(folder)
 
 
-def write_csv(folder: Path, tables: dict[str, list[tuple]]) -> str:
-    """A raw folder of CSV files, with a byte order mark and headers that need normalising."""
+def write_csv(folder: Path, tables: dict[str, list[tuple]], endings: tuple[str, ...] = ("\n",)) -> str:
+    """A raw folder of CSV files, with a byte order mark, headers that need normalising and ``endings`` in turn."""
     folder.mkdir(exist_ok=True)
     for name, table in TABLES.items():
         with open(folder / f"shop_{name}_dataset.csv", "w", newline="", encoding="utf-8-sig") as file:
             header = [f" {column.replace('_', ' ').title()} " for column in table.columns]
-            csv.writer(file, lineterminator="\n").writerows(row[::-1] for row in [header, *tables.get(name, [])])
+            for row, ending in zip([header, *tables.get(name, [])], cycle(endings)):
+                csv.writer(file, lineterminator=ending).writerow(row[::-1])
     return str(folder)
 
 

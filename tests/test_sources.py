@@ -1,4 +1,5 @@
 import datetime as dt
+from itertools import cycle
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from orderloom.sources.exports import ExportFolder
 from orderloom.sources.raw import RawFolder
 from orderloom.sources.tables import TABLES
 from tests.support.comparing import assert_same_rows
-from tests.support.marketplace import odd_marketplace, write_csv
+from tests.support.marketplace import LINE_ENDINGS, odd_marketplace, write_csv
 
 
 def csv_file(folder: Path, content: str, name: str = "table.csv") -> str:
@@ -21,7 +22,7 @@ def test_scan_handles_the_dialect_and_infers_types(spark, tmp_path):
     path = csv_file(tmp_path, '\ufeffZip Code,Price,Note\r\n01037,1.5,"a, ""b""\r\nc\\"\r\nNA,2,n/a\r\n')
     scanned = scan_csv(spark, path)
     assert scanned.dtypes == [("zip_code", "bigint"), ("price", "double"), ("note", "string")]
-    assert_same_rows(scanned, [(1037, 1.5, 'a, "b"\nc\\'), (None, 2.0, None)])
+    assert_same_rows(scanned, [(1037, 1.5, 'a, "b"\r\nc\\'), (None, 2.0, None)])
 
 
 def test_load_compares_numbers_by_value_and_text_as_written(spark, tmp_path):
@@ -45,19 +46,25 @@ def test_a_table_can_be_named_by_a_glob_pattern(spark, tmp_path):
 def test_parts_with_different_headers_fail_rather_than_mix_columns(spark, tmp_path):
     csv_file(tmp_path, "a,b\n1,2\n", "one.csv")
     csv_file(tmp_path, "b,a\n2,1\n", "two.csv")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(ValueError, match="share one header"):
         scan_csv(spark, str(tmp_path), {"a": "int", "b": "int"}).collect()
 
 
-@pytest.mark.parametrize(("note", "is_split"), [('a, "b"', True), ("a\nb", False)])
-def test_a_large_file_is_split_unless_fields_span_lines(spark, tmp_path, monkeypatch, configure, note, is_split):
-    monkeypatch.setattr(csv_input, "LARGE_FILE_BYTES", 1000)
-    configure({"spark.sql.files.maxPartitionBytes": "1000"})
-    field = '"' + note.replace('"', '""') + '"'
-    path = csv_file(tmp_path, "\ufeffid,note\r\n" + "".join(f"{number},{field}\r\n" for number in range(500)))
-    scanned = scan_csv(spark, path, {"id": "int", "note": "string"})
-    assert (scanned.rdd.getNumPartitions() > 1) == is_split
-    assert_same_rows(scanned, [(number, note) for number in range(500)])
+@pytest.mark.parametrize("one_task_bytes", [10, 10**9])
+@pytest.mark.parametrize("endings", LINE_ENDINGS.values(), ids=LINE_ENDINGS)
+def test_rows_depend_neither_on_line_endings_nor_on_size(spark, tmp_path, monkeypatch, endings, one_task_bytes):
+    monkeypatch.setattr(csv_input, "ONE_TASK_BYTES", one_task_bytes)
+    lines = ["a,b", "1,x", "1,x", "2,NA", "", "  ", '3,"y,\nz"', "4", "5,", ",", '6,"q"', "7,w "]
+    csv_file(tmp_path, "".join(line + ending for line, ending in zip(lines, cycle(endings))))
+    csv_file(tmp_path, "A,B\n8,last", "other.csv")
+    expected = [(1, "x"), (1, "x"), (2, None), (3, "y,\nz"), (4, None), (5, None), (None, None), (6, "q"), (7, "w ")]
+    assert_same_rows(scan_csv(spark, str(tmp_path)), [*expected, (8, "last")])
+
+
+def test_a_record_longer_than_its_header_fails_even_if_its_surplus_is_not_asked_for(spark, tmp_path):
+    path = csv_file(tmp_path, "a,b\n1,x\n2,y,EXTRA\n3,z\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        scan_csv(spark, path, {"a": "int"}).count()
 
 
 def test_csv_and_parquet_folders_scan_alike(spark, tmp_path, odd_dir):
