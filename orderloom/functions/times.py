@@ -18,10 +18,15 @@ def parse_time(name: str) -> Column:
     return F.expr(f"CASE WHEN {text} RLIKE '{_ISO_TIME}' THEN try_cast({text} AS TIMESTAMP_NTZ) END")
 
 
+def seconds_between(start: str, end: str) -> Column:
+    """Signed, whole seconds from one time column to another."""
+    # Subtracting stays zone-less; timestamp_diff goes through the session zone and its clock changes.
+    return F.expr(f"CAST({quoted(end)} - {quoted(start)} AS BIGINT)")
+
+
 def days_between(start: str, end: str) -> Column:
     """Signed, fractional days from one time column to another."""
-    # Subtracting stays zone-less; timestamp_diff goes through the session zone and its clock changes.
-    return F.expr(f"CAST({quoted(end)} - {quoted(start)} AS BIGINT) / {SECONDS_PER_DAY}")
+    return seconds_between(start, end) / SECONDS_PER_DAY
 
 
 def month_label(time: Column) -> Column:

@@ -13,7 +13,7 @@ from orderloom.operators.reshaping import stack_tables
 from orderloom.operators.residuals import diagnose
 from orderloom.plans import exploration, statistics
 from orderloom.plans.statistics import DELIVERY_MODEL
-from orderloom.runtime import materialize
+from orderloom.runtime import materialize, scratch_scope
 from orderloom.sources.exports import ExportFolder
 
 _SEGMENTS = ("customer_state", "primary_product_category", "payment_type_primary")
@@ -75,6 +75,7 @@ _TESTS = {
 }
 
 
+@scratch_scope()
 def explore_export(spark: SparkSession, processed_dir: str) -> DataFrame:
     """Write the table behind every exploratory chart, and return the row of headline findings."""
     exports = ExportFolder(spark, processed_dir)
@@ -82,6 +83,7 @@ def explore_export(spark: SparkSession, processed_dir: str) -> DataFrame:
     return EXPLORATION.write(delivered, exports)["headlines"]
 
 
+@scratch_scope()
 def analyse_export(spark: SparkSession, processed_dir: str) -> DataFrame:
     """Write all hypothesis tests and the regression with their context, and return their four verdicts."""
     exports = ExportFolder(spark, processed_dir)
@@ -115,6 +117,7 @@ def statistical_report(spark: SparkSession, raw_dir: str, output_dir: str | None
     return analyse_export(spark, _export_delivered(spark, raw_dir, output_dir))
 
 
+@scratch_scope()
 def _export_delivered(spark: SparkSession, raw_dir: str, output_dir: str | None) -> str:
     exports = ExportFolder.for_run(spark, raw_dir, output_dir)
     exports.write(DELIVERED, OrderModel.open(spark, raw_dir).delivered())

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.numeric import or_zero
@@ -12,7 +12,7 @@ from orderloom.model import OrderModel
 from orderloom.model.order_model import only_delivered
 from orderloom.operators.profiling import nulls_in_row, table_size
 from orderloom.operators.reshaping import stack_tables
-from orderloom.runtime import materialize_all, run_concurrently, small_table
+from orderloom.runtime import materialize, scratch_scope, small_table
 from orderloom.sources.exports import ExportFolder
 from orderloom.sources.raw import RawFolder
 
@@ -31,9 +31,10 @@ EXPORTS: dict[str, Callable[[OrderModel, DataFrame], DataFrame]] = {
     "geo_lookup": lambda model, master: model.locations,
 }
 
-_MANIFEST = "export_name string, row_count bigint, column_count int, missing_cells bigint"
+_SIZES = "export_name string, row_count bigint, column_count int"
 
 
+@scratch_scope()
 def order_etl_job(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the seven exports and then the run summary; return each export's size and gaps, from its files.
 
@@ -42,19 +43,18 @@ def order_etl_job(spark: SparkSession, raw_dir: str, output_dir: str | None = No
     RawFolder(spark, raw_dir).require()
     exports = ExportFolder.for_run(spark, raw_dir, output_dir)
     model = OrderModel.open(spark, raw_dir, trust_keys=False)
-    model.materialize_sources(spark)
-    shared = materialize_all(spark, {"master": model.master, "products": lambda: model.products})
-    model.products = shared["products"]
+    model.materialize_shared(spark)
+    master = materialize(model.master())
 
-    def export(name: str) -> tuple:
-        written = exports.write(name, EXPORTS[name](model, shared["master"]))
-        cells = exports.read(name, dict.fromkeys(written.columns, "string"))
-        return name, *table_size(cells, missing_cells=or_zero(F.sum(nulls_in_row(cells)))).first()
+    tables = {name: table(model, master) for name, table in EXPORTS.items()}
+    counted = {name: Observation() for name in tables}
+    exports.write_all({name: partial(tables[name].observe, counted[name], F.count("*").alias("rows")) for name in tables})
+    sizes = [(name, counted[name].get["rows"], len(table.columns)) for name, table in tables.items()]
+    write_summary(exports, run_figures(model, small_table(spark, sizes, _SIZES)))
 
-    described = run_concurrently(spark, {name: partial(export, name) for name in EXPORTS})
-    manifest = small_table(spark, described.values(), _MANIFEST)
-    write_summary(exports, run_figures(model, manifest))
-    return manifest
+    cells = {name: exports.read(name, dict.fromkeys(table.columns, "string")) for name, table in tables.items()}
+    described = {name: table_size(text, missing_cells=or_zero(F.sum(nulls_in_row(text)))) for name, text in cells.items()}
+    return stack_tables(described, "export_name")
 
 
 def etl_run_summary(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:

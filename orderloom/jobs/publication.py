@@ -13,7 +13,7 @@ from orderloom.model.order_model import only_delivered
 from orderloom.operators.profiling import table_size
 from orderloom.operators.reshaping import stack_tables
 from orderloom.plans import kpis
-from orderloom.runtime import materialize
+from orderloom.runtime import materialize, scratch_scope
 from orderloom.sources.exports import ExportFolder
 
 DASHBOARD = "dashboard_dataset"
@@ -35,6 +35,7 @@ _KPI_COLUMNS = (
 )
 
 
+@scratch_scope()
 def publish_kpis(spark: SparkSession, processed_dir: str) -> DataFrame:
     """Write the five KPI tables and the dashboard dataset beside the master exports, which stay untouched.
 
@@ -51,6 +52,7 @@ def publish_kpis(spark: SparkSession, processed_dir: str) -> DataFrame:
     return stack_tables({**sizes, DASHBOARD: table_size(dashboard, orders_covered=F.count("*"))}, "export_name")
 
 
+@scratch_scope()
 def kpi_publication(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export just the two masters, and :func:`publish_kpis`."""
     exports = ExportFolder.for_run(spark, raw_dir, output_dir)

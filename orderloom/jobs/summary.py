@@ -36,7 +36,7 @@ _COUNT_SECTIONS = ("data_quality", "order_status_distribution")
 
 def run_figures(model: OrderModel, export_sizes: DataFrame) -> DataFrame:
     """The summary's numbers as ``section, name, metric, value``, given the size of each ``export_name``."""
-    sources = [_source_figures(name, model.loaded(name)) for name in SOURCE_NAMES]
+    sources = [_source_figures(name, model.without_free_text(name)) for name in SOURCE_NAMES]
     outputs = export_sizes.selectExpr(
         "'processed_outputs' AS section",
         "export_name AS name",

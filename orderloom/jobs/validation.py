@@ -1,5 +1,7 @@
 """The two jobs that show from the written exports that an ETL run is sound."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,18 +10,21 @@ from orderloom.jobs.etl import DELIVERED, LINES, MASTER, order_etl_job
 from orderloom.jobs.reports import ReportSet
 from orderloom.model import OrderModel
 from orderloom.model.columns import KEY_FIELDS, LINE_COLUMNS, MASTER_COLUMNS
-from orderloom.operators.cleaning import round_doubles
+from orderloom.operators.cleaning import null_markers, round_doubles
 from orderloom.operators.profiling import key_grain, missing_values, table_size
 from orderloom.operators.ranking import per_group
 from orderloom.operators.reshaping import stack_columns, stack_tables
 from orderloom.plans.kpis import KPI_DIGITS
 from orderloom.plans.tables import preview_master
+from orderloom.runtime import materialize, scratch_scope
 from orderloom.sources.exports import ExportFolder
 
+_HEADLINE_INPUTS = ("is_late_delivery", "review_score", "review_has_comment", "contains_missing_product_metadata")
+
 
-def headline_metrics(exports: ExportFolder) -> DataFrame:
+def headline_metrics(masters: Mapping[str, DataFrame]) -> DataFrame:
     """One row from both master exports: the delivered share, its lateness and score, and two gap counts."""
-    both = stack_tables({name: exports.read(name, MASTER_COLUMNS) for name in (MASTER, DELIVERED)}, "export")
+    both = stack_tables({name: table.select(*_HEADLINE_INPUTS) for name, table in masters.items()}, "export")
     in_master, in_delivered = F.col("export") == MASTER, F.col("export") == DELIVERED
     metrics = both.agg(
         F.count_if(in_master).alias("order_count"),
@@ -35,18 +40,19 @@ def headline_metrics(exports: ExportFolder) -> DataFrame:
     return round_doubles(metrics, KPI_DIGITS)
 
 
-def orders_by_status(exports: ExportFolder) -> DataFrame:
+def orders_by_status(masters: Mapping[str, DataFrame]) -> DataFrame:
     """The exported orders per non-null status, the commonest first."""
-    statuses = per_group(exports.read(MASTER, MASTER_COLUMNS), "order_status", order_count=F.count("*"))
+    statuses = per_group(null_markers(masters[MASTER]), "order_status", order_count=F.count("*"))
     return statuses.orderBy(F.desc("order_count"), "order_status")
 
 
 def grain_and_gaps(exports: ExportFolder) -> DataFrame:
     """``dataset, metric, value``: both fact tables' sizes, and the master's repeated ids and null key fields."""
-    master, lines = exports.read_verbatim(MASTER, MASTER_COLUMNS), exports.read_verbatim(LINES, LINE_COLUMNS)
+    master = materialize(exports.read_verbatim(MASTER, MASTER_COLUMNS).select(*KEY_FIELDS))
+    lines = exports.read_verbatim(LINES, LINE_COLUMNS)
     size = {"rows": F.col("row_count"), "columns": F.col("column_count").cast("bigint")}
     ids = {"unique_order_ids": F.col("unique_keys"), "duplicate_order_ids": F.col("duplicate_keys")}
-    grain = key_grain(master, "order_id").withColumn("column_count", F.lit(len(master.columns)))
+    grain = key_grain(master, "order_id").withColumn("column_count", F.lit(len(MASTER_COLUMNS)))
     gaps = missing_values(master, KEY_FIELDS).select(
         F.concat(F.lit("missing_"), "column_name").alias("metric"), F.col("missing_count").alias("value")
     )
@@ -62,25 +68,30 @@ CLEANING = ReportSet(
     {
         "metrics": headline_metrics,
         "orders_by_status": orders_by_status,
-        "master_preview": lambda exports: preview_master(exports.read_verbatim(MASTER, MASTER_COLUMNS)),
+        "master_preview": lambda masters: preview_master(masters[MASTER]),
     },
 )
 VALIDATION = ReportSet("reports/validation", {"grain_and_gaps": grain_and_gaps})
 
 
+@scratch_scope()
 def cleaning_run_metrics(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the ETL, read its master exports back, report on them and return the headline figures."""
     exports = ExportFolder.for_run(spark, raw_dir, output_dir)
     order_etl_job(spark, raw_dir, exports.path)
-    return CLEANING.write(exports, exports)["metrics"]
+    reported = dict.fromkeys([*KEY_FIELDS, *_HEADLINE_INPUTS, "order_status"])
+    master = materialize(exports.read_verbatim(MASTER, MASTER_COLUMNS).select(*reported))
+    return CLEANING.write({MASTER: master, DELIVERED: exports.read(DELIVERED, MASTER_COLUMNS)}, exports)["metrics"]
 
 
+@scratch_scope()
 def validate_exports(spark: SparkSession, processed_dir: str) -> DataFrame:
     """Report :func:`grain_and_gaps` of the exports in a folder. A broken grain is shown, never repaired."""
     exports = ExportFolder(spark, processed_dir)
     return VALIDATION.write(exports, exports)["grain_and_gaps"]
 
 
+@scratch_scope()
 def join_validation(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export just the order and item tables, and :func:`validate_exports`."""
     exports = ExportFolder.for_run(spark, raw_dir, output_dir)

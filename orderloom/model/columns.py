@@ -107,3 +107,10 @@ KEY_FIELDS = (
     "estimated_delivery_gap_days",
     "is_late_delivery",
 )
+
+# The statuses of orders that are still on their way, and all that the data dictionary allows.
+OPEN_STATUSES = ("created", "approved", "invoiced", "processing", "shipped")
+ORDER_STATUSES = (*OPEN_STATUSES, "delivered", "canceled", "unavailable")
+
+# The payment types that the data dictionary allows.
+PAYMENT_TYPES = ("credit_card", "boleto", "voucher", "debit_card")

@@ -57,6 +57,25 @@ def locate(parties: DataFrame, locations: DataFrame, role: str) -> DataFrame:
     )
 
 
+def zip_states(points: DataFrame) -> DataFrame:
+    """Only the state of :func:`zip_locations`."""
+    tallied = tally(points, "geolocation_zip_code_prefix", ["geolocation_state"])
+    prefixes = tallied.groupBy(F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"))
+    return prefixes.agg(most_frequent("geolocation_state").alias("geolocation_state"))
+
+
+def states_of(parties: DataFrame, states: DataFrame, role: str) -> DataFrame:
+    """Only the id and state of :func:`locate`.
+
+    A party with a state of its own needs no prefix. It gets a scattered key instead, so that a crowded prefix
+    doesn't gather such parties in one task.
+    """
+    own, key = F.col(f"{role}_state"), f"{role}_id"
+    prefix = F.when(own.isNull(), F.col(f"{role}_zip_code_prefix")).otherwise(F.xxhash64(key))
+    located = lookup_join(parties.withColumn("zip_code_prefix", prefix), states, "zip_code_prefix")
+    return located.select(key, F.coalesce(own, "geolocation_state").alias(f"{role}_state"))
+
+
 def label_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Give loaded products a category name to report by, and flag those delivered with gaps."""
     described_by = ["product_category_name", *PRODUCT_ATTRIBUTES]

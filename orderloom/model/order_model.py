@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from orderloom.model.columns import FROM_CUSTOMERS, FROM_ITEMS, FROM_PAYMENTS, F
 from orderloom.model.features import VALUE_FEATURE_INPUTS, add_lifecycle_features, add_value_features
 from orderloom.operators.cleaning import load, null_markers, strip_text
 from orderloom.operators.joins import lookup_join
-from orderloom.runtime import materialize, materialize_all
+from orderloom.runtime import materialize, materialize_all, run_concurrently
 from orderloom.sources.raw import RawFolder
 from orderloom.sources.tables import SOURCE_NAMES, TABLES
 
@@ -40,9 +40,9 @@ class OrderModel:
     """
 
     def __init__(self, scan: Callable[[str], DataFrame], trust_keys: bool = True):
-        self._scan = scan
+        self._scan = cache(scan)
         self._trust_keys = trust_keys
-        self._loaded: dict[str, DataFrame] = {}
+        self._stored: dict[str, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, raw_dir: str, trust_keys: bool = True) -> OrderModel:
@@ -60,7 +60,7 @@ class OrderModel:
             return lookup_join(linked, wanted, "_link", "left_semi").drop("_link")
 
         narrowed = OrderModel(scan, self._trust_keys)
-        narrowed._loaded["orders"] = orders
+        narrowed._stored["orders"] = orders
         narrowed.locations = self.locations
         return narrowed
 
@@ -70,16 +70,26 @@ class OrderModel:
         lazy.locations = dimensions.zip_locations(lazy.loaded("geolocation"))
         return lazy
 
-    def materialize_sources(self, spark: SparkSession) -> None:
-        """Load all nine source tables once, before deriving many tables from them."""
-        self._loaded = materialize_all(spark, {name: partial(self.loaded, name) for name in SOURCE_NAMES})
+    def materialize_shared(self, spark: SparkSession) -> None:
+        """Store what the master and the other exports have in common, so that nothing is loaded or joined twice.
+
+        The order items are stored only as enriched :attr:`lines`, and the reviews without their text.
+        """
+        sources = {name: partial(self.without_free_text, name) for name in SOURCE_NAMES if name != "order_items"}
+        self._stored = materialize_all(spark, sources)
+        self._review_digests = self._stored.pop("reviews")
+        lookups = run_concurrently(spark, {"products": lambda: materialize(self.products), "sellers": lambda: self.sellers})
+        self.products = lookups["products"]
+        self.lines = self._stored["lines"] = materialize(self.lines)
+        self._stored["order_items"] = self.lines.select(*TABLES["order_items"].columns)
 
     def loaded(self, name: str) -> DataFrame:
         """A source table without repeats, with stripped text and parsed times."""
-        if name not in self._loaded:
-            table = TABLES[name]
-            self._loaded[name] = load(self._scan(name), table.times, table.key if self._trust_keys else None)
-        return self._loaded[name]
+        return self._stored[name] if name in self._stored else self._load(name, self._scan(name))
+
+    def without_free_text(self, name: str) -> DataFrame:
+        """:meth:`loaded`, with digests in place of the reviews' text. It has the same rows and gaps."""
+        return self._review_digests if name == "reviews" else self.loaded(name)
 
     def distinct_values(self, name: str, *columns: str) -> DataFrame:
         """The combinations of these key columns in a loaded table, without first de-duplicating its whole rows."""
@@ -94,6 +104,16 @@ class OrderModel:
         """
         return materialize(dimensions.zip_locations(self.loaded("geolocation")))
 
+    @cached_property
+    def _zip_states(self) -> DataFrame:
+        if "locations" in vars(self):
+            return self.locations
+        return materialize(dimensions.zip_states(self.loaded("geolocation")))
+
+    def states(self, role: str) -> DataFrame:
+        """The id and state of each ``customer`` or ``seller``; cheaper than their whole location."""
+        return dimensions.states_of(self.loaded(f"{role}s"), self._zip_states, role)
+
     @cached_property
     def customers(self) -> DataFrame:
         """One row per customer id, with its location."""
@@ -119,6 +139,14 @@ class OrderModel:
         """One row per review, with placeholders for missing text."""
         return rollups.fill_review_text(self.loaded("reviews"))
 
+    @cached_property
+    def _review_digests(self) -> DataFrame:
+        return self._load("reviews", rollups.digest_review_text(self._scan("reviews")))
+
+    def reviews_per_order(self) -> DataFrame:
+        """One row per order id among the reviews. Their text goes no further than the scan."""
+        return rollups.review_totals(rollups.fill_review_text(self._review_digests))
+
     @cached_property
     def lines(self) -> DataFrame:
         """One row per order line, with all columns of its product and its seller."""
@@ -126,43 +154,53 @@ class OrderModel:
         items = self.loaded("order_items").withColumns(amounts)
         return lookup_join(lookup_join(items, self.products, "product_id"), self.sellers, "seller_id")
 
-    def items_per_order(self) -> DataFrame:
+    def items_per_order(self, measures: Collection[str] = tuple(FROM_ITEMS)) -> DataFrame:
         """One row per order id among the lines, whether or not that order is known."""
-        totals = rollups.item_totals(self.loaded("order_items"))
-        return totals.join(self._item_mix(rollups.ITEM_MIX), "order_id", "left").select("order_id", *FROM_ITEMS)
+        lines = self._stored.get("lines")
+        if lines is None:
+            lines = self.loaded("order_items")
+            if "primary_product_category" in measures or "contains_missing_product_metadata" in measures:
+                lines = lookup_join(lines, self.product_labels, "product_id")
+            if "primary_seller_state" in measures:
+                lines = lookup_join(lines, self.states("seller"), "seller_id")
+        return rollups.item_rollup(lines, measures).select("order_id", *measures)
 
     def master(self, *columns: str) -> DataFrame:
         """One row per order of any status: all 50 columns, or ``order_id`` and the named ones."""
-        return self._joined(columns or MASTER_COLUMNS).selectExpr(*_selection(columns))
+        return self._joined(self.loaded("orders"), _selection(columns))
 
     def delivered(self, *columns: str) -> DataFrame:
-        """:meth:`master` of :func:`only_delivered` orders."""
-        return only_delivered(self.master(*_selection(columns), "is_delivered")).selectExpr(*_selection(columns))
+        """:meth:`master` of :func:`only_delivered` orders. The others go no further than the scan."""
+        orders = self._stored.get("orders")
+        if orders is None:
+            orders = self._load("orders", self._scan("orders").where(strip("order_status") == "delivered"))
+        joined = self._joined(orders, _selection([*_selection(columns), "is_delivered"]))
+        return only_delivered(joined).selectExpr(*_selection(columns))
+
+    def _load(self, name: str, scanned: DataFrame) -> DataFrame:
+        return load(scanned, TABLES[name].times, TABLES[name].key if self._trust_keys else None)
 
-    def _joined(self, columns: Collection[str]) -> DataFrame:
+    def _joined(self, orders: DataFrame, columns: Collection[str]) -> DataFrame:
         needed = {source for name in columns for source in VALUE_FEATURE_INPUTS.get(name, [name])}
+        # The customers are planned first: if they need whole locations, the sellers' states come from those too.
+        customers = self._customers_with(needed.intersection(FROM_CUSTOMERS))
         # The rollups have one row per order and share their partitioning, so these joins need no shuffle.
-        orders = self.loaded("orders")
-        if needed.intersection(rollups.ITEM_TOTALS):
-            orders = orders.join(rollups.item_totals(self.loaded("order_items")), "order_id", "left")
-        if needed.intersection(rollups.ITEM_MIX):
-            orders = orders.join(self._item_mix(needed), "order_id", "left")
+        if of_items := [name for name in FROM_ITEMS if name in needed]:
+            orders = orders.join(self.items_per_order(of_items), "order_id", "left")
         if needed.intersection(FROM_PAYMENTS):
             orders = orders.join(rollups.payment_totals(self.loaded("payments")), "order_id", "left")
         if needed.intersection(FROM_REVIEWS):
-            orders = orders.join(rollups.review_totals(self.reviews), "order_id", "left")
-        if of_customer := needed.intersection(FROM_CUSTOMERS):
-            customers = self.loaded("customers") if of_customer == {"customer_unique_id"} else self.customers
+            orders = orders.join(self.reviews_per_order(), "order_id", "left")
+        if customers is not None:
             orders = lookup_join(orders, customers, "customer_id")
-        return add_value_features(add_lifecycle_features(orders))
-
-    def _item_mix(self, measures: Collection[str]) -> DataFrame:
-        lines = self.loaded("order_items")
-        if "primary_product_category" in measures or "contains_missing_product_metadata" in measures:
-            lines = lookup_join(lines, self.product_labels, "product_id")
-        if "primary_seller_state" in measures:
-            lines = lookup_join(lines, self.sellers, "seller_id")
-        return rollups.item_mix(lines, measures)
+        return add_value_features(add_lifecycle_features(orders)).selectExpr(*columns)
+
+    def _customers_with(self, columns: set[str]) -> DataFrame | None:
+        if columns == {"customer_unique_id"}:
+            return self.loaded("customers")
+        if columns == {"customer_state"}:
+            return self.states("customer")
+        return self.customers if columns else None
 
 
 def only_delivered(master: DataFrame) -> DataFrame:

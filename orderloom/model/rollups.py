@@ -5,7 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.numeric import cents, flag, money_sum
+from orderloom.functions.numeric import cents, flag
+from orderloom.functions.text import strip
+from orderloom.operators.ranking import per_group
 from orderloom.operators.tallies import distinct_count, most_frequent, tally
 
 # Placeholders for review text that the customer left out.
@@ -24,35 +26,42 @@ ITEM_MIX = {
 }
 
 
-def item_totals(items: DataFrame) -> DataFrame:
-    """Per order, the number of items and their money."""
-    return (
-        items.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(
-            F.count("order_item_id").alias("item_count"),
-            money_sum("price").alias("total_price"),
-            money_sum("freight_value").alias("total_freight"),
-            F.try_divide(money_sum("price"), F.count("price")).alias("avg_item_price"),
-            F.max("price").cast("double").alias("max_item_price"),
-        )
-    )
-
+def item_rollup(lines: DataFrame, measures: Collection[str]) -> DataFrame:
+    """Per order, the :data:`ITEM_TOTALS` and the named :data:`ITEM_MIX` measures, from one pass over its lines.
 
-def item_mix(lines: DataFrame, measures: Collection[str] = tuple(ITEM_MIX)) -> DataFrame:
-    """Per order, the named :data:`ITEM_MIX` measures of lines that carry their product and seller."""
-    reductions = {
+    The lines carry the columns of their product and seller that those measures tally.
+    """
+    mix = {
         "unique_products": distinct_count("product_id"),
         "unique_sellers": distinct_count("seller_id"),
         "primary_product_category": most_frequent("product_category_name_clean"),
         "primary_seller_state": most_frequent("seller_state"),
         "contains_missing_product_metadata": F.max("incomplete"),
     }
-    chosen = [name for name in ITEM_MIX if name in measures]
-    needs_flag = "contains_missing_product_metadata" in chosen
-    riders = {"incomplete": F.max("product_has_missing_metadata")} if needs_flag else {}
-    tallied = tally(lines, "order_id", sorted({ITEM_MIX[name] for name in chosen}), **riders)
-    return tallied.groupBy("order_id").agg(*[reductions[name].alias(name) for name in chosen])
+    mix = {name: reduction.alias(name) for name, reduction in mix.items() if name in measures}
+    sums = {
+        "item_count": F.count("order_item_id"),
+        "price_count": F.count("price"),
+        "price_cents": F.sum(cents("price")),
+        "freight_cents": F.sum(cents("freight_value")),
+    }
+    totals = sums | {"max_price": F.max("price")}
+    if "contains_missing_product_metadata" in mix:
+        totals["incomplete"] = F.max("product_has_missing_metadata")
+    if mix:
+        tallied = tally(lines, "order_id", sorted({ITEM_MIX[name] for name in mix}), **totals).groupBy("order_id")
+        orders = tallied.agg(*[F.sum(name).alias(name) for name in sums], F.max("max_price").alias("max_price"), *mix.values())
+    else:
+        orders = per_group(lines, "order_id", **totals)
+    return orders.selectExpr(
+        "order_id",
+        "item_count",
+        "price_cents / 100 AS total_price",
+        "freight_cents / 100 AS total_freight",
+        "try_divide(price_cents / 100, price_count) AS avg_item_price",
+        "CAST(max_price AS DOUBLE) AS max_item_price",
+        *mix,
+    )
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
@@ -74,6 +83,13 @@ def payment_totals(payments: DataFrame) -> DataFrame:
     )
 
 
+def digest_review_text(scanned: DataFrame) -> DataFrame:
+    """Scanned reviews with a SHA-256 in place of free text: enough to tell repeats, gaps and comments apart."""
+    title, message = "review_comment_title", "review_comment_message"
+    kept_placeholder = F.when(strip(message) == NO_COMMENT, F.col(message))
+    return scanned.withColumns({title: F.sha2(title, 256), message: kept_placeholder.otherwise(F.sha2(message, 256))})
+
+
 def fill_review_text(reviews: DataFrame) -> DataFrame:
     """Put placeholders where a review has no title or message, and flag those with a written comment."""
     filled = reviews.fillna({"review_comment_title": NO_TITLE, "review_comment_message": NO_COMMENT})

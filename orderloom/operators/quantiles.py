@@ -8,7 +8,7 @@ band totals of a group, a few thousand rows, and a second orders the distinct va
 amounts in cents or durations in seconds, neither grows with the number of rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,13 +32,16 @@ def group_columns(counts: DataFrame) -> list[str]:
     return [name for name in counts.columns if name not in ("value", "frequency")]
 
 
-def quantiles(counts: DataFrame, **probabilities: float) -> DataFrame:
+def quantiles(counts: DataFrame, covering: Mapping[str, float] | None = None, **probabilities: float) -> DataFrame:
     """Per group with values: ``value_count``, ``mean`` and the named quantiles, as in ``median=0.5``.
 
-    The q-quantile of n sorted values lies at the zero-based position q * (n - 1), interpolated linearly.
+    The q-quantile of n sorted values lies at the zero-based position q * (n - 1), interpolated linearly. One that
+    is named in ``covering`` is instead the least value that a share q of the values doesn't exceed.
     """
     groups = group_columns(counts)
     positions = {name: f"((value_count - 1) * {float(q)}D)" for name, q in probabilities.items()}
+    for name, q in (covering or {}).items():
+        positions[name] = f"double(greatest(ceil(value_count * {float(q)}BD), 1) - 1)"
     values = _banded(counts)
     is_wanted = " OR ".join(_borders_on(at, "_before_band", "_in_band") for at in positions.values())
     placed = _place(values, _band_totals(values, groups).where(is_wanted), groups)
@@ -64,10 +67,10 @@ def with_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     rows = materialize(df)
     ranks = materialize(mean_ranks(frequencies(rows, columns)))
     for name in columns:
-        lookup = ranks.where(F.col("column_name") == name).select(
-            F.col("value").alias("_value"), F.col("rank").alias(f"{name}_rank")
-        )
-        rows = lookup_join(rows.withColumn("_value", F.col(name).cast("double")), lookup, "_value")
+        # A table of its own lets Spark see that a column has few values, and spare the rows a skewed shuffle.
+        lookup = materialize(ranks.where(F.col("column_name") == name).select("value", "rank"))
+        valued = rows.withColumn("_value", F.col(name).cast("double"))
+        rows = lookup_join(valued, lookup.toDF("_value", f"{name}_rank"), "_value")
     return rows.drop("_value")
 
 

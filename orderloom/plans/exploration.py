@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.numeric import clip_upper, money_sum, percent
 from orderloom.functions.times import WEEKDAYS
 from orderloom.model import OrderModel
-from orderloom.operators.cleaning import round_doubles
+from orderloom.operators.cleaning import null_markers, round_doubles
 from orderloom.operators.correlation import correlations, lower_triangle
 from orderloom.operators.distributions import box_plot, cap_at_quantile, count_outliers, describe, histogram
 from orderloom.operators.quantiles import frequencies, quantiles
@@ -196,16 +196,19 @@ def top_categories_by_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     return leading_categories(OrderModel.open(spark, raw_dir).delivered(*columns))
 
 
-def busiest_states(delivered: DataFrame, k: int = 12) -> DataFrame:
-    """The ``k`` customer states with most orders, and their share of all orders."""
-    leaders = top_groups(delivered, "customer_state", k, "order_count", order_count=F.count("*"))
+def busiest_states(delivered: DataFrame, k: int = 12, weight: str | None = None) -> DataFrame:
+    """The ``k`` customer states with most orders, and their share of all orders; a row may count ``weight`` times."""
+    orders = F.sum(weight) if weight else F.count("*")
+    leaders = top_groups(delivered, "customer_state", k, "order_count", order_count=orders)
     share = percent("order_count", "overall_order_count")
     return leaders.select("position", "customer_state", "order_count", share.alias("share_pct"))
 
 
 def top_states_by_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Where demand is concentrated."""
-    return busiest_states(OrderModel.open(spark, raw_dir).delivered("customer_state"))
+    """Where demand is concentrated. Orders are counted before they meet their customer, so no key is hot."""
+    model = OrderModel.open(spark, raw_dir)
+    per_customer = model.master("customer_id", "is_delivered").where("is_delivered = 1").groupBy("customer_id").count()
+    return busiest_states(null_markers(per_customer.join(model.states("customer"), "customer_id", "left")), weight="count")
 
 
 def scores_in_busiest_states(delivered: DataFrame, k: int = 10) -> DataFrame:

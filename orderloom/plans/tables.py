@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.model import OrderModel
 from orderloom.model.columns import KEY_FIELDS, LIFECYCLE_FEATURES, MASTER_COLUMNS
 from orderloom.model.dimensions import zip_locations
-from orderloom.model.rollups import payment_totals, review_totals
+from orderloom.model.rollups import payment_totals
 from orderloom.operators.geometric_median import geometric_medians
 from orderloom.operators.profiling import table_size
 from orderloom.operators.ranking import first_rows
@@ -69,7 +69,7 @@ def payments_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def reviews_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Reviews at one row per order: mean score, comment flag and review times."""
-    return review_totals(OrderModel.open(spark, raw_dir).reviews)
+    return OrderModel.open(spark, raw_dir).reviews_per_order()
 
 
 def order_lifecycle_features(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def table_manifest(spark: SparkSession, raw_dir: str) -> DataFrame:
         "order_items_enriched": (model.lines, "order item"),
         "order_items_rollup": (model.items_per_order(), "order"),
         "payments_rollup": (payment_totals(model.loaded("payments")), "order"),
-        "reviews_rollup": (review_totals(model.reviews), "order"),
+        "reviews_rollup": (model.reviews_per_order(), "order"),
         "order_master": (model.master(), "order"),
     }
     return stack_tables(
@@ -127,3 +127,31 @@ def master_preview(spark: SparkSession, raw_dir: str, rows: int = 10) -> DataFra
     model = OrderModel.open(spark, raw_dir)
     first = materialize(model.loaded("orders").orderBy("order_id").limit(rows))
     return preview_master(model.narrowed_to(first).master(*KEY_FIELDS), rows)
+
+
+def sample_cells(table: DataFrame, key: str, rows: int) -> DataFrame:
+    """One row per cell of the ``rows`` with the smallest ``key``, in the value column of its type, with the table's size."""
+    slots = {"text_value": "string", "number_value": "double", "time_value": "timestamp_ntz"}
+
+    def cell(name: str, data_type: str) -> str:
+        own = data_type if data_type in slots.values() else "double"
+        values = [f"CAST({name if slot == own else 'NULL'} AS {slot}) AS {alias}" for alias, slot in slots.items()]
+        return f"struct('{name}' AS column_name, {', '.join(values)})"
+
+    cells = f"inline(array({', '.join(cell(*column) for column in table.dtypes)}))"
+    size = {"row_count": table.agg(F.count("*")).scalar(), "column_count": F.lit(len(table.columns))}
+    return first_rows(table, rows, key).selectExpr("position", f"{key} AS row_id", cells).withColumns(size)
+
+
+def clean_table_samples(spark: SparkSession, raw_dir: str, rows: int = 3) -> DataFrame:
+    """A repeatable look at the first rows of the six cleaned and rolled-up tables that the master is made of."""
+    model = OrderModel.open(spark, raw_dir)
+    tables = {
+        "customers_clean": (model.customers, "customer_id"),
+        "sellers_clean": (model.sellers, "seller_id"),
+        "products_clean": (model.products, "product_id"),
+        "order_items_rollup": (model.items_per_order(), "order_id"),
+        "payments_rollup": (payment_totals(model.loaded("payments")), "order_id"),
+        "reviews_rollup": (model.reviews_per_order(), "order_id"),
+    }
+    return stack_tables({name: sample_cells(table, key, rows) for name, (table, key) in tables.items()})
