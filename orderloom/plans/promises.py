@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.times import days_between
 from orderloom.model import OrderModel
+from orderloom.model.columns import OPEN_STATUSES
 from orderloom.operators.quantiles import frequencies, quantiles
 from orderloom.operators.ranking import per_group
 from orderloom.runtime import materialize
 
-# The statuses of orders that are still on their way.
-OPEN_STATUSES = ("created", "approved", "invoiced", "processing", "shipped")
-
 
 def review_score_by_delay(spark: SparkSession, raw_dir: str) -> DataFrame:
     """How ratings fall with each day past the promise; ``days_late`` of 0 or less is on time.
@@ -34,11 +32,13 @@ def review_score_by_delay(spark: SparkSession, raw_dir: str) -> DataFrame:
 def delivery_promise_by_state(spark: SparkSession, raw_dir: str, on_time_target: float = 0.95) -> DataFrame:
     """By how many days each state's promised date must move for the target share of its orders to be on time.
 
+    ``target_gap_days`` belongs to the last order that has to be on time, so one day less would miss the target.
     A negative ``shift_days`` means that the state could be promised an earlier date.
     """
     gap = "estimated_delivery_gap_days"
     orders = OrderModel.open(spark, raw_dir).delivered("customer_state", gap).dropna()
-    gaps = quantiles(materialize(frequencies(orders, [gap], ["customer_state"])), median=0.5, target=on_time_target)
+    counts = materialize(frequencies(orders, [gap], ["customer_state"]))
+    gaps = quantiles(counts, median=0.5, covering={"target": on_time_target})
     return gaps.selectExpr(
         "customer_state",
         "value_count AS order_count",
