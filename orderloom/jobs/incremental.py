@@ -11,14 +11,17 @@ from orderloom.functions.times import month_label
 from orderloom.model import OrderModel
 from orderloom.model.dimensions import zip_locations
 from orderloom.model.order_model import only_delivered
+from orderloom.operators.ranking import per_group
 from orderloom.plans.kpis import monthly_kpis
-from orderloom.runtime import materialize
+from orderloom.runtime import materialize, scratch_scope
 from orderloom.sources.exports import ExportFolder
 from orderloom.sources.stored import StoredTable
 from orderloom.sources.tables import ORDER_UPDATES, ORDERS
 
 VERSION = ("update_id", "extracted_at")
 
+_STARTING_MONTHS = "starting_months"
+
 
 def order_table(spark: SparkSession, path: str) -> StoredTable:
     """A stored table of orders, partitioned by purchase month."""
@@ -30,19 +33,33 @@ def never_updated(orders: DataFrame) -> DataFrame:
     return orders.withColumns({name: F.lit(None).cast(ORDER_UPDATES.columns[name]) for name in VERSION})
 
 
-def pending_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each order's newest loaded update, by ``extracted_at`` and then id, unless it is already overtaken."""
+def pending_updates(updates: DataFrame, table: StoredTable) -> DataFrame:
+    """Each order's newest loaded update, by ``extracted_at`` and then id, unless it is already overtaken.
+
+    This is a merge's one pass over the stored keys, so it also notes the partition that each order is
+    ``stored_in``, and whether the stored row is still its starting row.
+    """
     version = F.struct("extracted_at", "update_id")
     row = F.struct(*ORDERS.columns, *VERSION)
     newest = updates.groupBy("order_id").agg(F.max_by(row, version).alias("row"), F.max(version).alias("new"))
-    applied = stored.where(F.isnotnull("update_id")).select("order_id", version.alias("old"))
-    pending = newest.join(applied, "order_id", "left").where(F.isnull("old") | (F.col("new") > F.col("old")))
-    return pending.select("row.*")
+    stored = table.read().select("order_id", version.alias("old"), table.partition.alias("stored_in"))
+    is_first = F.isnull("old.update_id")
+    pending = newest.join(stored, "order_id", "left").where(is_first | (F.col("new") > F.col("old")))
+    return materialize(pending.select("row.*", "stored_in", is_first.alias("is_first_update")))
 
 
+def _store(table: StoredTable, pending: DataFrame, rows: DataFrame) -> None:
+    """Upsert the new rows of the pending orders, and note with them the months in which updated orders started."""
+    leaving = dict(per_group(pending, "stored_in", is_start=F.max("is_first_update")).collect())
+    starts = {*table.latest().notes.get(_STARTING_MONTHS, []), *(month for month in leaving if leaving[month])}
+    table.upsert(rows, "order_id", leaving, notes={_STARTING_MONTHS: sorted(starts)})
+
+
+@scratch_scope()
 def merge_orders(table: StoredTable, updates: DataFrame) -> None:
     """Let each pending update replace its order's whole row, or add the order."""
-    table.upsert(materialize(pending_updates(updates, table.read())), "order_id")
+    pending = pending_updates(updates, table)
+    _store(table, pending, pending.select(*ORDERS.columns, *VERSION))
 
 
 def orders_upsert(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,36 +74,39 @@ def orders_upsert(spark: SparkSession, raw_dir: str, output_dir: str | None = No
 
 def merge_master(master: StoredTable, updates: DataFrame, model: OrderModel) -> None:
     """Rebuild the master rows of just the orders with a pending update."""
-    changed = materialize(pending_updates(updates, master.read()))
-    if changed.isEmpty():
-        return
-    rebuilt = model.narrowed_to(changed.drop(*VERSION)).master()
-    master.upsert(materialize(rebuilt.join(changed.select("order_id", *VERSION), "order_id")), "order_id")
+    pending = pending_updates(updates, master)
+    if not pending.isEmpty():
+        rebuilt = model.narrowed_to(pending.select(*ORDERS.columns)).master()
+        _store(master, pending, materialize(rebuilt.join(pending.select("order_id", *VERSION), "order_id")))
 
 
 def refresh_monthly_kpis(monthly: StoredTable, master: StoredTable) -> None:
-    """Recompute the months whose master partition changed since their KPIs were stored, and mark them.
+    """Recompute the months whose master partition changed since their KPIs were stored.
 
     The KPI table notes which master folders it was computed from. A stop after the master's update is
     therefore noticed, and made up for, by the next call.
     """
-    current, computed_from = master.latest().folders, monthly.latest().notes
+    version = master.latest()
+    current, computed_from = version.folders, monthly.latest().notes
     stale = [month for month in {*current, *computed_from} if current.get(month) != computed_from.get(month)]
     if not monthly.exists():
         rows = monthly_kpis(only_delivered(master.read())).withColumn("refreshed", F.lit(False))
     elif stale:
-        fresh = monthly_kpis(only_delivered(master.read(stale))).withColumn("refreshed", F.lit(True))
+        orders = master.read(stale)
+        updated = [*version.notes.get(_STARTING_MONTHS, []), *master.partitions_of(orders.dropna(subset="update_id"))]
+        fresh = monthly_kpis(only_delivered(orders)).withColumn("refreshed", F.col("month").isin(updated))
         rows = monthly.read().where(~F.col("month").isin(stale)).unionByName(fresh)
     else:
         return
     monthly.overwrite(rows, notes=current)
 
 
+@scratch_scope()
 def kpi_incremental_refresh(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep ``stored/order_master`` and ``stored/kpi_monthly`` current under order updates; return the KPIs.
 
     Both are started from the source tables on first use, along with ``stored/geo_lookup``, which spares later
-    runs the map points. ``refreshed`` marks the months that an update has touched since.
+    runs the map points. ``refreshed`` marks the months in which an updated order started or now lies.
     """
     model, output = OrderModel.open(spark, raw_dir), ExportFolder.for_run(spark, raw_dir, output_dir)
     master = order_table(spark, output.path_of("stored/order_master"))

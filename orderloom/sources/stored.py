@@ -2,41 +2,60 @@
 
 Overwriting Parquet in place loses rows if the job stops midway. Here an update writes its partitions to a new
 folder and then adds a small commit document that names the current folder of every partition. Until that
-document exists, readers see the table as it was. Nothing is ever deleted.
+document exists, readers see the table as it was.
 """
 
 import uuid
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.operators.reshaping import union_all
 from orderloom.sources import files
 from orderloom.sources.tables import schema_of
 
+KEPT_VERSIONS = 5
+
 _PART = "part"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: its columns, the folder of each partition, and the writer's own notes."""
+    """One version of a table: its columns, the folder of each partition, and the writer's own notes.
+
+    The rows in the ``appended`` folders, oldest first, replace those with the same ``key``.
+    """
 
     version: int = 0
     columns: Mapping[str, str] = field(default_factory=dict)
     folders: Mapping[str, str] = field(default_factory=dict)
-    notes: Mapping[str, str] = field(default_factory=dict)
+    notes: Mapping = field(default_factory=dict)
+    appended: Sequence[str] = field(default_factory=list)
+    key: str | None = None
+
+    @property
+    def paths(self) -> set[str]:
+        """What the version consists of, below the table's folder."""
+        return {f"commits/{self.version:010}.json", *self.folders.values(), *self.appended}
 
 
 class StoredTable:
-    """A table at ``path`` with one writer. ``partition`` has few values, such as the month of a row."""
+    """A table at ``path`` with one writer. ``partition`` has few values, such as the month of a row.
+
+    The writer removes what it wrote itself once none of the last ``KEPT_VERSIONS`` versions needs it, so a running
+    stream's storage stays bounded. What earlier runs left behind is only listed, by :meth:`superseded`.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
         self.spark = spark
         self.path = str(path)
         label = F.lit("all") if partition is None else partition.cast("string")
-        self._partition = F.when(label != "", label).otherwise("none")
+        self.partition = F.when(label != "", label).otherwise("none")
+        self._own_paths: set[str] = set()
+        self._recent: list[Commit] = []
 
     def latest(self) -> Commit:
         """The current version; version 0 if the table was never written."""
@@ -50,51 +69,99 @@ class StoredTable:
         return self.latest().version > 0
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the named ones. Later updates don't affect the result."""
-        return self._read(self.latest(), partitions)
-
-    def overwrite(self, rows: DataFrame, notes: Mapping[str, str] | None = None) -> None:
+        """The current rows, of all partitions or of the named ones. The next few updates don't affect the result."""
+        current = self.latest()
+        if not current.version:
+            raise FileNotFoundError(f"No table is stored at {self.path}")
+        rows = self._partitions(current, partitions)
+        if not current.appended:
+            return rows
+        changes = self._newest_appended(current)
+        rows = changes.unionByName(rows.join(changes, current.key, "left_anti"))
+        return rows if partitions is None else rows.where(self.partition.isin(list(partitions)))
+
+    def overwrite(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Replace all rows."""
-        version = self.latest().version + 1
-        self._commit(Commit(version, dict(rows.dtypes), self._write(rows), notes or {}))
+        self._commit(Commit(self.latest().version, dict(rows.dtypes), self._write(rows), notes or {}))
 
-    def upsert(self, changes: DataFrame, key: str) -> None:
-        """Replace or insert rows by ``key``, rewriting only the partitions that they leave or enter.
+    def upsert(self, changes: DataFrame, key: str, leaving: Collection[str], notes: Mapping | None = None) -> None:
+        """Replace or insert rows by ``key``, reading and rewriting only the partitions that they leave or enter.
 
-        ``changes`` has one row per key. It is read several times, so it should be cheap to read.
+        ``leaving`` names the partitions that hold the old rows, which the caller knows from working out the
+        changes. ``changes`` is read several times, so it should be cheap to read.
         """
         current = self.latest()
-        if not current.version:
-            self.overwrite(changes)
-            return
-        replaced = self._read(current).join(changes, key, "left_semi")
-        labels = replaced.unionByName(changes).select(self._partition).distinct()
-        touched = {label for (label,) in labels.collect()}
-        if not touched:
-            return
-        kept = self._read(current, touched).join(changes, key, "left_anti")
-        untouched = {label: folder for label, folder in current.folders.items() if label not in touched}
-        folders = untouched | self._write(kept.unionByName(changes))
-        self._commit(Commit(current.version + 1, current.columns, folders, current.notes))
-
-    def _read(self, commit: Commit, partitions: Collection[str] | None = None) -> DataFrame:
-        if not commit.version:
-            raise FileNotFoundError(f"No table is stored at {self.path}")
-        paths = [
-            files.join(self.path, folder)
-            for label, folder in commit.folders.items()
-            if partitions is None or label in partitions
-        ]
+        if current.appended:
+            raise ValueError(f"Compact {self.path} before an upsert")
+        if touched := {*leaving, *self.partitions_of(changes)}:
+            self._rewrite(replace(current, notes=current.notes if notes is None else notes), changes, key, touched)
+
+    def append(self, changes: DataFrame, key: str) -> None:
+        """Replace or insert rows, one per ``key``, without reading the table. Readers pay until :meth:`compact`."""
+        current, folder = self.latest(), f"data/{uuid.uuid4().hex}"
+        changes.write.parquet(files.join(self.path, folder))
+        self._own_paths.add(folder)
+        self._commit(replace(current, columns=dict(changes.dtypes), appended=[*current.appended, folder], key=key))
+
+    def compact(self) -> None:
+        """Merge all appended rows into their partitions, with one pass over the stored keys."""
+        current = self.latest()
+        if current.appended:
+            changes = self._newest_appended(current)
+            replaced = self._partitions(current).join(changes, current.key, "left_semi")
+            self._rewrite(current, changes, current.key, self.partitions_of(replaced.unionByName(changes)))
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that some rows belong to."""
+        return {label for (label,) in rows.select(self.partition).distinct().collect()}
+
+    def superseded(self) -> list[str]:
+        """The folders and commit documents that the current version doesn't need. They can go while nothing runs."""
+        needed = self.latest().paths
+        paths = {f"commits/{name}" for name in files.names_in(self.spark, files.join(self.path, "commits"), "*.json")}
+        for name in files.names_in(self.spark, files.join(self.path, "data")):
+            in_use = any(path.startswith(f"data/{name}") for path in needed)
+            paths.update(self._partition_folders(f"data/{name}").values() if in_use else [f"data/{name}"])
+        return [files.join(self.path, path) for path in sorted(paths - needed)]
+
+    def _scan(self, commit: Commit, folders: Collection[str]) -> DataFrame:
+        paths = [files.join(self.path, folder) for folder in folders]
         return self.spark.read.schema(schema_of(commit.columns)).parquet(*paths)
 
+    def _partitions(self, commit: Commit, labels: Collection[str] | None = None) -> DataFrame:
+        return self._scan(commit, [folder for label, folder in commit.folders.items() if labels is None or label in labels])
+
+    def _newest_appended(self, commit: Commit) -> DataFrame:
+        batches = [self._scan(commit, [folder]).withColumn("_turn", F.lit(turn)) for turn, folder in enumerate(commit.appended)]
+        newest = F.max_by(F.struct(*commit.columns), "_turn").alias("_row")
+        return union_all(batches).groupBy(commit.key).agg(newest).select("_row.*")
+
+    def _rewrite(self, current: Commit, changes: DataFrame, key: str, touched: Collection[str]) -> None:
+        kept = self._partitions(current, touched).join(changes, key, "left_anti")
+        untouched = {label: folder for label, folder in current.folders.items() if label not in touched}
+        self._commit(replace(current, folders=untouched | self._write(kept.unionByName(changes)), appended=[]))
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
-        path = files.join(self.path, folder)
         # Rebalancing gives a small partition one file, and splits a large one over many tasks.
-        rows.withColumn(_PART, self._partition).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
-        written = files.names_in(self.spark, path, f"{_PART}=*")
-        return {unquote(name.partition("=")[2]): files.join(folder, name) for name in written}
-
-    def _commit(self, commit: Commit) -> None:
+        balanced = rows.withColumn(_PART, self.partition).hint("rebalance", _PART)
+        balanced.write.partitionBy(_PART).parquet(files.join(self.path, folder))
+        written = self._partition_folders(folder)
+        self._own_paths.update([folder, *written.values()])
+        return written
+
+    def _partition_folders(self, folder: str) -> dict[str, str]:
+        names = files.names_in(self.spark, files.join(self.path, folder), f"{_PART}=*")
+        return {unquote(name.partition("=")[2]): files.join(folder, name) for name in names}
+
+    def _commit(self, changed: Commit) -> None:
+        """Publish the successor of a version, and expire this writer's own files."""
+        commit = replace(changed, version=changed.version + 1)
         name = f"{commit.version:010}.json"
         files.publish_json(self.spark, files.join(self.path, "commits"), name, asdict(commit))
+        self._own_paths.add(f"commits/{name}")
+        self._recent = [*self._recent, commit][-KEPT_VERSIONS:]
+        needed = {part for kept in self._recent for path in kept.paths for part in (path, path.rpartition("/")[0])}
+        for path in self._own_paths - needed:
+            files.remove(self.spark, files.join(self.path, path))
+        self._own_paths &= needed

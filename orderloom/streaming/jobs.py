@@ -34,8 +34,10 @@ def drop_nearby_copies(stream: DataFrame) -> DataFrame:
 
 def loaded_stream(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """A raw table as a cleaned stream, in which a row repeated in any later batch counts once."""
-    arriving = drop_nearby_copies(RawFolder(spark, raw_dir).stream(name))
-    return load(arriving, TABLES[name].times, TABLES[name].key)
+    arriving = RawFolder(spark, raw_dir).stream(name)
+    # Stream state compares bits, where a batch takes -0.0 for 0.0. Adding zero turns the one into the other.
+    unsigned = {column: F.col(column) + 0.0 for column, data_type in arriving.dtypes if data_type == "double"}
+    return load(drop_nearby_copies(arriving.withColumns(unsigned)), TABLES[name].times, TABLES[name].key)
 
 
 def _sink(spark: SparkSession, raw_dir: str, output_dir: str | None, every: str | None, name: str) -> StreamSink:
@@ -128,9 +130,12 @@ def late_poor_reviews(orders: DataFrame, reviews: DataFrame, spread: int = 8) ->
 
 
 def stream_late_poor_reviews(
-    spark: SparkSession, raw_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession, raw_dir: str, output_dir: str | None = None, every: str | None = None, spread: int = 8
 ) -> DataFrame:
-    """Append an alert when a late delivery and its poor review have both arrived, in either order."""
+    """Append an alert when a late delivery and its poor review have both arrived, in either order.
+
+    One order's reviews go to ``spread`` tasks. The state depends on it, so keep it when restarting a stream.
+    """
     raw = RawFolder(spark, raw_dir)
-    alerts = late_poor_reviews(raw.stream("orders"), raw.stream("reviews"))
+    alerts = late_poor_reviews(raw.stream("orders"), raw.stream("reviews"), spread)
     return _sink(spark, raw_dir, output_dir, every, "late_poor_reviews").append(alerts)

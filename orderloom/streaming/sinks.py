@@ -40,22 +40,21 @@ class StreamSink:
         self._run(stream.writeStream.format("parquet").option("path", self.table_path))
         return self.spark.read.schema(stream.schema).parquet(self.table_path)
 
-    def upsert(self, aggregate: DataFrame, key: str, partition: Column) -> DataFrame:
-        """Keep one current row per key of a large aggregate, writing only the partitions that change.
+    def upsert(self, aggregate: DataFrame, key: str, partition: Column, compact_every: int = 60) -> DataFrame:
+        """Keep one current row per key of a large aggregate.
 
-        A batch holds the whole new state of its keys, so applying it twice does no harm.
+        A batch only appends its changed rows. They are merged into their partitions after ``compact_every``
+        batches, and when the run ends. A batch holds the whole new state of its keys, so a replay does no harm.
         """
+        table = StoredTable(self.spark, self.table_path, partition)
 
         def apply(batch: DataFrame, _batch_id: int) -> None:
-            # The upsert reads the batch several times; it must run through the state only once.
-            batch.persist().count()
-            try:
-                StoredTable(batch.sparkSession, self.table_path, partition).upsert(batch, key)
-            finally:
-                batch.unpersist()
+            table.append(batch, key)
+            if len(table.latest().appended) >= compact_every:
+                table.compact()
 
         self._run(aggregate.writeStream.outputMode("update").foreachBatch(apply))
-        table = StoredTable(self.spark, self.table_path)
+        table.compact()
         return table.read() if table.exists() else small_table(self.spark, [], aggregate.schema)
 
     def replace(self, aggregate: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:

@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom import OrderModel
-from orderloom.jobs import incremental
+from orderloom.jobs import history, incremental
 from orderloom.sources import files
-from orderloom.sources.stored import StoredTable
+from orderloom.sources.stored import KEPT_VERSIONS, StoredTable
 from tests.support.comparing import assert_same_rows, assert_same_table, by_sql
 from tests.support.marketplace import order, write_parquet
 
@@ -26,7 +26,7 @@ def stored(spark, table, tmp_path) -> StoredTable:
 
 def test_an_upsert_rewrites_only_the_partitions_that_rows_leave_or_enter(stored, table):
     before, earlier_read = stored.latest().folders, stored.read()
-    stored.upsert(table(ROW, [(2, "e", 20), (4, None, 4)]), "id")
+    stored.upsert(table(ROW, [(2, "e", 20), (4, None, 4)]), "id", leaving=["b/c d"])
     assert_same_rows(stored.read(), [(1, "a", 1), (2, "e", 20), (3, None, 3), (4, None, 4)])
     assert set(stored.latest().folders) == {"a", "e", "none"}
     assert stored.latest().folders["a"] == before["a"]
@@ -36,10 +36,31 @@ def test_an_upsert_rewrites_only_the_partitions_that_rows_leave_or_enter(stored,
 def test_a_stop_before_the_commit_leaves_the_table_as_it_was(stored, table, monkeypatch):
     monkeypatch.setattr(files, "publish_json", stop)
     with pytest.raises(RuntimeError, match="stopped"):
-        stored.upsert(table(ROW, [(1, "a", 10)]), "id")
+        stored.upsert(table(ROW, [(1, "a", 10)]), "id", leaving=["a"])
     assert_same_rows(stored.read().select("value"), zip([1, 2, 3]))
 
 
+def test_appended_rows_are_read_at_once_and_compacted_later(stored, table):
+    before = stored.latest().folders
+    stored.append(table(ROW, [(2, "e", 20), (4, "e", 4)]), "id")
+    stored.append(table(ROW, [(4, "f", 40)]), "id")
+    expected = [(1, "a", 1), (2, "e", 20), (3, None, 3), (4, "f", 40)]
+    assert stored.latest().folders == before
+    assert_same_rows(stored.read(), expected)
+    stored.compact()
+    assert_same_rows(stored.read(), expected)
+    assert not stored.latest().appended and stored.latest().folders["a"] == before["a"]
+
+
+def test_a_writer_expires_its_own_versions_and_lists_those_of_earlier_runs(spark, stored, table, tmp_path):
+    first, later = stored.latest(), StoredTable(spark, stored.path, F.col("part_of"))
+    for value in range(KEPT_VERSIONS + 3):
+        later.upsert(table(ROW, [(1, "a", value)]), "id", leaving=["a"])
+    assert len(list(tmp_path.glob("data/*"))) == len(list(tmp_path.glob("commits/*.json"))) == KEPT_VERSIONS + 1
+    assert later.read().count() == 3
+    assert {label for label, folder in first.folders.items() if f"{tmp_path}/{folder}" in later.superseded()} == {"a"}
+
+
 def test_a_version_cannot_be_committed_twice(spark, tmp_path):
     files.publish_json(spark, str(tmp_path), "1.json", {"writer": "first"})
     with pytest.raises(FileExistsError):
@@ -77,3 +98,29 @@ def test_a_refresh_stopped_after_the_master_is_completed_by_the_next(spark, tmp_
         monthly = incremental.kpi_incremental_refresh(spark, raw_dir, output_dir)
         assert_same_rows(monthly.select("month", "order_count", "refreshed"), expected)
         assert StoredTable(spark, f"{output_dir}/stored/kpi_monthly").latest().version == 2
+
+
+def test_a_month_that_an_order_only_passed_through_is_not_marked(spark, tmp_path):
+    orders = [order(f"stays{month}", purchased=f"2023-0{month}-05") for month in (1, 2, 3, 4)]
+    for run, day in enumerate(["2023-02-05", "2023-03-05"]):
+        tables = {
+            "orders": [*orders, order("moves", purchased="2023-01-05")],
+            "order_updates": [(run, dt.datetime(2024, 10, 5 + run), *order("moves", purchased=day))],
+        }
+        raw_dir = write_parquet(tmp_path / f"raw{run}", tables)
+        monthly = incremental.kpi_incremental_refresh(spark, raw_dir, str(tmp_path / "output"))
+    expected = [("2023-01", 1, True), ("2023-02", 1, False), ("2023-03", 2, True), ("2023-04", 1, False)]
+    assert_same_rows(monthly.select("month", "order_count", "refreshed"), expected)
+
+
+def test_a_late_update_takes_its_place_in_the_history(spark, tmp_path):
+    first, second = dt.datetime(2024, 10, 5), dt.datetime(2024, 10, 6)
+    late = [(1, first, *order("a", "invoiced")), (2, first, *order("a", "canceled", "2023-01-05"))]
+    for run, updates in enumerate([[(3, second, *order("a", "shipped"))], late, late]):
+        raw_dir = write_parquet(tmp_path / f"raw{run}", {"orders": [order("a", "shipped")], "order_updates": updates})
+        versions = history.order_version_history(spark, raw_dir, str(tmp_path / "output"))
+        assert versions.count() == (3 if run else 1)
+    expected = [(1, "shipped", None, first, False), (2, "canceled", first, second, False), (3, "shipped", second, None, True)]
+    assert_same_rows(versions.select("version", "order_status", "valid_from", "valid_to", "is_current"), expected)
+    assert_same_rows(history.orders_as_of(versions, first).select("order_status"), [("canceled",)])
+    assert StoredTable(spark, f"{tmp_path}/output/stored/order_history").latest().version == 3

@@ -8,10 +8,12 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow.parquet as pq
 import pytest
 
+from orderloom.jobs import etl
+from orderloom.plans import tables as reports
 from orderloom.sources.tables import ORDERS
 from orderloom.streaming import jobs
-from tests.support.comparing import assert_same_table, by_sql
-from tests.support.marketplace import arrow_table, odd_marketplace, order
+from tests.support.comparing import assert_same_rows, assert_same_table, by_sql
+from tests.support.marketplace import LINE_ENDINGS, arrow_table, odd_marketplace, order, write_csv, write_parquet
 
 STREAMS = (
     jobs.stream_order_ingest,
@@ -87,3 +89,34 @@ def test_csv_files_are_taken_in_however_old_they_are(spark, tmp_path):
         stored = jobs.stream_order_ingest(spark, str(tmp_path / "raw"), str(tmp_path / "output"))
     statuses = sorted((row.order_id, row.order_status) for row in stored.collect())
     assert statuses == [("a", "delivered"), ("b", "shipped"), ("c", None)]
+
+
+@pytest.mark.parametrize("endings", LINE_ENDINGS.values(), ids=LINE_ENDINGS)
+def test_stream_and_batch_job_lose_no_order_whatever_the_line_endings(spark, odd_dir, tmp_path, endings):
+    raw_dir = write_csv(tmp_path / "raw", odd_marketplace(), endings)
+    for job in (jobs.stream_order_ingest, etl.order_etl_job):
+        assert_same_table(job(spark, raw_dir, str(tmp_path / "output")), by_sql(odd_dir, job.__name__))
+
+
+def test_each_streamed_file_is_bound_by_its_own_header_and_may_not_exceed_it(spark, tmp_path):
+    arrivals, header = tmp_path / "raw" / "orders.csv", list(ORDERS.columns)
+    arrivals.mkdir(parents=True)
+
+    def deliver(name: str, *records) -> None:
+        with open(arrivals / f"{name}.csv", "w", newline="") as file:
+            csv.writer(file).writerows(records)
+
+    for number in range(20):
+        turn = number % len(header)
+        deliver(str(number), *[[*row[turn:], "note", *row[:turn]] for row in (header, order(str(number)))])
+    stored = jobs.stream_order_ingest(spark, str(arrivals.parent), str(tmp_path / "output"))
+    assert_same_rows(stored.select(*header[:3]), [order(str(number))[:3] for number in range(20)])
+    deliver("long", header, [*order("long"), "surplus"])
+    with pytest.raises(Exception, match="more fields than its header"):
+        jobs.stream_order_ingest(spark, str(arrivals.parent), str(tmp_path / "output"))
+
+
+def test_signed_zeros_are_one_value_as_in_a_batch(spark, tmp_path):
+    raw_dir = write_parquet(tmp_path / "raw", {"geolocation": [(1, lat, 5.0, "town", "SP") for lat in (0.0, -0.0, 3.0)]})
+    for lookup in (jobs.stream_geo_lookup(spark, raw_dir).drop("point_count"), reports.geo_lookup(spark, raw_dir)):
+        assert_same_rows(lookup, [(1, 1.5, 5.0, "town", "SP")])
