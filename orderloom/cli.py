@@ -6,7 +6,7 @@ import logging
 import re
 from collections.abc import Sequence
 
-from orderloom.jobs import analysis, etl, incremental, inspection, publication, refresh, validation
+from orderloom.jobs import analysis, etl, history, incremental, inspection, publication, refresh, release, validation
 from orderloom.runtime import build_session
 from orderloom.streaming import jobs as streams
 
@@ -19,6 +19,7 @@ RAW_JOBS = (
     validation.cleaning_run_metrics,
     incremental.orders_upsert,
     incremental.kpi_incremental_refresh,
+    history.order_version_history,
 )
 STREAM_JOBS = (
     streams.stream_order_ingest,
@@ -34,6 +35,7 @@ EXPORT_JOBS = (
     analysis.explore_export,
     analysis.analyse_export,
     publication.publish_kpis,
+    release.release_export,
 )
 
 
@@ -52,6 +54,8 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("output_dir", help="the folder to write to")
         if job in STREAM_JOBS:
             command.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+        if job is streams.stream_late_poor_reviews:
+            command.add_argument("--spread", type=int, default=argparse.SUPPRESS, help="tasks per order's reviews")
     return parser
 
 

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from orderloom.functions.numeric import cents, great_circle_km, money_sum
 from orderloom.functions.text import null_if_marker
 from orderloom.model import OrderModel
+from orderloom.operators.baskets import top_partners
 from orderloom.operators.distributions import outlying_rows
 from orderloom.operators.joins import lookup_join
+from orderloom.operators.proximity import nearest_sites
 from orderloom.operators.quantiles import frequencies, quantiles
 from orderloom.operators.ranking import per_group
 from orderloom.runtime import materialize
@@ -172,3 +174,25 @@ def state_delivery_outliers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The orders whose delivery time is unusual for their own state, so remote states get fair fences."""
     orders = OrderModel.open(spark, raw_dir).delivered("customer_state", "delivery_days")
     return outlying_rows(orders, "delivery_days", ["customer_state"])
+
+
+def nearest_seller_coverage(spark: SparkSession, raw_dir: str, radius_km: int = 100) -> DataFrame:
+    """Where demand lies far from supply: each located zip prefix's orders, delivery time and closest sellers."""
+    model, position = OrderModel.open(spark, raw_dir), ["geolocation_lat", "geolocation_lng"]
+    is_located = " AND ".join(f"abs({name}) < double('inf')" for name in position)
+    orders = model.delivered("zip_code_prefix", *position, "delivery_days").where(is_located)
+    measures = [F.count("*").alias("order_count"), F.avg("delivery_days").alias("avg_delivery_days")]
+    demand = materialize(orders.groupBy("zip_code_prefix", *position).agg(*measures))
+    sellers = model.sellers.where(is_located).select("seller_id", *position)
+    supply = nearest_sites(demand.select("zip_code_prefix", *position), sellers, radius_km)
+    nearby = f"sellers_within_{radius_km}km"
+    supply = supply.toDF("zip_code_prefix", "nearest_seller_id", "nearest_seller_km", nearby)
+    return demand.drop(*position).join(supply, "zip_code_prefix", "left").fillna({nearby: 0})
+
+
+def products_bought_together(spark: SparkSession, raw_dir: str, partners: int = 5) -> DataFrame:
+    """For each product, the others that delivered orders most often hold with it, with confidence and lift."""
+    model = OrderModel.open(spark, raw_dir)
+    lines = model.distinct_values("order_items", "order_id", "product_id").dropna()
+    pairs = top_partners(lookup_join(lines, model.delivered("order_id"), "order_id", "left_semi"), partners)
+    return pairs.withColumnsRenamed({"item": "product_id", "partner": "partner_product_id", "together": "orders_together"})

@@ -1,16 +1,22 @@
 """Properties of the plans that matter on a cluster but not to the results."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
 from orderloom import runtime
+from orderloom.jobs import etl
+from orderloom.operators.baskets import top_partners
 from orderloom.operators.joins import lookup_join
-from orderloom.operators.quantiles import frequencies, quantiles
+from orderloom.operators.quantiles import frequencies, quantiles, with_ranks
 from orderloom.operators.tallies import tally
-from orderloom.plans import deliveries, exploration, kpis
+from orderloom.plans import deliveries, exploration, kpis, tables
+from orderloom.sources import files
+from tests.support.comparing import rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -39,6 +45,37 @@ def test_joining_rollups_to_orders_adds_no_shuffle(spark, sample_dir, configure)
     assert len(re.findall(r"Exchange hashpartitioning\(order_id#\d+, 8\)", plan)) == 3
 
 
+@pytest.mark.parametrize("report", [tables.order_master, kpis.kpi_by_category])
+def test_order_items_are_scanned_once(spark, odd_dir, report):
+    plan = report(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[order_id#\d+,order_item_id", plan)) == 1
+
+
+def test_neither_review_text_nor_undelivered_orders_are_shuffled(spark, odd_dir, configure):
+    configure(NO_BROADCAST)
+    stages = final_plan(kpis.kpi_monthly(spark, odd_dir)).split("Exchange hashpartitioning")
+    (reviews,) = [stage for stage in stages if "FileScan parquet [review_id" in stage]
+    for text in re.findall(r"review_comment_\w+#\d+", reviews.partition("FileScan")[2]):
+        assert not re.search(rf"{text}\b", reviews.partition("Project")[0])
+    (orders,) = [stage for stage in stages if re.search(r"FileScan parquet \[[^\]]*order_status", stage)]
+    assert re.search(r"Filter .*= delivered\)", orders.partition("FileScan")[0], re.DOTALL)
+
+
+def test_rows_are_not_shuffled_by_a_column_of_few_values_to_be_ranked(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    rows = spark.range(50_000).selectExpr("id % 5 AS few", "id AS many")
+    ranked = with_ranks(rows, ["few", "many"])
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 1 and plan.count("SortMergeJoin") == 1
+
+
+def test_a_giant_basket_is_not_expanded_into_pairs(spark):
+    giant = spark.range(100_000).selectExpr("0L AS basket", "id")
+    partners = top_partners(giant.union(spark.sql("VALUES (1L, 500L), (1L, 900L)")), 2)
+    assert partners.count() == 200_000
+    assert sorted(rows_of(partners.where("item = 500").select("position", "partner", "together"))) == [(1, 900, 2), (2, 0, 1)]
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, configure, how):
     sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
@@ -77,10 +114,22 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 
 def test_only_a_local_session_gets_a_folder_of_its_own():
-    chosen = [None]
-    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
-    session = SimpleNamespace(conf={}, sparkContext=context)
-    assert runtime.shared_folder(session) == runtime.shared_folder(session) == chosen[1]
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None))
+    assert runtime.shared_folder(session) == runtime.shared_folder(session)
+
+
+def test_the_etl_stores_no_review_text_and_leaves_no_scratch_table(spark, odd_dir, tmp_path, monkeypatch):
+    shared, remove, longest = Path(runtime.shared_folder(spark)), files.remove, []
+
+    def inspect_and_remove(session, path):
+        longest.extend(len(str(value)) for row in rows_of(pq.read_table(path)) for value in row)
+        remove(session, path)
+
+    monkeypatch.setattr(files, "remove", inspect_and_remove)
+    before = set(shared.iterdir())
+    assert etl.order_etl_job(spark, odd_dir, str(tmp_path)).count() == len(etl.EXPORTS)
+    assert set(shared.iterdir()) == before
+    assert max(longest) == 64
 
 
 def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
