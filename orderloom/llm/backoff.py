@@ -114,7 +114,8 @@ def _count(exploded: DataFrame, min_count: int) -> DataFrame:
         counts = np.bincount(ngram, unpack(rows["counts"])[0])
         keys, counts = keys[counts >= min_count], counts[counts >= min_count]
         bounds = np.array([0, len(keys)])
-        return pa.table({"bucket": rows["bucket"][:1], "keys": pack_ascending(keys, bounds), "counts": pack(counts, bounds)})
+        packed = {"keys": pack_ascending(keys, bounds), "counts": pack(counts, bounds)}
+        return pa.table({"bucket": rows["bucket"][:1], **packed})
 
     return exploded.groupBy("bucket").applyInArrow(add_up, "bucket long, keys binary, counts binary")
 
@@ -160,7 +161,9 @@ def score_with(docs: DataFrame, model: NgramCounts, discount: float = 0.4, shard
     return _score(sharded, _explode(sharded, _Ngrams(model.order, model.buckets)), model, discount, leave_out=False)
 
 
-def score_against_rest(docs: DataFrame, order: int = 3, discount: float = 0.4, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def score_against_rest(
+    docs: DataFrame, order: int = 3, discount: float = 0.4, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """As :func:`score_with`, each document under the counts of all the other documents.
 
     With its own n-grams counted, a document would never back off, and gibberish would look certain. An n-gram that

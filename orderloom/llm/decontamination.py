@@ -105,7 +105,8 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int
     nothing = F.lit(None).cast("struct<word_ranges: array<array<long>>, item_ids: array<string>>")
     work = texts.withColumn("earlier", nothing)
     for block in range(blocks):
-        phrases = _Phrases(items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).distinct().toArrow(), window)
+        in_block = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).distinct()
+        phrases = _Phrases(in_block.toArrow(), window)
         work = annotate(work, _FINDINGS, phrases.search_shard, F.col("earlier"), piece_bytes=shard_bytes)
         if block + 1 < blocks:
             hits = materialize(work.select("digest", "n_hit", F.struct("word_ranges", "item_ids").alias("earlier")))

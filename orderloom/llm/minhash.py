@@ -176,9 +176,12 @@ def near_duplicate_classes(docs: DataFrame, scheme: OddSketchMinHash = OddSketch
     docs = one_row_per_id(docs.select("doc_id", "text"), "doc_id")
     signatures = _signatures(docs, scheme)
     classes = join_by_id(signatures, _components(docs, signatures, scheme), "id", "left")
-    component = F.coalesce("component", "id")
-    kept = component.eqNullSafe(F.col("id"))
-    return classes.select(F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    return classes.selectExpr(
+        "id AS doc_id",
+        "n_shingles",
+        "coalesce(component, id) AS component_id",
+        "coalesce(component = id, true) AS kept",
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: OddSketchMinHash = OddSketchMinHash()) -> DataFrame:

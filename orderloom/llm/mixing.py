@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.frames import restore, set_aside
 from orderloom.llm.prefix_sums import add_offsets, cell_offsets, hash_slice
+from orderloom.operators.joins import lookup_join
 from orderloom.runtime import materialize
 
 Weights = Callable[[Column], Column]
@@ -50,7 +51,8 @@ def source_targets(sources: DataFrame, weights: Weights, budget: float, max_epoc
     size; the excess is shared again until none is above. A weight that is null or not positive gets nothing.
     """
     weighed = sources.withColumn("weight", F.greatest(weights(F.col("source")).cast("double"), F.lit(0.0)))
-    weight, ceiling = F.col("weight"), F.when(F.col("weight") > 0, F.col("source_size") * float(max_epochs)).otherwise(0.0)
+    weight = F.col("weight")
+    ceiling = F.when(weight > 0, F.col("source_size") * float(max_epochs)).otherwise(0.0)
     by_fullness = Window.orderBy(F.try_divide(ceiling, weight), "source")
     everything = by_fullness.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -65,26 +67,23 @@ def source_targets(sources: DataFrame, weights: Weights, budget: float, max_epoc
 def _with_copies(docs: DataFrame, weights: Weights, budget: float, max_epochs: float, seed: int) -> DataFrame:
     if budget < 0 or max_epochs < 0:
         raise ValueError("The budget and the number of epochs can't be negative")
-    text, source = F.col("text").cast("string"), F.col("source").cast("string")
-    rows = set_aside(
-        docs,
-        source=source,
-        origin=F.coalesce(F.concat(F.lit("="), source), F.lit("")),
-        size=word_count(text),
-        draw=F.xxhash64(F.lit(seed), "doc_id", text),
-    )
+    text = F.col("text").cast("string")
+    # The origin is the source behind a prefix, or empty for the null source, so that plain joins match it.
+    origin = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+    rows = set_aside(docs, origin=origin, size=word_count(text), draw=F.xxhash64(F.lit(seed), "doc_id", text))
     band = F.floor(F.log2(F.col("size") + 1) * BANDS_PER_DOUBLING)
-    rows = rows.withColumns({"band": band, "slice": hash_slice(docs, "draw"), "documents": F.lit(1)})
+    rows = rows.withColumns({"band": band, "slice": hash_slice(docs, "draw")})
 
-    cells = cell_offsets(rows, ["origin"], ["band", "slice", "source"], ["documents", "size"])
-    sources = cells.groupBy("origin", "source").agg(F.sum("size").alias("source_size"))
+    cells = cell_offsets(rows.withColumn("documents", F.lit(1)), _CELL[:1], _CELL[1:], ["documents", "size"])
+    sources = cells.groupBy("origin").agg(F.sum("size").alias("source_size"))
+    sources = sources.withColumn("source", F.expr("substring(nullif(origin, ''), 2)"))
     targets = materialize(source_targets(sources, weights, budget, max_epochs).drop("source"))
+    # Decimals add up exactly, so a boundary is crossed once however the sums are split.
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).cast(_EXACT)
-    plan = cells.join(targets, "origin").withColumn("expected", expected)
-    plan = plan.withColumn("expected_before", F.col("expected") * F.col("documents_before").cast("decimal(16)"))
+    expectations = {"expected": expected, "expected_before": expected * F.col("documents_before").cast("decimal(16)")}
+    plan = lookup_join(cells, targets, "origin").withColumns(expectations).drop("size")
 
-    planned = rows.join(plan.select(*_CELL, "source_size", "target", "expected"), _CELL, "left")
-    laid_out = add_offsets(planned, plan, _CELL, ["draw"], ["expected"])
+    laid_out = add_offsets(rows, plan, _CELL, ["draw"], ["expected"])
     offset = (F.pmod(F.xxhash64(F.lit(seed), "origin"), 10**12) / 10**12).cast(_EXACT)
     start = F.col("expected_before") + offset
     return laid_out.withColumn("copies", (F.floor(start + F.col("expected")) - F.floor(start)).cast("int"))
@@ -99,10 +98,13 @@ def plan_mix(docs: DataFrame, weights: Weights, budget: float = 1.0, max_epochs:
     A null text has size 0, and the null source is a source like any other. A source without any word gets no
     copies. Every row counts, also if it repeats or has no id; a long text is never cut. An empty table stays empty.
     """
-    return restore(_with_copies(docs, weights, budget, max_epochs, seed), docs, ["size", "source_size", "target", "copies"])
+    planned = _with_copies(docs, weights, budget, max_epochs, seed)
+    return restore(planned, docs, ["size", "source_size", "target", "copies"])
 
 
-def mix_sources(docs: DataFrame, weights: Weights, budget: float = 1.0, max_epochs: float = 3, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: Weights, budget: float = 1.0, max_epochs: float = 3, seed: int = 0
+) -> DataFrame:
     """Each row, unchanged, as many times as :func:`plan_mix` says."""
     planned = _with_copies(docs, weights, budget, max_epochs, seed)
     return restore(planned.withColumn("copy", F.explode(F.array_repeat(F.lit(0), "copies"))), docs, [])

@@ -24,6 +24,7 @@ CUED_KINDS = ("spelled_email", "ipv6", "cued_phone", "login", "iban", "ssn", "ac
 """Recognised with the help of a scheme or a cue."""
 
 _LOCAL_PART = string.ascii_lowercase + string.digits + "._%+-"
+_DOT = r"(?:\.| ?[\[(]dot[\])] ?)"
 _AFTER_CUE = r"(?: (?:number|no\.?|id))?[ :#=]{1,4}"
 
 
@@ -125,7 +126,7 @@ _RULES = (
     (
         "spelled_email",
         ("[at]", "(at)", " [at]", " (at)", "%40"),
-        _Around(re.compile(r"(?:%40| ?.at. ?)[a-z0-9-]+(?:(?:\.| ?[\[(]dot[\])] ?)[a-z0-9-]+)+"), _LOCAL_PART, needs_left=True),
+        _Around(re.compile(rf"(?:%40| ?.at. ?)[a-z0-9-]+(?:{_DOT}[a-z0-9-]+)+"), _LOCAL_PART, needs_left=True),
     ),
     ("ipv6", ":", _Around(re.compile(r"[0-9a-f:]*[0-9a-f][a-z]*|:+"), string.hexdigits, _is_ipv6)),
     (

@@ -24,7 +24,9 @@ from orderloom.operators.joins import lookup_join
 from orderloom.runtime import materialize
 
 MIN_PIVOTS, MAX_PIVOTS = 256, 16_384
+
 _SCORES_AT_ONCE = 2_000_000
+_LIST = ["length", "pivot", "part"]
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -118,6 +120,23 @@ def _is_comparable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda x: x != 0)
 
 
+def _postings(described: DataFrame, listed: int, parts: int) -> DataFrame:
+    """Each vector once per ``(pivot, part)``: a listed pivot, and the part in which a higher listed one falls."""
+    heads = described.withColumn("pivot", F.explode(F.slice("nearest", 1, listed)))
+    higher = F.filter(F.slice("nearest", 1, listed), lambda other: other > F.col("pivot"))
+    return heads.withColumn("part", F.explode(F.array_distinct(F.transform(higher, lambda other: other % parts))))
+
+
+def _tiles(postings: DataFrame, block_rows: int) -> DataFrame:
+    """Each posting once per tile ``(low, high)`` of its list that its ``block`` takes part in."""
+    sizes = postings.groupBy(*_LIST).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    sized = postings.join(materialize(sizes.where("blocks > 1")), _LIST, "left").fillna({"blocks": 1})
+    partners = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    placed = sized.withColumns({"block": F.pmod(F.xxhash64("id"), "blocks"), "partner": partners})
+    tiles = placed.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    return tiles.drop("blocks", "partner")
+
+
 def _links(distinct: DataFrame, index: PivotIndex) -> DataFrame:
     """The rows of :meth:`PivotIndex.link_tiles` for all lists.
 
@@ -127,21 +146,13 @@ def _links(distinct: DataFrame, index: PivotIndex) -> DataFrame:
     """
     vectors = distinct.count()
     pivots = min(max(MIN_PIVOTS, 8 * math.isqrt(vectors)), MAX_PIVOTS)
-    parts = min(pivots, math.ceil((vectors * index.listed / pivots / index.block_rows) ** 2) or 1)
+    blocks_per_list = vectors * index.listed / pivots / index.block_rows
+    parts = 1 if blocks_per_list <= 1 else min(pivots, math.ceil(blocks_per_list * index.listed))
     nearest = F.arrow_udf(lambda column: index.permutations(column, pivots), "array<smallint>")("vector")
-    described = materialize(distinct.select("id", "copies", "vector", F.size("vector").alias("length"), nearest.alias("nearest")))
-
-    lists = f"""inline(array_distinct(flatten(transform(listed, (pivot, place) ->
-        transform(slice(listed, place + 2, {index.listed}), other -> named_struct('pivot', pivot, 'part', other % {parts}))))))"""
-    postings = described.withColumn("listed", F.sort_array(F.slice("nearest", 1, index.listed)))
-    postings, key = postings.selectExpr(*described.columns, lists), ["length", "pivot", "part"]
-    sizes = postings.groupBy(*key).agg(F.ceil(F.count("*") / index.block_rows).alias("blocks"))
-    sized = postings.join(materialize(sizes.where("blocks > 1")), key, "left").fillna({"blocks": 1})
-    partners = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    placed = sized.withColumns({"block": F.pmod(F.xxhash64("id"), "blocks"), "partner": partners})
-    tiles = placed.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    described = materialize(distinct.drop("digest").withColumns({"length": F.size("vector"), "nearest": nearest}))
+    tiles = _tiles(_postings(described, index.listed, parts), index.block_rows)
     solve = partial(index.link_tiles, parts=parts)
-    return map_tiles(tiles.drop("blocks", "partner"), [*key, "low", "high"], ["id"], solve, "a long, b long, links long")
+    return map_tiles(tiles, [*_LIST, "low", "high"], ["id"], solve, "a long, b long, links long")
 
 
 def near_duplicate_vectors(embeddings: DataFrame, index: PivotIndex = PivotIndex()) -> DataFrame:
@@ -155,9 +166,9 @@ def near_duplicate_vectors(embeddings: DataFrame, index: PivotIndex = PivotIndex
     row without an id: it is kept, with a null component. Rows that share an id are one vector, for which one of them
     stands. Other columns are ignored, and an empty table gives an empty one.
     """
-    rows = one_row_per_id(embeddings.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector")), "id")
-    usable = F.col("id").isNotNull() & _is_comparable(F.col("vector"))
-    rows = rows.withColumn("digest", F.when(usable, F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(n), "vector")) for n in (1, 2)))))
+    rows = one_row_per_id(embeddings.selectExpr("CAST(vec_id AS BIGINT) AS id", "embedding AS vector"), "id")
+    digest = F.expr("concat_ws(':', hex(xxhash64(1, vector)), hex(xxhash64(2, vector)))")
+    rows = rows.withColumn("digest", F.when(F.isnotnull("id") & _is_comparable(F.col("vector")), digest))
     measures = [F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")]
     distinct = materialize(rows.where("digest IS NOT NULL").groupBy("digest").agg(*measures))
 
@@ -168,10 +179,9 @@ def near_duplicate_vectors(embeddings: DataFrame, index: PivotIndex = PivotIndex
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "id").alias("component"),
     )
-    component = F.coalesce("component", "id")
-    return lookup_join(rows.select("id", "digest"), classes, "digest").select(
-        F.col("id").alias("vec_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("id")).alias("kept"),
+    return lookup_join(rows.select("id", "digest"), classes, "digest").selectExpr(
+        "id AS vec_id",
+        "coalesce(n_links, 0) AS n_links",
+        "coalesce(component, id) AS component_id",
+        "coalesce(component = id, true) AS kept",
     )

@@ -24,7 +24,7 @@ def _sum_before(measure: str, partition: Sequence[str], order: Sequence[str]) ->
 
 
 def cell_offsets(rows: DataFrame, within: Sequence[str], cell: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """One row per cell: each measure's sum, and as ``<measure>_before`` that of the earlier cells ``within`` a group."""
+    """Per cell, each measure's sum, and as ``<measure>_before`` that of the earlier cells ``within`` its group."""
     sums = [F.sum(name).alias(name) for name in measures]
     cells = rows.groupBy(*within, *cell).agg(*sums).repartitionByRange(*within, *cell)
     # Range bounds come from a sample, so the ranges are stored before they are read twice.
@@ -37,7 +37,12 @@ def cell_offsets(rows: DataFrame, within: Sequence[str], cell: Sequence[str], me
 def add_offsets(
     rows: DataFrame, offsets: DataFrame, cell: Sequence[str], order: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
-    """Give each row ``<measure>_before``: its cell's offset plus the earlier rows of its cell. Cell keys aren't null."""
-    joined = rows.join(offsets.select(*cell, *(f"{name}_before" for name in measures)), list(cell), "left")
+    """Give each row ``<measure>_before``: its cell's offset plus the earlier rows of its cell.
+
+    Further columns of ``offsets`` come along, and may be a measure that all rows of a cell share. Cell keys must
+    not be null.
+    """
+    # An inner join would make Spark compute the rows' cell keys twice, the first time to check them for null.
+    joined = rows.join(offsets.drop(*set(measures).intersection(rows.columns)), list(cell), "left")
     totals = {f"{name}_before": F.col(f"{name}_before") + _sum_before(name, cell, order) for name in measures}
     return joined.withColumns(totals)

@@ -94,7 +94,8 @@ def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's quality, and whether its label was held out from learning."""
     docs = read_table(spark, corpus_dir, "documents")
     network = train_quality_model(docs, corpus.training_labels(spark, corpus_dir, corpus.QUALITY_HELD_OUT))
-    return _predictions(score_quality(docs, network), "quality_score", corpus.QUALITY_THRESHOLD, corpus.QUALITY_HELD_OUT)
+    scored = score_quality(docs, network)
+    return _predictions(scored, "quality_score", corpus.QUALITY_THRESHOLD, corpus.QUALITY_HELD_OUT)
 
 
 def personal_data_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:

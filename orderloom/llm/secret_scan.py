@@ -100,7 +100,7 @@ def scan_text(text: str, expansion_chars: int = EXPANSION_CHARS) -> list[Secret]
 
 
 def find_secrets(docs: DataFrame, placeholder: str = "[SECRET]", expansion_chars: int = EXPANSION_CHARS) -> DataFrame:
-    """Add ``spans`` ``(kind, start, end, encodings)`` in code points, and ``redacted_text`` with a placeholder for them.
+    """Add ``spans`` ``(kind, start, end, encodings)`` in code points, and the ``redacted_text`` without them.
 
     Spans are ordered by start, then by kind as in ``KINDS``. Those of ``PLAIN_KINDS`` lie in the text as it stands,
     leftmost and without overlap within a kind. The ``encoded_`` kinds appear only after decoding, and list their

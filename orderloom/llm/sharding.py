@@ -73,11 +73,9 @@ def quantise(docs: DataFrame, columns: Sequence[str], bits: int) -> list[Column]
     Ranks are exact and come from one frequency table. Only the first value of each level reaches the driver.
     """
     values = {f"value_{axis}": F.col(quoted(name)) for axis, name in enumerate(columns)}
-    entries = [
-        F.struct(F.lit(own).alias("axis"), *(F.when(F.lit(name == own), value).alias(name) for name, value in values.items()))
-        for own in values
-    ]
-    stacked = docs.select(F.inline(F.array(*entries)), F.lit(1).alias("rows"))
+    stacked = docs.select(*(value.alias(name) for name, value in values.items()), F.lit(1).alias("rows"))
+    stacked = stacked.withColumn("axis", F.explode(F.lit(list(values))))
+    stacked = stacked.withColumns({name: F.when(F.col("axis") == name, F.col(name)) for name in values})
     frequencies = cell_offsets(stacked, ["axis"], list(values), ["rows"])
     total = (frequencies.agg(F.sum("rows")).first()[0] or 1) / len(columns)
     level = F.floor((F.col("rows_before") + F.col("rows") / 2) / total * 2**bits).alias("level")

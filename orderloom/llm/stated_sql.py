@@ -25,9 +25,12 @@ _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7
 BENCHMARK_LEAKS = f"""
 WITH
 docs AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
-items AS (SELECT item_id::VARCHAR AS item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 10) AS n FROM benchmark),
+items AS (
+    SELECT item_id::VARCHAR AS item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 10) AS n FROM benchmark
+),
 windows AS (
-    SELECT item_id, n, unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS phrase
+    SELECT item_id, n,
+        unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS phrase
     FROM items WHERE n > 0
 ),
 placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
@@ -39,7 +42,9 @@ ahead AS (
 phrases AS (
     SELECT doc_id, place, n, array_to_string(words[1:n], ' ') AS phrase FROM ahead, (SELECT DISTINCT n FROM windows)
 ),
-hit_words AS (SELECT doc_id, item_id, unnest(range(place, place + n)) AS hit FROM phrases JOIN windows USING (n, phrase)),
+hit_words AS (
+    SELECT doc_id, item_id, unnest(range(place, place + n)) AS hit FROM phrases JOIN windows USING (n, phrase)
+),
 hits AS (
     SELECT doc_id, count(DISTINCT hit) AS n_hit, list_sort(list(DISTINCT item_id)) AS ids FROM hit_words GROUP BY doc_id
 )

@@ -137,8 +137,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for word, documents in words.items():
                     for term in {term for spelling in spellings(word) for term in (spelling, *_stems(spelling))}:
                         counts[term] += documents
-                seen = np.array(list(counts.values()), np.int64)
-                yield pa.record_batch({"term": pa.array(list(counts), pa.string()), "seen": seen, "toxic": seen * label})
+                terms, seen = pa.array(list(counts), pa.string()), np.array(list(counts.values()), np.int64)
+                yield pa.record_batch({"term": terms, "seen": seen, "toxic": seen * label})
 
 
 def _without_idle_stems(candidates: Sequence[Row]) -> list[Row]:

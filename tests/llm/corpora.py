@@ -26,7 +26,7 @@ def edited(text: str, edits: int, seed: int) -> str:
 
 def documents(texts, first_id: int = 0) -> list[tuple]:
     """Rows of ``DOCUMENTS``."""
-    return [(i, text, ("en", "de")[i % 2], f"src{i % 3}", text and len(text) or 0) for i, text in enumerate(texts, first_id)]
+    return [(i, text, ("en", "de")[i % 2], f"src{i % 3}", len(text or "")) for i, text in enumerate(texts, first_id)]
 
 
 LONG_TEXT = prose(400_000, seed=-1)

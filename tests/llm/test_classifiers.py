@@ -19,8 +19,8 @@ def test_terms_match_through_disguises_but_not_inside_words_or_exceptions(corpus
     expected = {
         "what a LOSER!": ["loser"],
         "1o$3r": ["loser"],
-        "lоsеr": ["loser"],
-        "ｌｏ​ｓｅｒ": ["loser"],
+        "l\N{CYRILLIC SMALL LETTER O}s\N{CYRILLIC SMALL LETTER IE}r": ["loser"],
+        "ｌｏ\u200bｓｅｒ": ["loser"],
         "lósér$$$": ["loser"],
         "closer losers": [],
         "1d10tic": ["idiot*"],
@@ -73,7 +73,8 @@ def test_held_out_labels_teach_nothing(spark, sample_dir, tmp_path):
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
     flipped = F.when(in_fold(*TOXICITY_HELD_OUT), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     labels.withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
-    spark.read.parquet(f"{sample_dir}/documents.parquet").repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    docs.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
     assert toxicity_lexicon(spark, str(tmp_path)) == toxicity_lexicon(spark, sample_dir)
 
 

@@ -5,7 +5,6 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from orderloom.llm.components import connected_components
 from orderloom.llm.minhash import OddSketchMinHash, drop_near_duplicates, near_duplicate_classes
@@ -50,7 +49,8 @@ def test_dropping_keeps_one_of_each_class_also_without_broadcasts(corpus, texts,
     monkeypatch.setattr("orderloom.llm.frames.BROADCAST_ROWS", -1)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     kept = drop_near_duplicates(corpus(texts)).collect()
-    assert sorted((row.doc_id, row.text) for row in kept) == [(i, texts[i]) for i, _, _, keep in brute_force(texts, 5) if keep]
+    expected = [(i, texts[i]) for i, _, _, keep in brute_force(texts, 5) if keep]
+    assert sorted((row.doc_id, row.text) for row in kept) == expected
 
 
 def test_sketches_estimate_high_similarities_and_never_screen_out_a_link():
@@ -82,7 +82,7 @@ def test_a_flood_of_similar_members_costs_linear_work_in_bounded_tiles(spark):
 
         return similar
 
-    members = shared_groups(spark.range(20_000).select(F.lit(7).cast("long").alias("group"), "id", F.lit(1).alias("weight")))
+    members = shared_groups(spark.range(20_000).selectExpr("7L AS group", "id", "1 AS weight"))
     components = connected_components(spanning_links(members, all_but_a_few, 500))
     assert [tuple(row) for row in components.groupBy("component").count().collect()] == [(3, 19_997)]
     assert comparisons.value < 6 * 20_000

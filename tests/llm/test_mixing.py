@@ -32,7 +32,8 @@ def test_targets_equal_repeated_resharing(table, budget):
 
 
 def test_unlisted_sources_get_nothing(table):
-    found = source_targets(table(SOURCES, [("a", 50), ("b", 10), ("c", 30), (None, 10)]), named_weights({"a": 1, "b": 1}), 1, 3)
+    sources = table(SOURCES, [("a", 50), ("b", 10), ("c", 30), (None, 10)])
+    found = source_targets(sources, named_weights({"a": 1, "b": 1}), 1, 3)
     assert {row.source: row.target for row in found.collect()} == {"a": 70, "b": 30, "c": 0, None: 0}
 
 

@@ -29,7 +29,8 @@ def run(table, vectors, index=PivotIndex()):
 def test_recall_at_the_threshold_and_no_link_below_it(table):
     random = np.random.default_rng(0)
     base = directions(3000, random)
-    found = run(table, np.vstack([base, at_cosine(base[:2000], 0.9001, random), at_cosine(base[2000:], 0.8999, random)]))
+    above, below = at_cosine(base[:2000], 0.9001, random), at_cosine(base[2000:], 0.8999, random)
+    found = run(table, np.vstack([base, above, below]))
     links = np.array([row[1] for row in found])
     assert links.max() == 1 and links[:2000].mean() > 0.98
     assert not links[2000:3000].any()
@@ -65,5 +66,5 @@ def test_odd_vectors(table):
 
 def test_the_report_covers_every_vector(spark, sample_dir):
     report = reports.near_duplicate_embeddings(spark, sample_dir)
-    assert report.dtypes == [("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert report.schema.simpleString() == "struct<vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean>"
     assert report.count() == spark.read.parquet(f"{sample_dir}/embeddings.parquet").count()

@@ -40,14 +40,21 @@ PERSONAL_PATTERNS = {
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
 }
 SECRET_PATTERNS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 12),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        lambda match: len(match[2]) >= 12,
+    ),
     "access": (r"AKIA[A-Z0-9]+", lambda match: len(match[0]) >= 18),
     "hex": (r"[0-9a-f]+", lambda match: len(match[0]) >= 16),
 }
 
 
 def personal_by_patterns(text, patterns=PERSONAL_PATTERNS):
-    return [(kind, *m.span()) for kind, (pattern, valid) in patterns.items() for m in re.finditer(pattern, text) if valid(m)]
+    return [
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in patterns.items()
+        for match in filter(is_valid, re.finditer(pattern, text))
+    ]
 
 
 def secrets_by_patterns(text):
@@ -61,11 +68,12 @@ def texts_of(*fragments):
 @settings(deadline=None, database=None, max_examples=1500)
 @given(texts_of(*"@.+- ()aZé😀İ01:%", "a@b.c", ".1", "1.2.3.4", "256", "0000", "4111111111111111", "+49 30 ", "tel:"))
 def test_plain_personal_data_equals_the_patterns(text):
-    assert [span for span in scan_personal(text) if span.kind in personal_data.PLAIN_KINDS] == personal_by_patterns(text)
+    found = scan_personal(text)
+    assert [span for span in found if span.kind in personal_data.PLAIN_KINDS] == personal_by_patterns(text)
 
 
 @settings(deadline=None, database=None, max_examples=1500)
-@given(texts_of(*"=:'\" \né😀%\\Ａ\0", "ToKen", "api_key=", "ſecret", "AKIA", "ABCD1234", "abcdef01", "%3D", "&#65;", "\\x41"))
+@given(texts_of(*"=:'\" \né😀%\\Ａ\0", *"ToKen api_key= ſecret AKIA ABCD1234 abcdef01 %3D &#65; \\x41".split()))
 def test_plain_secrets_equal_the_patterns(text):
     found = scan_text(text)
     assert [span[:3] for span in found if span.kind in secret_scan.PLAIN_KINDS] == secrets_by_patterns(text)
@@ -132,12 +140,15 @@ def test_a_span_covers_only_the_secret_within_a_glued_and_wrapped_run():
 
 
 def test_full_width_and_invisible_characters_hide_nothing_and_plain_secrets_are_listed_once():
-    assert [span[:3] for span in scan_text("ｔｏ​ken＝MadeUpValue123")] == [("encoded_assign", 0, 21)]
+    assert [span[:3] for span in scan_text("ｔｏ\u200bken＝MadeUpValue123")] == [("encoded_assign", 0, 21)]
     assert [span.kind for span in scan_text(f"%41 {SECRET} %42")] == ["assign"]
 
 
 def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
-    monkeypatch.setattr(secret_scan, "unwrap", lambda text, *_: [Decoded("mirror", text[::-1], lambda *_: (0, len(text)))])
+    def mirror(text, *_):
+        return [Decoded("mirror", text[::-1], lambda *_: (0, len(text)))]
+
+    monkeypatch.setattr(secret_scan, "unwrap", mirror)
     assert [span[:3] for span in scan_text(SECRET[::-1])] == [("encoded_assign", 0, len(SECRET))]
 
 
@@ -149,7 +160,7 @@ def test_a_decompression_bomb_is_marked_and_hides_no_neighbour(name):
     assert found[0][1:3] == (0, len(bomb))
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "@", "a@", "+1(", ":", "%41 ", "token", "://a:", "A" * 70 + "\n", "%40"])
+@pytest.mark.parametrize("unit", [*"a1@:", "1.", "a@", "+1(", "%41 ", "token", "://a:", "A" * 70 + "\n", "%40"])
 def test_repetitive_texts_take_linear_time(unit):
     text, started = unit * (200_000 // len(unit)), time.process_time()
     scan_text(text)
@@ -160,7 +171,8 @@ def test_repetitive_texts_take_linear_time(unit):
 def test_redaction_reaches_the_end_of_a_long_text(corpus):
     docs = corpus([f"{LONG_TEXT} password=0123456789abcdef jo@example.org.", None, "clean"])
     redacted = [
-        [row.redacted_text for row in find(docs).orderBy("doc_id").collect()] for find in (find_secrets, find_personal_data)
+        [row.redacted_text for row in find(docs).orderBy("doc_id").collect()]
+        for find in (find_secrets, find_personal_data)
     ]
     assert redacted[0] == [f"{LONG_TEXT} [SECRET] jo@example.org.", None, "clean"]
     assert redacted[1] == [f"{LONG_TEXT} password=0123456789abcdef [PERSONAL].", None, "clean"]

@@ -19,7 +19,8 @@ def test_the_curve_visits_every_cell_once_by_single_steps(table, dimensions, bit
 
 
 def test_levels_are_scaled_ranks_for_any_ordered_type(table):
-    rows = [(None, 1e-9, date(2020, 1, 1)), ("a", 0.5, date(2020, 1, 1)), ("b", 7.0, None), ("é", 1e300, date(2021, 1, 1))]
+    early, late = date(2020, 1, 1), date(2021, 1, 1)
+    rows = [(None, 1e-9, early), ("a", 0.5, early), ("b", 7.0, None), ("é", 1e300, late)]
     values = table("name string, number double, day date", rows)
     levels = values.select(*quantise(values, values.columns, 3)).collect()
     assert list(map(tuple, levels)) == [(1, 1, 4), (3, 3, 4), (5, 5, 1), (7, 7, 7)]
