@@ -46,15 +46,18 @@ def order_etl_job(spark: SparkSession, raw_dir: str, output_dir: str | None = No
     model.materialize_shared(spark)
     master = materialize(model.master())
 
-    tables = {name: table(model, master) for name, table in EXPORTS.items()}
-    counted = {name: Observation() for name in tables}
-    exports.write_all({name: partial(tables[name].observe, counted[name], F.count("*").alias("rows")) for name in tables})
-    sizes = [(name, counted[name].get["rows"], len(table.columns)) for name, table in tables.items()]
-    write_summary(exports, run_figures(model, small_table(spark, sizes, _SIZES)))
+    def export(name: str) -> tuple[str, int, int]:
+        table, counted = EXPORTS[name](model, master), Observation()
+        exports.write(name, table.observe(counted, F.count("*").alias("rows")))
+        return name, counted.get["rows"], len(table.columns)
 
-    cells = {name: exports.read(name, dict.fromkeys(table.columns, "string")) for name, table in tables.items()}
-    described = {name: table_size(text, missing_cells=or_zero(F.sum(nulls_in_row(text)))) for name, text in cells.items()}
-    return stack_tables(described, "export_name")
+    def describe(name: str) -> DataFrame:
+        cells = exports.read(name, dict.fromkeys(EXPORTS[name](model, master).columns, "string"))
+        return table_size(cells, missing_cells=or_zero(F.sum(nulls_in_row(cells))))
+
+    sizes = run_concurrently(spark, {name: partial(export, name) for name in EXPORTS})
+    write_summary(exports, run_figures(model, small_table(spark, sizes.values(), _SIZES)))
+    return stack_tables({name: describe(name) for name in EXPORTS}, "export_name")
 
 
 def etl_run_summary(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:

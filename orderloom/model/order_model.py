@@ -78,8 +78,8 @@ class OrderModel:
         sources = {name: partial(self.without_free_text, name) for name in SOURCE_NAMES if name != "order_items"}
         self._stored = materialize_all(spark, sources)
         self._review_digests = self._stored.pop("reviews")
-        lookups = run_concurrently(spark, {"products": lambda: materialize(self.products), "sellers": lambda: self.sellers})
-        self.products = lookups["products"]
+        lookups = {"products": lambda: materialize(self.products), "locations": lambda: self.locations}
+        self.products = run_concurrently(spark, lookups)["products"]
         self.lines = self._stored["lines"] = materialize(self.lines)
         self._stored["order_items"] = self.lines.select(*TABLES["order_items"].columns)
 

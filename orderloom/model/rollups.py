@@ -50,7 +50,8 @@ def item_rollup(lines: DataFrame, measures: Collection[str]) -> DataFrame:
         totals["incomplete"] = F.max("product_has_missing_metadata")
     if mix:
         tallied = tally(lines, "order_id", sorted({ITEM_MIX[name] for name in mix}), **totals).groupBy("order_id")
-        orders = tallied.agg(*[F.sum(name).alias(name) for name in sums], F.max("max_price").alias("max_price"), *mix.values())
+        summed = [F.sum(name).alias(name) for name in sums]
+        orders = tallied.agg(*summed, F.max("max_price").alias("max_price"), *mix.values())
     else:
         orders = per_group(lines, "order_id", **totals)
     return orders.selectExpr(

@@ -3,38 +3,45 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.numeric import or_zero
 from orderloom.operators.joins import lookup_join
+from orderloom.operators.ranking import per_group
 from orderloom.runtime import materialize
 
 
+def _contenders(contents: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """Each item with every ``partner`` that could be among its best ``k``, and the baskets they have ``together``.
+
+    An item's largest basket isn't expanded: a partner from that basket alone shares just one, so it can only place
+    if it is among the basket's ``k + 1`` smallest items. For all other partners, that basket is one lookup.
+    """
+    partners, key = contents.withColumnRenamed("item", "partner"), [*items.columns, "partner"]
+    place = F.row_number().over(Window.partitionBy("basket").orderBy("partner"))
+    smallest = partners.withColumn("place", place).where(F.col("place") <= k + 1)
+    from_largest = items.join(smallest.withColumnRenamed("basket", "largest"), "largest").select(*key)
+    from_others = lookup_join(contents, items, "item").where("basket != largest").join(partners, "basket")
+
+    met = from_others.unionByName(from_largest, allowMissingColumns=True).where("item != partner")
+    pairs = met.groupBy(*key).agg(F.count("basket").alias("others"))
+    in_largest = partners.toDF("largest", "partner").withColumn("also", F.lit(1))
+    pairs = lookup_join(pairs, in_largest, ["largest", "partner"])
+    return pairs.withColumn("together", F.col("others") + or_zero("also"))
+
+
 def top_partners(contents: DataFrame, k: int) -> DataFrame:
     """From distinct rows ``(basket, item)``: ``item, partner, position, together, confidence, lift``.
 
-    An item's ``k`` partners are those that share most baskets with it, the smaller on a tie. Its largest basket
-    isn't expanded: a partner from that basket alone shares just one, so it can only place if it is among the
-    basket's ``k + 1`` smallest items. For all other partners, that basket is one lookup. Spark cuts both windows to
-    their first rows before it shuffles.
+    An item's ``k`` partners are those that share most baskets with it, the smaller on a tie. Spark cuts the
+    windows to their first rows before it shuffles, so neither a basket nor an item is gathered in one task.
     """
     contents = materialize(contents.toDF("basket", "item"))
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    per_item = lookup_join(contents, sizes, "basket").groupBy("item")
-    items = materialize(per_item.agg(F.count("*").alias("baskets"), F.max_by("basket", F.struct("size", "basket")).alias("largest")))
-
-    partners = contents.withColumnRenamed("item", "partner")
-    place = F.row_number().over(Window.partitionBy("basket").orderBy("partner"))
-    smallest = partners.withColumn("place", place).where(F.col("place") <= k + 1).withColumnRenamed("basket", "largest")
-    in_others = lookup_join(contents, items, "item").where("basket != largest").join(partners, "basket")
-    key = [*items.columns, "partner"]
-    met = in_others.select(*key, "basket").unionByName(items.join(smallest, "largest").select(*key), allowMissingColumns=True)
-    pairs = met.where("item != partner").groupBy(*key).agg(F.count("basket").alias("together"))
-    in_largest = partners.toDF("largest", "partner").withColumn("also", F.lit(1))
-    pairs = lookup_join(pairs, in_largest, ["largest", "partner"])
-    pairs = pairs.withColumn("together", F.col("together") + F.coalesce("also", F.lit(0)))
+    largest = F.max_by("basket", F.struct("size", "basket"))
+    items = per_group(lookup_join(contents, sizes, "basket"), "item", baskets=F.count("*"), largest=largest)
+    items = materialize(items)
 
     position = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("together"), "partner"))
-    best = pairs.withColumn("position", position).where(F.col("position") <= k)
-    shares = items.select(F.col("item").alias("partner"), (F.col("baskets") / sizes.agg(F.count("*")).scalar()).alias("share"))
-    confidence = F.col("together") / F.col("baskets")
-    return lookup_join(best, shares, "partner").select(
-        "item", "partner", "position", "together", confidence.alias("confidence"), (confidence / F.col("share")).alias("lift")
-    )
+    best = _contenders(contents, items, k).withColumn("position", position).where(F.col("position") <= k)
+    shares = items.select("item", F.col("baskets") / sizes.agg(F.count("*")).scalar()).toDF("partner", "share")
+    rates = ["together / baskets AS confidence", "together / baskets / share AS lift"]
+    return lookup_join(best, shares, "partner").selectExpr("item", "partner", "position", "together", *rates)

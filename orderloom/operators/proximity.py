@@ -37,7 +37,8 @@ def nearest_sites(places: DataFrame, sites: DataFrame, radius_km: float) -> Data
     while True:
         around = waiting.withColumn("step", F.explode(F.lit(_ADJACENT)))
         around = around.withColumn("cube", F.zip_with(_cube("lat", "lng", reach), "step", lambda own, step: own + step))
-        nearest = around.join(spots.withColumn("cube", _cube("site_lat", "site_lng", reach)), "cube").groupBy("place").agg(
+        pairs = around.join(spots.withColumn("cube", _cube("site_lat", "site_lng", reach)), "cube")
+        nearest = pairs.groupBy("place").agg(
             F.min(F.struct(km.alias("km"), "site")).alias("nearest"),
             F.sum(F.when(km <= radius_km, F.col("sites")).otherwise(0)).alias("sites_within"),
         )

@@ -208,7 +208,8 @@ def top_states_by_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Where demand is concentrated. Orders are counted before they meet their customer, so no key is hot."""
     model = OrderModel.open(spark, raw_dir)
     per_customer = model.master("customer_id", "is_delivered").where("is_delivered = 1").groupBy("customer_id").count()
-    return busiest_states(null_markers(per_customer.join(model.states("customer"), "customer_id", "left")), weight="count")
+    located = per_customer.join(model.states("customer"), "customer_id", "left")
+    return busiest_states(null_markers(located), weight="count")
 
 
 def scores_in_busiest_states(delivered: DataFrame, k: int = 10) -> DataFrame:

@@ -13,7 +13,11 @@ from orderloom.runtime import materialize
 from orderloom.sources.tables import ORDER_TIMES
 
 _PURCHASED, _APPROVED, _HANDED_OVER, _RECEIVED, _PROMISED = ORDER_TIMES
-_STEPS = {"approval": (_PURCHASED, _APPROVED), "handover": (_APPROVED, _HANDED_OVER), "transit": (_HANDED_OVER, _RECEIVED)}
+_STEPS = {
+    "approval": (_PURCHASED, _APPROVED),
+    "handover": (_APPROVED, _HANDED_OVER),
+    "transit": (_HANDED_OVER, _RECEIVED),
+}
 _ROUTE = ["primary_seller_state", "customer_state"]
 
 
@@ -36,9 +40,13 @@ def daily_backlog(master: DataFrame) -> DataFrame:
 
     handed_over = _reached(_HANDED_OVER, start, end)
     approved = _reached(_APPROVED, start, handed_over)
-    stages = {"awaiting_approval": (start, approved), "with_seller": (approved, handed_over), "in_transit": (handed_over, end)}
-    stays = F.array(*[F.struct(F.lit(name), *dates).cast("struct<stage: string, enters: date, leaves: date>") for name, dates in stages.items()])
-    staged = orders.select("customer_state", _PROMISED, cents("order_value").alias("cents"), F.inline(stays))
+    stays = F.stack(
+        F.lit(3),
+        *(F.lit("awaiting_approval"), start, approved),
+        *(F.lit("with_seller"), approved, handed_over),
+        *(F.lit("in_transit"), handed_over, end),
+    ).alias("stage", "enters", "leaves")
+    staged = orders.select("customer_state", _PROMISED, cents("order_value").alias("cents"), stays)
     staged = staged.where("enters < leaves").withColumn("due", _reached(_PROMISED, F.col("enters"), F.col("leaves")))
     events = staged.selectExpr(
         "customer_state",

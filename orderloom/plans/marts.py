@@ -195,4 +195,4 @@ def products_bought_together(spark: SparkSession, raw_dir: str, partners: int =
     model = OrderModel.open(spark, raw_dir)
     lines = model.distinct_values("order_items", "order_id", "product_id").dropna()
     pairs = top_partners(lookup_join(lines, model.delivered("order_id"), "order_id", "left_semi"), partners)
-    return pairs.withColumnsRenamed({"item": "product_id", "partner": "partner_product_id", "together": "orders_together"})
+    return pairs.toDF("product_id", "partner_product_id", "position", "orders_together", "confidence", "lift")

@@ -130,7 +130,7 @@ def master_preview(spark: SparkSession, raw_dir: str, rows: int = 10) -> DataFra
 
 
 def sample_cells(table: DataFrame, key: str, rows: int) -> DataFrame:
-    """One row per cell of the ``rows`` with the smallest ``key``, in the value column of its type, with the table's size."""
+    """The cells of the ``rows`` with the smallest ``key``, each in the column of its type, and the table's size."""
     slots = {"text_value": "string", "number_value": "double", "time_value": "timestamp_ntz"}
 
     def cell(name: str, data_type: str) -> str:

@@ -129,10 +129,12 @@ class StoredTable:
         return self.spark.read.schema(schema_of(commit.columns)).parquet(*paths)
 
     def _partitions(self, commit: Commit, labels: Collection[str] | None = None) -> DataFrame:
-        return self._scan(commit, [folder for label, folder in commit.folders.items() if labels is None or label in labels])
+        folders = [folder for label, folder in commit.folders.items() if labels is None or label in labels]
+        return self._scan(commit, folders)
 
     def _newest_appended(self, commit: Commit) -> DataFrame:
-        batches = [self._scan(commit, [folder]).withColumn("_turn", F.lit(turn)) for turn, folder in enumerate(commit.appended)]
+        turns = enumerate(commit.appended)
+        batches = [self._scan(commit, [folder]).withColumn("_turn", F.lit(turn)) for turn, folder in turns]
         newest = F.max_by(F.struct(*commit.columns), "_turn").alias("_row")
         return union_all(batches).groupBy(commit.key).agg(newest).select("_row.*")
 

@@ -21,7 +21,12 @@ _ARROW_TYPES = {
     MONEY: pa.decimal128(18, 2),
 }
 
-LINE_ENDINGS = {"LF": ("\n",), "CRLF": ("\r\n",), "LF first": ("\n", "\r\n", "\r\n"), "CRLF first": ("\r\n", "\n", "\n")}
+LINE_ENDINGS = {
+    "LF": ("\n",),
+    "CRLF": ("\r\n",),
+    "LF first": ("\n", "\r\n", "\r\n"),
+    "CRLF first": ("\r\n", "\n", "\n"),
+}
 
 STATES = ["SP", "SP", "SP", "SP", "RJ", "RJ", "MG", "sp"]
 CITIES = ["são paulo", "sao paulo", 'vila "nova", sul', "two\nlines", "a\rb", "back\\", "#1", "\uff5e", "\U0001f600"]

@@ -76,7 +76,11 @@ def shop(tmp_path_factory) -> str:
 
 # Each report, the columns shown of it (all if none are named), and its rows.
 WORKED_OUT = [
-    (kpis.kpi_monthly, "", [("2024-01", 180.0, 3, 60.0, 0.3333, 2.0, 5.3333), ("2024-02", 20.0, 1, 20.0, 0.0, 4.0, 6.0)]),
+    (
+        kpis.kpi_monthly,
+        "",
+        [("2024-01", 180.0, 3, 60.0, 0.3333, 2.0, 5.3333), ("2024-02", 20.0, 1, 20.0, 0.0, 4.0, 6.0)],
+    ),
     (kpis.kpi_by_category, "", [("toys", 150.0, 3, 50.0, 3.0, 0.0, 4.0), ("books", 50.0, 1, 50.0, 1.0, 1.0, 10.0)]),
     (kpis.kpi_by_state, "", [("SP", 3, 180.0, 60.0, 2.0, 0.3333, 5.3333), ("RJ", 1, 20.0, 20.0, 4.0, 0.0, 6.0)]),
     (
@@ -92,9 +96,17 @@ WORKED_OUT = [
     (exploration.payment_summary, "", [("credit_card", 2, 75.0), ("boleto", 1, 30.0)]),
     (exploration.top_states_by_orders, "", [(1, "SP", 3, 75.0), (2, "RJ", 1, 25.0)]),
     (marts.category_item_sales, "", [("toys", 4, 3, 90.0, 150.0, 60.0), ("books", 2, 2, 110.0, 50.0, -60.0)]),
-    (marts.seller_scorecard, "", [("s1", "SP", 4, 90.0, 2, 3, 0.0, 3.0, 10 / 3), ("s2", "SP", 2, 110.0, 1, 2, 0.5, 3.0, 4.0)]),
+    (
+        marts.seller_scorecard,
+        "",
+        [("s1", "SP", 4, 90.0, 2, 3, 0.0, 3.0, 10 / 3), ("s2", "SP", 2, 110.0, 1, 2, 0.5, 3.0, 4.0)],
+    ),
     (marts.shipping_lane_performance, "", [("SP", "SP", 4, 0.0, 4.0, 0.25), ("SP", "RJ", 1, DEGREE_KM, 6.0, 0.0)]),
-    (marts.customer_value_profile, "", [("ann", 3, 0, 150.0, day(1), day(35), 0, 0), ("bob", 1, 1, 50.0, day(28), day(28), 7, 1)]),
+    (
+        marts.customer_value_profile,
+        "",
+        [("ann", 3, 0, 150.0, day(1), day(35), 0, 0), ("bob", 1, 1, 50.0, day(28), day(28), 7, 1)],
+    ),
     (marts.cohort_retention, "", [("2024-01", "2024-01", 2, 180.0, 1.0), ("2024-01", "2024-02", 1, 20.0, 0.5)]),
     (
         marts.daily_state_trend,
@@ -149,14 +161,14 @@ def test_headlines(spark, shop):
 
 
 def test_the_cube_counts_a_person_once_in_every_cell(spark, shop):
-    cube = kpis.kpi_drilldown_cube(spark, shop).where("grain IN ('total', 'state+product_category')").drop("grain", "month")
+    cube = kpis.kpi_drilldown_cube(spark, shop).where("grain IN ('total', 'state+product_category')")
     expected = [
         (None, None, 4, 2, 200.0, 50.0, 0.25, 2.5, 5.5),
         ("SP", "toys", 2, 1, 130.0, 65.0, 0.0, 2.5, 3.0),
         ("SP", "books", 1, 1, 50.0, 50.0, 1.0, 1.0, 10.0),
         ("RJ", "toys", 1, 1, 20.0, 20.0, 0.0, 4.0, 6.0),
     ]
-    assert_same_rows(cube, expected)
+    assert_same_rows(cube.drop("grain", "month"), expected)
 
 
 def test_the_backlog_follows_orders_through_their_stages(spark, shop):
@@ -174,14 +186,15 @@ def test_the_backlog_follows_orders_through_their_stages(spark, shop):
 def test_the_gate_quarantines_with_reasons_and_can_run_again(spark, shop, tmp_path):
     release.master_quality_gate(spark, shop, str(tmp_path))
     outcomes = release.release_export(spark, str(tmp_path)).drop("order_value")
-    assert_same_rows(outcomes, [*[(name, "released", None) for name in "abcde"], ("f", "quarantined", "payment_type_primary")])
+    released = [(name, "released", None) for name in "abcde"]
+    assert_same_rows(outcomes, [*released, ("f", "quarantined", "payment_type_primary")])
     failures = dict(scan_csv(spark, str(tmp_path / release.FAILURES)).collect())
     assert failures == dict.fromkeys(release.dictionary_rules(), 0) | {"payment_type_primary": 1}
 
 
 def test_clean_table_samples_show_the_first_rows_of_each_table(spark, odd_dir, empty_dir):
-    expected = []
-    for name in ("customers_clean", "sellers_clean", "products_clean", "order_items_rollup", "payments_rollup", "reviews_rollup"):
+    expected, cleaned = [], ("customers_clean", "sellers_clean", "products_clean")
+    for name in (*cleaned, "order_items_rollup", "payments_rollup", "reviews_rollup"):
         table = getattr(tables, name)(spark, odd_dir)
         rows = sorted(rows_of(table), key=lambda row: row[0])
         for position, row in enumerate(rows[:3], 1):
@@ -215,7 +228,8 @@ def test_a_delivery_time_is_an_outlier_only_for_its_own_state(spark, tmp_path):
 
 def test_the_promise_shift_is_the_least_that_reaches_the_target(spark, raw_dir):
     gaps = defaultdict(list)
-    for _, state, gap in OrderModel.open(spark, raw_dir).delivered("customer_state", "estimated_delivery_gap_days").dropna().collect():
+    orders = OrderModel.open(spark, raw_dir).delivered("customer_state", "estimated_delivery_gap_days")
+    for _, state, gap in orders.dropna().collect():
         gaps[state].append(gap)
     shifts = dict(promises.delivery_promise_by_state(spark, raw_dir).select("customer_state", "shift_days").collect())
     assert shifts.keys() == gaps.keys()

@@ -120,7 +120,11 @@ def test_a_late_update_takes_its_place_in_the_history(spark, tmp_path):
         raw_dir = write_parquet(tmp_path / f"raw{run}", {"orders": [order("a", "shipped")], "order_updates": updates})
         versions = history.order_version_history(spark, raw_dir, str(tmp_path / "output"))
         assert versions.count() == (3 if run else 1)
-    expected = [(1, "shipped", None, first, False), (2, "canceled", first, second, False), (3, "shipped", second, None, True)]
+    expected = [
+        (1, "shipped", None, first, False),
+        (2, "canceled", first, second, False),
+        (3, "shipped", second, None, True),
+    ]
     assert_same_rows(versions.select("version", "order_status", "valid_from", "valid_to", "is_current"), expected)
     assert_same_rows(history.orders_as_of(versions, first).select("order_status"), [("canceled",)])
     assert StoredTable(spark, f"{tmp_path}/output/stored/order_history").latest().version == 3

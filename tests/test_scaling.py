@@ -73,7 +73,7 @@ def test_a_giant_basket_is_not_expanded_into_pairs(spark):
     giant = spark.range(100_000).selectExpr("0L AS basket", "id")
     partners = top_partners(giant.union(spark.sql("VALUES (1L, 500L), (1L, 900L)")), 2)
     assert partners.count() == 200_000
-    assert sorted(rows_of(partners.where("item = 500").select("position", "partner", "together"))) == [(1, 900, 2), (2, 0, 1)]
+    assert sorted(row[1:4] for row in partners.where("item = 500").collect()) == [(0, 2, 1), (900, 1, 2)]
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])

@@ -117,6 +117,7 @@ def test_each_streamed_file_is_bound_by_its_own_header_and_may_not_exceed_it(spa
 
 
 def test_signed_zeros_are_one_value_as_in_a_batch(spark, tmp_path):
-    raw_dir = write_parquet(tmp_path / "raw", {"geolocation": [(1, lat, 5.0, "town", "SP") for lat in (0.0, -0.0, 3.0)]})
+    points = [(1, lat, 5.0, "town", "SP") for lat in (0.0, -0.0, 3.0)]
+    raw_dir = write_parquet(tmp_path / "raw", {"geolocation": points})
     for lookup in (jobs.stream_geo_lookup(spark, raw_dir).drop("point_count"), reports.geo_lookup(spark, raw_dir)):
         assert_same_rows(lookup, [(1, 1.5, 5.0, "town", "SP")])
