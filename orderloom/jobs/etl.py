@@ -12,7 +12,7 @@ from orderloom.model import OrderModel
 from orderloom.model.order_model import only_delivered
 from orderloom.operators.profiling import nulls_in_row, table_size
 from orderloom.operators.reshaping import stack_tables
-from orderloom.runtime import materialize, scratch_scope, small_table
+from orderloom.runtime import materialize, run_concurrently, scratch_scope, small_table
 from orderloom.sources.exports import ExportFolder
 from orderloom.sources.raw import RawFolder
 
