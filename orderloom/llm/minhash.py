@@ -162,7 +162,13 @@ def _components(docs: DataFrame, signatures: DataFrame, scheme: OddSketchMinHash
     weights = usable.select("id", (F.col("bytes").cast("long") + ROW_OVERHEAD_BYTES).alias("weight"))
     suspects = materialize(shared_groups(join_by_id(weights, clusters.toDF("id", "group"), "id", "inner")))
     texts = join_by_id(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), suspects, "id", "inner")
-    return connected_components(spanning_links(texts, scheme.confirm, scheme.block_bytes).union(copies))
+
+    def by_bucket(members: DataFrame) -> DataFrame:
+        """A vast cluster of mostly dissimilar texts, such as a chain of revisions, is cheaper band by band."""
+        postings = members.join(usable, "id").select(F.explode("bands").alias("group"), "id", "weight", "label")
+        return shared_groups(postings, distinct="label").join(members.select("id", "text"), "id")
+
+    return connected_components(spanning_links(texts, scheme.confirm, scheme.block_bytes, by_bucket).union(copies))
 
 
 def near_duplicate_classes(docs: DataFrame, scheme: OddSketchMinHash = OddSketchMinHash()) -> DataFrame:

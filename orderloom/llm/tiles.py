@@ -12,6 +12,8 @@ from orderloom.llm.frames import runs, shuffle_partitions
 from orderloom.operators.joins import lookup_join
 from orderloom.runtime import materialize
 
+MAX_LOOSE_BLOCKS = 32
+
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Matcher = Callable[[pa.Table, np.ndarray], PairTest]
 """Given rows and the bounds of their tiles, a test of which pairs of row numbers, each within a tile, are similar."""
@@ -103,41 +105,64 @@ def _within_blocks(members: DataFrame, block_weight: int) -> DataFrame:
     return placed.withColumns({"low": F.col("block"), "high": F.col("block")})
 
 
-def _across_blocks(members: DataFrame, links: DataFrame, block_weight: int) -> DataFrame:
-    """The tiles in which the members outside a group's heaviest class meet each other and that class."""
-    labels = links.groupBy("group", F.col("a").alias("id")).agg(F.min("b").alias("label"))
-    labelled = members.join(labels, ["group", "id"], "left").withColumn("label", F.coalesce("label", "id"))
-    classes = labelled.groupBy("group", "label").agg(F.sum("weight").alias("core_weight"))
-    cores = classes.groupBy("group").agg(F.max(F.struct("core_weight", F.col("label").alias("core"))).alias("top"))
-    rows = lookup_join(labelled, cores.select("group", "top.*"), "group").where("core_weight < group_weight")
-
-    loose, draw = F.col("label") != F.col("core"), F.xxhash64("id")
-    loose_blocks = _blocks(F.col("group_weight") - F.col("core_weight"), block_weight)
-    core_blocks = _blocks(F.col("core_weight"), block_weight)
-    block = F.when(loose, F.pmod(draw, loose_blocks)).otherwise(loose_blocks + F.pmod(draw, core_blocks))
-    partners = F.sequence(F.lit(0).cast("long"), loose_blocks + F.when(loose, core_blocks).otherwise(0) - 1)
-    placed = rows.withColumns({"leads": loose, "block": block, "partner": F.explode(partners)})
+def with_cores(labelled: DataFrame, block_weight: int) -> DataFrame:
+    """Mark the members that are ``loose``: outside their group's core, its heaviest class of equal ``label``.
+
+    Also adds the numbers of ``loose_blocks`` and ``core_blocks``. Groups that are all core are left out.
+    """
+    classes = labelled.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
+    cores = classes.groupBy("group").agg(
+        F.max_by("label", F.struct("weight", "label")).alias("core"),
+        _blocks(F.max("weight"), block_weight).alias("core_blocks"),
+        _blocks(F.sum("weight") - F.max("weight"), block_weight).alias("loose_blocks"),
+    )
+    members = lookup_join(labelled, materialize(cores.where("loose_blocks > 0")), "group", "inner")
+    return members.withColumn("loose", F.col("label") != F.col("core"))
+
+
+def around_cores(members: DataFrame) -> DataFrame:
+    """The tiles in which the loose members of :func:`with_cores` meet each other and the core, two blocks to each."""
+    loose, loose_blocks, draw = F.col("loose"), F.col("loose_blocks"), F.xxhash64("id")
+    block = F.when(loose, F.pmod(draw, loose_blocks)).otherwise(loose_blocks + F.pmod(draw, "core_blocks"))
+    partners = F.sequence(F.lit(0).cast("long"), loose_blocks + F.when(loose, F.col("core_blocks")).otherwise(0) - 1)
+    placed = members.withColumns({"leads": loose, "block": block, "partner": F.explode(partners)})
     return placed.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
 
 
-def shared_groups(postings: DataFrame) -> DataFrame:
-    """The postings ``(group, id, weight)`` of groups with several members, with the total ``group_weight``."""
-    groups = postings.groupBy("group").agg(F.sum("weight").alias("group_weight"), F.count("*").alias("members"))
-    return lookup_join(postings, groups.where("members > 1").drop("members"), "group", "inner")
+def shared_groups(postings: DataFrame, distinct: str = "id") -> DataFrame:
+    """The postings ``(group, id, weight)`` of groups with several ``distinct`` values, with the ``group_weight``."""
+    is_shared = F.min(distinct) < F.max(distinct)
+    groups = postings.groupBy("group").agg(F.sum("weight").alias("group_weight"), is_shared.alias("is_shared"))
+    return lookup_join(postings, groups.where("is_shared").drop("is_shared"), "group", "inner")
 
 
-def spanning_links(members: DataFrame, matcher: Matcher, block_weight: int) -> DataFrame:
+def spanning_links(
+    members: DataFrame,
+    matcher: Matcher,
+    block_weight: int,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links ``(a, b)`` that connect exactly the ids which all similar pairs within a group would connect.
 
     ``members`` is the result of :func:`shared_groups` with the columns that ``matcher`` reads. A group is hashed
     into blocks of about ``block_weight``, each solved alone. Where it took several, the members left outside its
     heaviest class then meet all others, two blocks to a tile. A flood of near copies therefore costs linear work,
     and only members that really differ are compared with everyone, inside tasks and spread over the cluster.
+
+    The members of groups with more than ``MAX_LOOSE_BLOCKS`` are first passed to ``regroup``, if given, which must
+    deal them into finer groups that still bring every similar pair together.
     """
     members = materialize(members)
     links = _link_tiles(_within_blocks(members, block_weight), matcher, block_weight)
     crowded = members.where(F.col("group_weight") > block_weight)
-    if not crowded.isEmpty():
-        links = materialize(links)
-        links = links.union(_link_tiles(_across_blocks(crowded, links, block_weight), matcher, block_weight))
-    return links.select("a", "b")
+    if crowded.isEmpty():
+        return links.drop("group")
+
+    links = materialize(links)
+    labels = links.groupBy("group", F.col("a").alias("id")).agg(F.min("b").alias("root"))
+    labelled = crowded.join(labels, ["group", "id"], "left").withColumn("label", F.coalesce("root", "id"))
+    unsettled, links = with_cores(labelled, block_weight), links.drop("group")
+    if regroup and not (sprawling := unsettled.where(F.col("loose_blocks") > MAX_LOOSE_BLOCKS)).isEmpty():
+        links = links.union(spanning_links(regroup(sprawling), matcher, block_weight))
+        unsettled = unsettled.where(F.col("loose_blocks") <= MAX_LOOSE_BLOCKS)
+    return links.union(_link_tiles(around_cores(unsettled), matcher, block_weight).drop("group"))

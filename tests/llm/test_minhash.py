@@ -45,6 +45,15 @@ def test_classes_equal_brute_force(corpus, texts, scheme):
     assert found == brute_force(texts, scheme.shingle_words)
 
 
+def test_a_sprawling_cluster_is_confirmed_band_by_band(corpus, texts, monkeypatch):
+    monkeypatch.setattr("orderloom.llm.tiles.MAX_LOOSE_BLOCKS", 3)
+    revisions = [prose(200, 4)]
+    for step in range(150):
+        revisions.append(edited(revisions[-1], 12 if step % 40 == 0 else 8, 1000 + step))
+    found = near_duplicate_classes(corpus(texts + revisions), OddSketchMinHash(2, block_bytes=15_000))
+    assert sorted(map(tuple, found.collect())) == brute_force(texts + revisions, 2)
+
+
 def test_dropping_keeps_one_of_each_class_also_without_broadcasts(corpus, texts, monkeypatch, configure):
     monkeypatch.setattr("orderloom.llm.frames.BROADCAST_ROWS", -1)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
