@@ -8,7 +8,7 @@
 A corpus has several n-grams per word, and a Spark row for each would outweigh it many times. The documents are
 therefore dealt into shards; each shard sums its own n-grams, which also disarms the frequent ones, and sends those
 of one bucket as one row of packed keys. A shard is decided by the documents alone, so a retried task gives the same
-rows. Nothing is broadcast, and the driver sees one number, the size of the corpus.
+rows. Nothing is broadcast, and only one number is collected, the size of the corpus.
 """
 
 import math

@@ -18,15 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.components import connected_components, smallest_reachable
-from orderloom.llm.frames import one_row_per_id
-from orderloom.llm.tiles import map_tiles
+from orderloom.llm.frames import join_by_id, one_row_per_id
+from orderloom.llm.tiles import around_cores, map_tiles, with_cores
 from orderloom.operators.joins import lookup_join
 from orderloom.runtime import materialize
 
 MIN_PIVOTS, MAX_PIVOTS = 256, 16_384
 
 _SCORES_AT_ONCE = 2_000_000
-_LIST = ["length", "pivot", "part"]
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -45,7 +44,7 @@ class PivotIndex:
 
     Pivots are random directions. A pair's chance to be found therefore depends on its angle alone, whereas pivots
     drawn from the data would crowd into a large group of near copies and tear it apart. ``block_rows`` sizes the
-    work of a task and doesn't affect the result.
+    work of a task and loses no candidate.
     """
 
     threshold: float = 0.9
@@ -93,13 +92,18 @@ class PivotIndex:
         return chosen & (owned == 2)
 
     def link_tiles(self, rows: pa.Table, bounds: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
-        """For each vector with links in a tile, how many vectors they stand for and one that it is connected with."""
+        """For each vector with links in a tile, how many vectors they stand for and one that it is connected with.
+
+        Vectors with the same ``label`` are known to be linked, and aren't counted again.
+        """
         for start, stop in pairwise(bounds):
             tile = rows[start:stop]
             pivot, part, low, high = (tile[name][0].as_py() for name in ("pivot", "part", "low", "high"))
             left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
             nearest = pc.list_flatten(tile["nearest"]).to_numpy().reshape(len(tile), -1)
             candidates = self._candidates(nearest[left], nearest[right], pivot, part, parts)
+            labels = tile["label"].to_numpy()
+            candidates &= labels[left, None] != labels[right]
             candidates = np.triu(candidates, 1) if low == high else candidates
             if not candidates.any():
                 continue
@@ -121,38 +125,65 @@ def _is_comparable(vector: Column) -> Column:
 
 
 def _postings(described: DataFrame, listed: int, parts: int) -> DataFrame:
-    """Each vector once per ``(pivot, part)``: a listed pivot, and the part in which a higher listed one falls."""
+    """Each vector once per list ``group``: a listed ``pivot``, and the ``part`` in which a higher listed one falls."""
     heads = described.withColumn("pivot", F.explode(F.slice("nearest", 1, listed)))
     higher = F.filter(F.slice("nearest", 1, listed), lambda other: other > F.col("pivot"))
-    return heads.withColumn("part", F.explode(F.array_distinct(F.transform(higher, lambda other: other % parts))))
+    lists = heads.withColumn("part", F.explode(F.array_distinct(F.transform(higher, lambda other: other % parts))))
+    group = (F.col("length").cast("long") * MAX_PIVOTS + F.col("pivot")) * MAX_PIVOTS + F.col("part")
+    return lists.withColumns({"group": group, "weight": F.lit(1)})
+
+
+def _dot(left: str, right: str) -> Column:
+    return F.expr(f"aggregate(zip_with({left}, {right}, (x, y) -> double(x) * double(y)), 0D, (sum, x) -> sum + x)")
 
 
-def _tiles(postings: DataFrame, block_rows: int) -> DataFrame:
-    """Each posting once per tile ``(low, high)`` of its list that its ``block`` takes part in."""
-    sizes = postings.groupBy(*_LIST).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    sized = postings.join(materialize(sizes.where("blocks > 1")), _LIST, "left").fillna({"blocks": 1})
-    partners = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    placed = sized.withColumns({"block": F.pmod(F.xxhash64("id"), "blocks"), "partner": partners})
-    tiles = placed.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    return tiles.drop("blocks", "partner")
+def _balls(described: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """``(a, b, links)`` for the floods of near copies in the postings of ``crowded`` lists, without comparing them.
+
+    Each vector looks to the centre of its longest list. Those within half the linking angle of one centre are all
+    linked with each other, by the triangle inequality. ``b`` is the smallest id among them.
+    """
+    homes = crowded.groupBy("id").agg(F.max_by("group", F.struct("group_weight", "group")).alias("home"))
+    members = described.where("norm BETWEEN 1e-100 AND 1e100").join(homes, "id")
+    axes = members.select("home", "norm", F.posexplode("vector").alias("axis", "x")).groupBy("home", "axis")
+    # Whole numbers add up to the same centre in any order.
+    sums = axes.agg(F.sum(F.floor(F.col("x") / F.col("norm") * 2**20)).alias("x"))
+    centres = sums.groupBy("home").agg(F.sort_array(F.collect_list(F.struct("axis", "x")))["x"].alias("centre"))
+
+    cosine = F.try_divide(_dot("vector", "centre"), F.col("norm") * F.sqrt(_dot("centre", "centre")))
+    inside = lookup_join(members, centres, "home").where(cosine > math.sqrt((1 + threshold) / 2) + 1e-9)
+    inside = materialize(inside.select("id", "copies", "home"))
+    balls = inside.groupBy("home").agg(F.min("id").alias("b"), F.sum("copies").alias("vectors"))
+    return materialize(lookup_join(inside, balls, "home").selectExpr("id AS a", "b", "vectors - copies AS links"))
 
 
 def _links(distinct: DataFrame, index: PivotIndex) -> DataFrame:
-    """The rows of :meth:`PivotIndex.link_tiles` for all lists.
+    """Rows ``(a, b, links)``: ``a`` is connected with ``b``, and has so many of its links counted in this row.
 
     Pivots grow with the root of the table. Beyond that, lists are kept near one block by splitting them into parts
-    by a second shared pivot, which posts a vector to at most ``listed ** 2 / 2`` lists. Only a list that is still
-    too long, as one of many near copies is, is cut into blocks that meet two by two.
+    by a second shared pivot, which posts a vector to at most ``listed ** 2 / 2`` lists. A list that is still too
+    long is cut into blocks that meet two by two, except that a flood's ball needn't meet itself.
     """
     vectors = distinct.count()
     pivots = min(max(MIN_PIVOTS, 8 * math.isqrt(vectors)), MAX_PIVOTS)
     blocks_per_list = vectors * index.listed / pivots / index.block_rows
     parts = 1 if blocks_per_list <= 1 else min(pivots, math.ceil(blocks_per_list * index.listed))
     nearest = F.arrow_udf(lambda column: index.permutations(column, pivots), "array<smallint>")("vector")
-    described = materialize(distinct.drop("digest").withColumns({"length": F.size("vector"), "nearest": nearest}))
-    tiles = _tiles(_postings(described, index.listed, parts), index.block_rows)
+    features = {"length": F.size("vector"), "norm": F.sqrt(_dot("vector", "vector")), "nearest": nearest}
+    described = materialize(distinct.drop("digest").withColumns(features))
+
+    postings = _postings(described, index.listed, parts)
+    lengths = postings.groupBy("group").agg(F.count("*").alias("group_weight"))
+    crowded = materialize(lengths.where(F.col("group_weight") > index.block_rows))
+    balls = _balls(described, postings.join(crowded, "group"), index.threshold)
+    labelled = join_by_id(described, balls.selectExpr("a AS id", "b AS label"), "id", "left")
+    postings = _postings(labelled.withColumn("label", F.coalesce("label", "id")), index.listed, parts)
+
+    whole = postings.join(crowded, "group", "left_anti").withColumns(dict.fromkeys(["block", "low", "high"], F.lit(0)))
+    cut = around_cores(with_cores(postings.join(crowded, "group"), index.block_rows)).select(whole.columns)
     solve = partial(index.link_tiles, parts=parts)
-    return map_tiles(tiles, [*_LIST, "low", "high"], ["id"], solve, "a long, b long, links long")
+    found = map_tiles(whole.union(cut), ["group", "low", "high"], ["id"], solve, "a long, b long, links long")
+    return found.union(balls)
 
 
 def near_duplicate_vectors(embeddings: DataFrame, index: PivotIndex = PivotIndex()) -> DataFrame:

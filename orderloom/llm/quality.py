@@ -132,8 +132,8 @@ def train_quality_model(
 ) -> ByteConvNet:
     """Fit the network to at most ``max_examples`` documents that ``labels[column]`` marks 0 or 1.
 
-    Each gives at most ``chunks_per_example`` chunks, spread evenly from its start to its end, which bounds what the
-    driver holds: 16 MB by default. Null labels and ids are skipped; without examples, every text scores one half.
+    Each gives at most ``chunks_per_example`` chunks, spread evenly from its start to its end, which bounds what is
+    collected: 16 MB by default. Null labels and ids are skipped; without examples, every text scores one half.
     """
 
     def spread_chunks(texts: pa.Array) -> dict:

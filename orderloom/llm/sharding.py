@@ -70,7 +70,7 @@ def _level_of(value: Column, steps: Sequence[tuple[int, Column]]) -> Column:
 def quantise(docs: DataFrame, columns: Sequence[str], bits: int) -> list[Column]:
     """For each column, its value's rank among all rows, scaled to below ``2 ** bits``. Null ranks first.
 
-    Ranks are exact and come from one frequency table. Only the first value of each level reaches the driver.
+    Ranks are exact and come from one frequency table. Only the first value of each level is collected.
     """
     values = {f"value_{axis}": F.col(quoted(name)) for axis, name in enumerate(columns)}
     stacked = docs.select(*(value.alias(name) for name, value in values.items()), F.lit(1).alias("rows"))

@@ -53,6 +53,22 @@ def test_counts_and_classes_equal_brute_force_with_a_hot_group(table, block_rows
     assert run(table, vectors, PivotIndex(block_rows=block_rows)) == expected
 
 
+def test_a_flood_of_distinct_near_copies_is_counted_without_its_pairs(spark, table):
+    cells = spark.sparkContext.accumulator(0)
+
+    class Counting(PivotIndex):
+        def _candidates(self, left, right, *where):
+            cells.add(len(left) * len(right))
+            return super()._candidates(left, right, *where)
+
+    random = np.random.default_rng(2)
+    base = directions(100, random)
+    flood, fringe = at_cosine(base[[0] * 20_000], 0.995, random), at_cosine(base[:1], 0.95, random)
+    found = run(table, np.vstack([base, flood, fringe]), Counting())
+    assert {row[1:3] for row in found[:1] + found[100:]} == {(20_001, 0)}
+    assert 0 < cells.value < 20_000**2 / 100
+
+
 def test_odd_vectors(table):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [*enumerate(unusable * 2), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300])]
