@@ -1,7 +1,7 @@
 """A quality classifier that reads raw bytes: a small convolutional network in NumPy.
 
 A text is covered by overlapping chunks. Learned filters slide over each chunk and are max-pooled, a hidden layer
-judges the chunk, and the mean over all chunks gives one probability. Scoring shuffles nothing.
+rates the chunk, and the mean over all chunks gives one probability. Scoring shuffles nothing.
 """
 
 from dataclasses import dataclass, fields

@@ -131,6 +131,5 @@ def shard_manifest(sharded: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new Parquet folder with a subfolder per shard, whose files hold runs of slots in order."""
-    ordered = materialize(sharded).repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+    """Write a new Parquet folder with a subfolder per shard, sorted by slot. A large shard gets several files."""
+    sharded.hint("rebalance", "shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
