@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.numeric import or_zero
@@ -12,7 +12,7 @@ from orderloom.model import OrderModel
 from orderloom.model.order_model import only_delivered
 from orderloom.operators.profiling import nulls_in_row, table_size
 from orderloom.operators.reshaping import stack_tables
-from orderloom.runtime import materialize, run_concurrently, scratch_scope, small_table
+from orderloom.runtime import materialize, run_concurrently, scratch_scope
 from orderloom.sources.exports import ExportFolder
 from orderloom.sources.raw import RawFolder
 
@@ -31,8 +31,6 @@ EXPORTS: dict[str, Callable[[OrderModel, DataFrame], DataFrame]] = {
     "geo_lookup": lambda model, master: model.locations,
 }
 
-_SIZES = "export_name string, row_count bigint, column_count int"
-
 
 @scratch_scope()
 def order_etl_job(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,19 +43,14 @@ def order_etl_job(spark: SparkSession, raw_dir: str, output_dir: str | None = No
     model = OrderModel.open(spark, raw_dir, trust_keys=False)
     model.materialize_shared(spark)
     master = materialize(model.master())
-
-    def export(name: str) -> tuple[str, int, int]:
-        table, counted = EXPORTS[name](model, master), Observation()
-        exports.write(name, table.observe(counted, F.count("*").alias("rows")))
-        return name, counted.get["rows"], len(table.columns)
+    written = exports.write_all({name: partial(table, model, master) for name, table in EXPORTS.items()})
+    _summarise(exports, model, master)
 
     def describe(name: str) -> DataFrame:
-        cells = exports.read(name, dict.fromkeys(EXPORTS[name](model, master).columns, "string"))
+        cells = exports.read(name, dict.fromkeys(written[name].columns, "string"))
         return table_size(cells, missing_cells=or_zero(F.sum(nulls_in_row(cells))))
 
-    sizes = run_concurrently(spark, {name: partial(export, name) for name in EXPORTS})
-    write_summary(exports, run_figures(model, small_table(spark, sizes.values(), _SIZES)))
-    return stack_tables({name: describe(name) for name in EXPORTS}, "export_name")
+    return stack_tables(run_concurrently(spark, {name: partial(describe, name) for name in EXPORTS}), "export_name")
 
 
 def etl_run_summary(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,7 +58,10 @@ def etl_run_summary(spark: SparkSession, raw_dir: str, output_dir: str | None =
     RawFolder(spark, raw_dir).require()
     exports = ExportFolder.for_run(spark, raw_dir, output_dir)
     model = OrderModel.open(spark, raw_dir).for_counting()
-    master = model.master()
+    _summarise(exports, model, model.master())
+    return read_summary(exports)
+
+
+def _summarise(exports: ExportFolder, model: OrderModel, master: DataFrame) -> None:
     sizes = stack_tables({name: table_size(table(model, master)) for name, table in EXPORTS.items()}, "export_name")
     write_summary(exports, run_figures(model, sizes))
-    return read_summary(exports)
