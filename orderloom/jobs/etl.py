@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.numeric import or_zero
-from orderloom.jobs.summary import read_summary, run_figures, write_summary
+from orderloom.jobs.summary import export_size, input_figures, read_summary, write_summary
 from orderloom.model import OrderModel
 from orderloom.model.order_model import only_delivered
 from orderloom.operators.profiling import nulls_in_row, table_size
@@ -42,15 +42,23 @@ def order_etl_job(spark: SparkSession, raw_dir: str, output_dir: str | None = No
     exports = ExportFolder.for_run(spark, raw_dir, output_dir)
     model = OrderModel.open(spark, raw_dir, trust_keys=False)
     model.materialize_shared(spark)
-    master = materialize(model.master())
-    written = exports.write_all({name: partial(table, model, master) for name, table in EXPORTS.items()})
-    _summarise(exports, model, master)
 
-    def describe(name: str) -> DataFrame:
-        cells = exports.read(name, dict.fromkeys(written[name].columns, "string"))
-        return table_size(cells, missing_cells=or_zero(F.sum(nulls_in_row(cells))))
+    def export(name: str, master: DataFrame | None = None) -> tuple[dict, DataFrame]:
+        """Write an export. Returns its size, and the plan that describes it from its files."""
+        table = EXPORTS[name](model, master)
+        exports.write(name, table)
+        cells = exports.read(name, dict.fromkeys(table.columns, "string"))
+        return export_size(table), table_size(cells, missing_cells=or_zero(F.sum(nulls_in_row(cells))))
 
-    return stack_tables(run_concurrently(spark, {name: partial(describe, name) for name in EXPORTS}), "export_name")
+    def export_masters() -> dict[str, tuple]:
+        master = materialize(model.master())
+        return run_concurrently(spark, {name: partial(export, name, master) for name in (MASTER, DELIVERED)})
+
+    steps = {name: partial(export, name) for name in EXPORTS if name not in (MASTER, DELIVERED)}
+    done = run_concurrently(spark, {"masters": export_masters, "inputs": partial(input_figures, spark, model), **steps})
+    sizes, descriptions = zip(*((done | done["masters"])[name] for name in EXPORTS), strict=True)
+    write_summary(exports, done["inputs"], dict(zip(EXPORTS, sizes, strict=True)))
+    return stack_tables(dict(zip(EXPORTS, descriptions, strict=True)), "export_name")
 
 
 def etl_run_summary(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,10 +66,7 @@ def etl_run_summary(spark: SparkSession, raw_dir: str, output_dir: str | None =
     RawFolder(spark, raw_dir).require()
     exports = ExportFolder.for_run(spark, raw_dir, output_dir)
     model = OrderModel.open(spark, raw_dir).for_counting()
-    _summarise(exports, model, model.master())
+    master = model.master()
+    counts = {name: partial(export_size, table(model, master)) for name, table in EXPORTS.items()}
+    write_summary(exports, input_figures(spark, model), run_concurrently(spark, counts))
     return read_summary(exports)
-
-
-def _summarise(exports: ExportFolder, model: OrderModel, master: DataFrame) -> None:
-    sizes = stack_tables({name: table_size(table(model, master)) for name, table in EXPORTS.items()}, "export_name")
-    write_summary(exports, run_figures(model, sizes))

@@ -1,11 +1,13 @@
 """The JSON document that records what an ETL run read and wrote."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.model import OrderModel
-from orderloom.operators.reshaping import union_all
-from orderloom.runtime import small_table
+from orderloom.operators.profiling import table_size
+from orderloom.runtime import run_concurrently, small_table
 from orderloom.sources import files
 from orderloom.sources.exports import ExportFolder
 from orderloom.sources.tables import SOURCE_NAMES
@@ -34,43 +36,37 @@ _SIZE_SECTIONS = ("raw_tables", "processed_outputs")
 _COUNT_SECTIONS = ("data_quality", "order_status_distribution")
 
 
-def run_figures(model: OrderModel, export_sizes: DataFrame) -> DataFrame:
-    """The summary's numbers as ``section, name, metric, value``, given the size of each ``export_name``."""
-    sources = [_source_figures(name, model.without_free_text(name)) for name in SOURCE_NAMES]
-    outputs = export_sizes.selectExpr(
-        "'processed_outputs' AS section",
-        "export_name AS name",
-        "stack(2, 'rows', row_count, 'columns', CAST(column_count AS BIGINT)) AS (metric, value)",
-    )
-    per_status = model.loaded("orders").groupBy(F.coalesce("order_status", F.lit(MISSING_STATUS)).alias("name"))
-    statuses = per_status.count().selectExpr(
-        "'order_status_distribution' AS section", "name", "'count' AS metric", "count AS value"
-    )
-    return union_all([*sources, outputs, statuses])
-
-
-def _source_figures(name: str, table: DataFrame) -> DataFrame:
-    """A loaded table's size and its tracked gaps, from one pass."""
-    figures = [("raw_tables", name, "rows", F.count("*")), ("raw_tables", name, "columns", len(table.columns))]
-    for gap, column in TRACKED_GAPS.get(name, {}).items():
-        figures.append(("data_quality", gap, "count", F.count_if(F.isnull(column))))
-    rows = F.array(*[F.struct(*map(F.lit, figure)).cast(f"struct<{_FIGURE}>") for figure in figures])
-    return table.agg(rows.alias("figures")).select(F.inline("figures"))
-
-
-def write_summary(exports: ExportFolder, figures: DataFrame) -> None:
-    """Nest the few dozen :func:`run_figures` into the document, with advice on which export to use."""
-    document = {section: {} for section in (*_SIZE_SECTIONS, *_COUNT_SECTIONS)}
-    for section, name, metric, value in sorted(figures.collect()):
-        if section in _SIZE_SECTIONS:
-            document[section].setdefault(name, {})[metric] = value
-        else:
-            document[section][name] = value
-    files.write_json(exports.spark, exports.path_of(SUMMARY), document | _GUIDANCE)
+def input_figures(spark: SparkSession, model: OrderModel) -> dict[str, dict]:
+    """The summary's sections on the source tables: their sizes, tracked gaps and order statuses."""
+
+    def measure(name: str) -> dict[str, int]:
+        gaps = {gap: F.count_if(F.isnull(column)) for gap, column in TRACKED_GAPS.get(name, {}).items()}
+        return table_size(model.without_free_text(name), **gaps).first().asDict()
+
+    statuses = model.loaded("orders").groupBy(F.coalesce("order_status", F.lit(MISSING_STATUS))).count()
+    actions = {name: partial(measure, name) for name in SOURCE_NAMES}
+    found = run_concurrently(spark, {**actions, "statuses": statuses.collect})
+    return {
+        "raw_tables": {
+            name: {"rows": found[name]["row_count"], "columns": found[name]["column_count"]} for name in SOURCE_NAMES
+        },
+        "data_quality": {gap: found[name][gap] for name, gaps in TRACKED_GAPS.items() for gap in gaps},
+        "order_status_distribution": dict(sorted(found["statuses"])),
+    }
+
+
+def export_size(table: DataFrame) -> dict[str, int]:
+    """An export's entry in the summary."""
+    return {"rows": table.count(), "columns": len(table.columns)}
+
+
+def write_summary(exports: ExportFolder, inputs: dict[str, dict], sizes: dict[str, dict]) -> None:
+    """Write the :func:`input_figures` and each :func:`export_size`, with advice on which export to use."""
+    files.write_json(exports.spark, exports.path_of(SUMMARY), inputs | {"processed_outputs": sizes} | _GUIDANCE)
 
 
 def read_summary(exports: ExportFolder) -> DataFrame:
-    """The numbers of a written summary, in the form of :func:`run_figures`."""
+    """The numbers of a written summary, as ``section, name, metric, value``."""
     document = files.read_json(exports.spark, exports.path_of(SUMMARY))
     rows = [
         (section, name, metric, value)

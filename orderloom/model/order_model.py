@@ -14,7 +14,7 @@ from orderloom.model.columns import FROM_CUSTOMERS, FROM_ITEMS, FROM_PAYMENTS, F
 from orderloom.model.features import VALUE_FEATURE_INPUTS, add_lifecycle_features, add_value_features
 from orderloom.operators.cleaning import load, null_markers, strip_text
 from orderloom.operators.joins import lookup_join
-from orderloom.runtime import materialize, materialize_all, run_concurrently
+from orderloom.runtime import materialize, run_concurrently
 from orderloom.sources.raw import RawFolder
 from orderloom.sources.tables import SOURCE_NAMES, TABLES
 
@@ -71,15 +71,24 @@ class OrderModel:
         return lazy
 
     def materialize_shared(self, spark: SparkSession) -> None:
-        """Store what the master and the other exports have in common, so that nothing is loaded or joined twice.
+        """Store what the master and the other exports have in common, so that no large table is loaded twice.
 
         The order items are stored only as enriched :attr:`lines`, and the reviews without their text.
         """
-        sources = {name: partial(self.without_free_text, name) for name in SOURCE_NAMES if name != "order_items"}
-        self._stored = materialize_all(spark, sources)
-        self._review_digests = self._stored.pop("reviews")
-        lookups = {"products": lambda: materialize(self.products), "locations": lambda: self.locations}
-        self.products = run_concurrently(spark, lookups)["products"]
+
+        def store(name: str) -> None:
+            table = materialize(self.without_free_text(name))
+            if name == "reviews":
+                self._review_digests = table
+            else:
+                self._stored[name] = table
+            if name == "products":
+                self.products = materialize(self.products)
+            elif name == "geolocation":
+                self.locations = materialize(dimensions.zip_locations(table))
+
+        unstored = ("order_items", "translation")
+        run_concurrently(spark, {name: partial(store, name) for name in SOURCE_NAMES if name not in unstored})
         self.lines = self._stored["lines"] = materialize(self.lines)
         self._stored["order_items"] = self.lines.select(*TABLES["order_items"].columns)
 

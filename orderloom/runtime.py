@@ -100,12 +100,6 @@ def materialize_result(plan: Callable[[], DataFrame]) -> DataFrame:
         return outside.run(materialize, plan())
 
 
-def materialize_all(spark: SparkSession, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-    """Plan and :func:`materialize` several independent tables side by side."""
-    actions = {name: lambda plan=plan: materialize(plan()) for name, plan in tables.items()}
-    return run_concurrently(spark, actions)
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows as a DataFrame. They travel through Arrow, so reading them starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
