@@ -112,7 +112,7 @@ def _common_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     """The normalised names that every file starts with. Spark's own check would tell CRLF from LF."""
 
     def header(lines: Iterator[tuple[int, str]]) -> Iterator[tuple[str, ...]]:
-        records = csv.reader(line + "\n" for _, line in lines if line)
+        records = csv.reader(line + "\n" for _, line in lines)
         return (tuple(map(normalize_name, record)) for record in islice(records, 1))
 
     # One task per file that stops after a record, which a DataFrame cannot express.
@@ -123,9 +123,9 @@ def _common_header(spark: SparkSession, path: str) -> tuple[str, ...]:
         "org.apache.hadoop.io.Text",
         conf={f"mapreduce.input.fileinputformat.{name}": value for name, value in settings.items()},
     )
-    headers = set(lines.mapPartitions(header).countByValue())
-    if len(headers) != 1:
-        raise ValueError(f"The files of {path} must share one header, but have {sorted(headers)}")
+    headers = lines.mapPartitions(header).aggregate(set(), lambda seen, names: seen | {names}, set.union)
+    if len(headers) != 1 or () in headers:
+        raise ValueError(f"The files of {path} must share one header in their first line, but have {sorted(headers)}")
     return headers.pop()
 
 

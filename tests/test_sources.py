@@ -61,6 +61,12 @@ def test_rows_depend_neither_on_line_endings_nor_on_size(spark, tmp_path, monkey
     assert_same_rows(scan_csv(spark, str(tmp_path)), [*expected, (8, "last")])
 
 
+@pytest.mark.parametrize("content", ["", "\r\na,b\r\n1,x\r\n"])
+def test_a_file_must_start_with_its_header(spark, tmp_path, content):
+    with pytest.raises(ValueError, match="first line"):
+        scan_csv(spark, csv_file(tmp_path, content))
+
+
 def test_a_record_longer_than_its_header_fails_even_if_its_surplus_is_not_asked_for(spark, tmp_path):
     path = csv_file(tmp_path, "a,b\n1,x\n2,y,EXTRA\n3,z\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
