@@ -2,7 +2,8 @@
 
 Records end in LF or CRLF, in any mixture. Quoted line breaks belong to their field, so each file is read by one
 task: deliver a large table as many files. Blank lines are skipped and a short record is filled up with nulls. A record
-with more fields than its header fails the read, because its surplus would be lost.
+with more fields than its header fails the read, because its surplus would be lost. So does a quoted field that goes on
+after a single quote: its closing quote is missing, and it has swallowed the records up to the next quoted field.
 """
 
 import csv
@@ -22,7 +23,13 @@ from orderloom.sources.tables import schema_of
 
 # RFC 4180: a header, quotes doubled inside quotes, ordinary backslashes. Left to guess the line separator, Spark
 # takes the first that it sees, and fuses the records that end otherwise.
-CSV_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n"}
+CSV_READ_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "lineSep": "\n",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+}
 
 ONE_TASK_BYTES = 128 * 2**20
 

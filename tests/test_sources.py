@@ -73,6 +73,18 @@ def test_a_record_longer_than_its_header_fails_even_if_its_surplus_is_not_asked_
         scan_csv(spark, path, {"a": "int"}).count()
 
 
+def test_a_missing_closing_quote_fails_rather_than_fuse_records(spark, tmp_path):
+    # The damage is made up for the test.
+    path = csv_file(tmp_path, 'a,b\n1,"cut off\n2,plain\n3,"whole"\n4,plain\n')
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        scan_csv(spark, path, {"a": "int"}).count()
+
+
+def test_quotes_inside_unquoted_fields_are_ordinary(spark, tmp_path):
+    path = csv_file(tmp_path, 'a,b\r\n1,5" disk\r\n2,say "hi" twice\r\n3,"""hi"""\r\n4,""""\n')
+    assert_same_rows(scan_csv(spark, path), [(1, '5" disk'), (2, 'say "hi" twice'), (3, '"hi"'), (4, '"')])
+
+
 def test_csv_and_parquet_folders_scan_alike(spark, tmp_path, odd_dir):
     from_csv = RawFolder(spark, write_csv(tmp_path, odd_marketplace()))
     for name in TABLES:
