@@ -1,7 +1,7 @@
 """Checks of a least-squares fit: normality and serial correlation of its residuals, and conditioning."""
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.numeric import or_zero
@@ -10,6 +10,7 @@ from orderloom.operators.regression import LinearModel
 from orderloom.runtime import materialize
 
 _FEWEST_FOR_OMNIBUS = 8
+_RANGES_PER_TASK = 8
 
 # Skewness and kurtosis of m values as standard normal scores (D'Agostino, Belanger and D'Agostino, 1990).
 _NORMAL_SCORES = (
@@ -61,14 +62,31 @@ def diagnose(model: LinearModel, df: DataFrame, order_by: str, strict: bool = Tr
     )
 
 
+def _with_key_ranges(rows: DataFrame) -> DataFrame:
+    """Add the number of the ``range`` in which a row's ``key`` lies, by binary search.
+
+    The keys with the least hashes are the borders, a few per task. Unlike those of a range partitioning, they are
+    known before any shuffle, so a window over the ranges needs just its own.
+    """
+    count = _RANGES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = rows.select("key").orderBy(F.xxhash64("key"), "key").limit(count)
+    bordered = rows.withColumn("borders", sample.agg(F.sort_array(F.collect_list("key"))).scalar())
+    strides = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return passed + F.when(F.try_element_at("borders", passed + stride) <= F.col("key"), stride).otherwise(0)
+
+    return bordered.withColumn("range", F.aggregate(strides, F.lit(0), advance)).drop("borders")
+
+
 def _residual_sums(residuals: DataFrame) -> DataFrame:
     """One row with the power sums of ``e`` and the sum of squared ``steps`` between neighbours by ``key``.
 
-    Each key range is ordered in its own task. The steps across the borders are then added from the first and
+    Each key range is ordered on its own. The steps across the borders are then added from the first and
     last residual of each range.
     """
     e = F.col("e")
-    ranged = residuals.repartitionByRange("key").withColumn("range", F.spark_partition_id())
+    ranged = _with_key_ranges(residuals)
     step = e - F.lag(e).over(Window.partitionBy("range").orderBy("key"))
     is_last = F.lead(e).over(Window.partitionBy("range").orderBy("key")).isNull()
     ranges = ranged.withColumns({"step": step, "is_last": is_last}).groupBy("range").agg(

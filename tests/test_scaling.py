@@ -13,6 +13,8 @@ from orderloom.jobs import etl
 from orderloom.operators.baskets import top_partners
 from orderloom.operators.joins import lookup_join
 from orderloom.operators.quantiles import frequencies, quantiles, with_ranks
+from orderloom.operators.regression import LinearModel
+from orderloom.operators.residuals import diagnose
 from orderloom.operators.tallies import tally
 from orderloom.plans import deliveries, exploration, kpis, tables
 from orderloom.sources import files
@@ -138,3 +140,12 @@ def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         runtime.run_concurrently(spark, actions)
     assert finished == [5]
+
+
+def test_residuals_are_shuffled_once_and_without_the_borders_of_their_ranges(spark):
+    points = spark.range(2000).selectExpr("id AS x", "id + pow(-1, id) AS y")
+    checks = diagnose(LinearModel("y", ("x",)), points, "x")
+    plan = final_plan(checks)
+    assert re.findall(r"Exchange (\w+)partitioning", plan) == ["hash"]
+    assert "AS borders" not in plan
+    assert checks.first().durbin_watson == pytest.approx(4 * 1999 / 2000, rel=1e-5)
