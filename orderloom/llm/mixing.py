@@ -7,7 +7,7 @@ target by about one document, where independent draws would miss it by many.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.frames import restore, set_aside
@@ -15,8 +15,8 @@ from orderloom.llm.prefix_sums import add_offsets, cell_offsets, hash_slice
 from orderloom.operators.joins import lookup_join
 from orderloom.runtime import materialize
 
-Weights = Callable[[Column], Column]
-"""A source's weight from its name. It is applied to a table with one row per source."""
+Weights = Callable[[DataFrame], DataFrame]
+"""Adds ``weight`` to a table with one row per ``source`` and its ``source_size``."""
 
 BANDS_PER_DOUBLING = 16
 _CELL = ["origin", "band", "slice"]
@@ -31,17 +31,20 @@ def word_count(text: Column) -> Column:
 def named_weights(weights: Mapping[str, float], default: float = 0.0) -> Weights:
     """The listed weights, and ``default`` for other sources and for the null source."""
     listed = F.create_map(*(F.lit(part) for name, weight in weights.items() for part in (name, float(weight))))
-    return lambda source: F.coalesce(F.try_element_at(listed.cast("map<string, double>"), source), F.lit(default))
+    weight = F.coalesce(F.try_element_at(listed.cast("map<string, double>"), F.col("source")), F.lit(default))
+    return lambda sources: sources.withColumn("weight", weight)
 
 
 def cycling_weights(cycle: Sequence[float]) -> Weights:
     """``cycle`` over and over, for the sources in the order of their code points with null last."""
 
-    def weight(source: Column) -> Column:
-        place = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-        return F.lit([float(value) for value in cycle])[place % len(cycle)]
+    def weigh(sources: DataFrame) -> DataFrame:
+        counted = sources.withColumns({"is_null": F.isnull("source"), "sources": F.lit(1)})
+        placed = cell_offsets(counted, [], ["is_null", "source", "source_size"], ["sources"])
+        turn = (F.col("sources_before") % len(cycle)).cast("int")
+        return placed.select("source", "source_size", F.lit([float(value) for value in cycle])[turn].alias("weight"))
 
-    return weight
+    return weigh
 
 
 def source_targets(sources: DataFrame, weights: Weights, budget: float, max_epochs: float) -> DataFrame:
@@ -49,35 +52,38 @@ def source_targets(sources: DataFrame, weights: Weights, budget: float, max_epoc
 
     The sources share ``budget`` times their total size by weight. None gets more than ``max_epochs`` times its
     size; the excess is shared again until none is above. A weight that is null or not positive gets nothing.
+    There may be any number of sources, such as one per web host: no task sees them all.
     """
-    weighed = sources.withColumn("weight", F.greatest(weights(F.col("source")).cast("double"), F.lit(0.0)))
+    weighed = weights(sources).withColumn("weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0)))
     weight = F.col("weight")
     ceiling = F.when(weight > 0, F.col("source_size") * float(max_epochs)).otherwise(0.0)
-    by_fullness = Window.orderBy(F.try_divide(ceiling, weight), "source")
-    everything = by_fullness.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    limited = weighed.withColumns({"ceiling": ceiling, "full_at": F.try_divide(ceiling, weight)})
+    ordered = cell_offsets(limited, [], ["full_at", "source", "source_size"], ["ceiling", "weight"])
+    all_words, all_weight = (total or 0 for total in ordered.agg(F.sum("source_size"), F.sum(weight)).first())
 
     # Each row supposes that just the sources before it are full. The true level is the highest of these.
-    spent = F.coalesce(F.sum(ceiling).over(by_fullness.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    open_weight = F.sum(weight).over(everything) - F.sum(weight).over(by_fullness) + weight
-    level = F.try_divide(F.sum("source_size").over(everything) * float(budget) - spent, open_weight)
-    target = F.least(ceiling, weight * F.max("level").over(everything))
-    return weighed.withColumn("level", level).withColumn("target", target).drop("level", "weight")
+    level = F.try_divide(all_words * float(budget) - F.col("ceiling_before"), all_weight - F.col("weight_before"))
+    target = F.least("ceiling", weight * ordered.agg(F.max(level)).scalar())
+    return ordered.select("source", "source_size", target.alias("target"))
+
+
+def _origin(source: Column) -> Column:
+    """The source behind a prefix, or empty for the null source, so that plain joins match it."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
 
 
 def _with_copies(docs: DataFrame, weights: Weights, budget: float, max_epochs: float, seed: int) -> DataFrame:
     if budget < 0 or max_epochs < 0:
         raise ValueError("The budget and the number of epochs can't be negative")
-    text = F.col("text").cast("string")
-    # The origin is the source behind a prefix, or empty for the null source, so that plain joins match it.
-    origin = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+    text, origin = F.col("text").cast("string"), _origin(F.col("source"))
     rows = set_aside(docs, origin=origin, size=word_count(text), draw=F.xxhash64(F.lit(seed), "doc_id", text))
     band = F.floor(F.log2(F.col("size") + 1) * BANDS_PER_DOUBLING)
     rows = rows.withColumns({"band": band, "slice": hash_slice(docs, "draw")})
 
     cells = cell_offsets(rows.withColumn("documents", F.lit(1)), _CELL[:1], _CELL[1:], ["documents", "size"])
     sources = cells.groupBy("origin").agg(F.sum("size").alias("source_size"))
-    sources = sources.withColumn("source", F.expr("substring(nullif(origin, ''), 2)"))
-    targets = materialize(source_targets(sources, weights, budget, max_epochs).drop("source"))
+    sources = sources.selectExpr("substring(nullif(origin, ''), 2) AS source", "source_size")
+    targets = source_targets(sources, weights, budget, max_epochs).withColumn("origin", origin).drop("source")
     # Decimals add up exactly, so a boundary is crossed once however the sums are split.
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).cast(_EXACT)
     expectations = {"expected": expected, "expected_before": expected * F.col("documents_before").cast("decimal(16)")}

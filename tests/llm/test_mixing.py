@@ -31,6 +31,22 @@ def test_targets_equal_repeated_resharing(table, budget):
     assert {row.source: row.target for row in found.collect()} == pytest.approx(expected)
 
 
+def test_targets_of_many_sources_are_right_across_tasks(table, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    draw = random.Random(1)
+    sizes = {f"host{number:05}": int(draw.lognormvariate(4, 2)) for number in range(5000)} | {None: 70}
+    weights = {name: (0.1, 2, 3.5)[place % 3] for place, name in enumerate(sizes)}
+    found = source_targets(table(SOURCES, sizes.items()).repartition(4), cycling_weights([0.1, 2, 3.5]), 1, 3)
+    expected = reshared(sizes, weights, sum(sizes.values()))
+    assert {row.source: row.target for row in found.collect()} == pytest.approx(expected)
+    assert len(found.inputFiles()) > 1
+
+
+def test_without_any_weight_nothing_is_taken(table):
+    found = source_targets(table(SOURCES, [("a", 50), (None, 10)]), named_weights({"a": -1}), 1, 3)
+    assert {row.target for row in found.collect()} == {0}
+
+
 def test_unlisted_sources_get_nothing(table):
     sources = table(SOURCES, [("a", 50), ("b", 10), ("c", 30), (None, 10)])
     found = source_targets(sources, named_weights({"a": 1, "b": 1}), 1, 3)
