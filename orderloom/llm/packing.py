@@ -27,17 +27,24 @@ def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
+def _bytes_of(cells: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all cells and their bounds. Cells may be tiny and many, so none becomes a Python object."""
+    whole = pa.chunked_array(cells).cast(pa.large_binary()).combine_chunks()
+    _, offsets, data = whole.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(whole) + 1, 8 * whole.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def unpack(cells: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds that :func:`pack` was given."""
-    raw = cells.to_numpy(zero_copy_only=False)
-    data = np.frombuffer(b"".join(raw), np.uint8)
+    data, offsets = _bytes_of(cells)
     ends = np.flatnonzero(data < _MORE)
     lengths = np.diff(ends, prepend=-1).astype(np.uint8)
     starts, values = ends - lengths + 1, np.zeros(len(ends), np.uint64)
     for place in reversed(range(lengths.max(initial=0))):
         values <<= np.uint64(7)
         values |= (data[place:].take(starts, mode="clip") & (_MORE - 1)) * (lengths > place)
-    return values, np.searchsorted(ends, np.cumsum([0, *map(len, raw)]))
+    return values, np.searchsorted(ends, offsets)
 
 
 def pack_ascending(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

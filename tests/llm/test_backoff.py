@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -75,3 +76,14 @@ def test_packing_round_trips(lists):
     bounds = np.cumsum([0, *map(len, lists)])
     for there, back in ((pack, unpack), (pack_ascending, unpack_ascending)):
         assert [part.tolist() for part in back(there(values, bounds))] == [values.tolist(), bounds.tolist()]
+
+
+def test_cells_unpack_from_slices_and_chunks():
+    cells = pack(np.array([1, 300, 2**40, 7]), np.array([0, 1, 3, 3, 4]))
+    cases = [
+        (cells[1:3], [[300, 2**40], [0, 2, 2]]),
+        (pa.chunked_array([cells[3:], cells[:1]]), [[7, 1], [0, 1, 2]]),
+        (pa.chunked_array([], pa.binary()), [[], [0]]),
+    ]
+    for column, expected in cases:
+        assert [part.tolist() for part in unpack(column)] == expected
