@@ -141,7 +141,7 @@ def _score(sharded: DataFrame, exploded: DataFrame, model: NgramCounts, discount
 
 
 def count_ngrams(docs: DataFrame, order: int = 3, min_count: int = 1, shard_bytes: int = SHARD_BYTES) -> NgramCounts:
-    """Count the n-grams of all documents. Store the table as Parquet to score several corpora with it."""
+    """Count the n-grams of all documents. Store them with :mod:`orderloom.llm.models` to score several corpora."""
     sharded, buckets = _sharded(docs, shard_bytes)
     return NgramCounts(_count(_explode(sharded, _Ngrams(order, buckets)), min_count), order, buckets)
 
