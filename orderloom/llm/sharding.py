@@ -4,7 +4,7 @@ Points that are close on the curve are close in every dimension. Each shard thus
 chosen columns at once, and a reader that filters on any of them can skip most files.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -133,3 +133,15 @@ def shard_manifest(sharded: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write a new Parquet folder with a subfolder per shard, sorted by slot. A large shard gets several files."""
     sharded.hint("rebalance", "shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def read_shards(path: str, manifest: DataFrame, ranges: Mapping[str, tuple]) -> DataFrame:
+    """The written rows whose dimensions all lie within their ``(lowest, highest)``, both included.
+
+    Only the shards that the manifest doesn't rule out are opened. A null lies in no range.
+    """
+    rows = manifest.sparkSession.read.parquet(path)
+    for name, (lowest, highest) in ranges.items():
+        manifest = manifest.where((F.col(quoted(f"min_{name}")) <= highest) & (F.col(quoted(f"max_{name}")) >= lowest))
+        rows = rows.where(F.col(quoted(name)).between(lowest, highest))
+    return rows.where(F.col("shard").isin([row.shard for row in manifest.select("shard").collect()]))
