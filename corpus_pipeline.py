@@ -2,19 +2,25 @@
 
 A stage takes the session, the documents that the stage before it kept, and the corpus folder. All but the last
 return the columns that they were given. No stage cuts a text, however long, and an empty table stays empty.
+
+Run ``spark-submit corpus_pipeline.py CORPUS_DIR OUTPUT_DIR`` to write the shards; run it again to resume.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.llm import corpus
+from orderloom.llm.builds import CorpusBuild
 from orderloom.llm.decontamination import drop_contaminated
 from orderloom.llm.minhash import drop_near_duplicates
 from orderloom.llm.mixing import cycling_weights, mix_sources
 from orderloom.llm.sharding import hilbert_shards
 from orderloom.llm.toxicity import drop_toxic
-from orderloom.runtime import materialize_result
+from orderloom.runtime import build_session, materialize_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +69,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_result(partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build a corpus into a lasting folder, and show how many rows each stage kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new folder, or that of a stopped build of the same corpus")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("orderloom").setLevel(logging.INFO)
+    CorpusBuild(build_session(), options.output_dir).run(STAGES, options.corpus_dir).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
