@@ -7,8 +7,8 @@
 
 A corpus has several n-grams per word, and a Spark row for each would outweigh it many times. The documents are
 therefore dealt into shards; each shard sums its own n-grams, which also disarms the frequent ones, and sends those
-of one bucket as one row of packed keys. A shard is decided by the documents alone, so a retried task gives the same
-rows. Nothing is broadcast, and only one number is collected, the size of the corpus.
+of one bucket as one row of packed keys. A document's shard is fixed beforehand, so a retried task gives the same
+rows. No count is broadcast, and only the size of the corpus is collected.
 """
 
 import math
@@ -16,12 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.frames import one_row_per_id, shuffle_partitions
 from orderloom.llm.packing import pack, pack_ascending, unpack, unpack_ascending
 from orderloom.llm.words import NOT_ALPHANUMERIC, Words, extend_hashes, split_words
+from orderloom.runtime import materialize
 
 SHARD_BYTES = 4 << 20
 SHARDS_PER_BUCKET = 2
@@ -91,14 +92,23 @@ class _Ngrams:
         return pa.table({"doc_id": shard["doc_id"], "n_words": words.counts, "log10_score": log_scores})
 
 
-def _sharded(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+def deal_shards(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
     """The documents with their shard, and the number of buckets that suits their size."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
-    shards = max(math.ceil(size / shard_bytes), shuffle_partitions(docs))
-    shard = F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), shards)
+    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + 16
+    size, without_id = docs.agg(F.sum(row_bytes), F.count_if(F.isnull("doc_id"))).first()
+    shards = max(math.ceil((size or 0) / shard_bytes), shuffle_partitions(docs))
     buckets = min(math.ceil(shards / SHARDS_PER_BUCKET), 2 ** (64 - KEY_BITS))
-    return one_row_per_id(docs, "doc_id").withColumn("shard", shard), buckets
+
+    def dealt(rows: DataFrame, number: Column) -> DataFrame:
+        return rows.withColumn("shard", F.pmod(F.xxhash64(number), shards))
+
+    sharded = dealt(one_row_per_id(docs, "doc_id"), F.col("doc_id"))
+    if without_id:
+        # Nothing tells equal texts without an id apart, so they are numbered, and stored to keep their numbers.
+        numbered = materialize(dealt(docs.where("doc_id IS NULL"), F.monotonically_increasing_id()))
+        sharded = sharded.where("doc_id IS NOT NULL").union(numbered)
+    return sharded, buckets
 
 
 def _explode(sharded: DataFrame, ngrams: _Ngrams) -> DataFrame:
@@ -142,7 +152,7 @@ def _score(sharded: DataFrame, exploded: DataFrame, model: NgramCounts, discount
 
 def count_ngrams(docs: DataFrame, order: int = 3, min_count: int = 1, shard_bytes: int = SHARD_BYTES) -> NgramCounts:
     """Count the n-grams of all documents. Store them with :mod:`orderloom.llm.models` to score several corpora."""
-    sharded, buckets = _sharded(docs, shard_bytes)
+    sharded, buckets = deal_shards(docs, shard_bytes)
     return NgramCounts(_count(_explode(sharded, _Ngrams(order, buckets)), min_count), order, buckets)
 
 
@@ -157,7 +167,7 @@ def score_with(docs: DataFrame, model: NgramCounts, discount: float = 0.4, shard
     that share an id are one document, for which the longest stands; rows without an id are each scored. Other
     columns are ignored, and an empty table gives an empty one.
     """
-    sharded, _ = _sharded(docs, shard_bytes)
+    sharded, _ = deal_shards(docs, shard_bytes)
     return _score(sharded, _explode(sharded, _Ngrams(model.order, model.buckets)), model, discount, leave_out=False)
 
 
@@ -169,6 +179,6 @@ def score_against_rest(
     With its own n-grams counted, a document would never back off, and gibberish would look certain. An n-gram that
     occurs once is unknown to the only document that asks for it, so the count table needn't hold it.
     """
-    sharded, buckets = _sharded(docs, shard_bytes)
+    sharded, buckets = deal_shards(docs, shard_bytes)
     exploded = _explode(sharded, _Ngrams(order, buckets))
     return _score(sharded, exploded, NgramCounts(_count(exploded, 2), order, buckets), discount, leave_out=True)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orderloom.llm import reports
-from orderloom.llm.backoff import count_ngrams, score_against_rest, score_with
+from orderloom.llm.backoff import count_ngrams, deal_shards, score_against_rest, score_with
 from orderloom.llm.packing import pack, pack_ascending, unpack, unpack_ascending
 from tests.llm.corpora import prose
 
@@ -62,6 +62,18 @@ def test_an_empty_model_knows_no_word(corpus):
     assert 10**row.log10_score == pytest.approx(0.4**3)
 
 
+def test_equal_texts_without_ids_are_spread_and_each_scored(table):
+    rows = [(None, "a b c")] * 400 + [(1, "a b d")]
+    docs = table("doc_id long, text string", rows)
+    sizes = [row["count"] for row in deal_shards(docs, 1 << 20)[0].groupBy("shard").count().collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < 100
+
+    texts = [text for _, text in rows]
+    expected = [by_definition(text, ngrams(texts, 3) - ngrams([text], 3), 3) for text in ("a b c", "a b d")]
+    scores = [row.log10_score for row in score_against_rest(docs).orderBy("doc_id").collect()]
+    assert scores == pytest.approx(expected[:1] * 400 + expected[1:])
+
+
 def test_texts_and_ngrams_are_each_shuffled_once(spark, sample_dir):
     report = reports.language_model_scores(spark, sample_dir)
     assert len(report.collect()) == spark.read.parquet(f"{sample_dir}/documents.parquet").count()
