@@ -8,6 +8,8 @@ import bz2
 import html
 import lzma
 import re
+import struct
+import unicodedata
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
@@ -18,15 +20,22 @@ import zstandard
 SHORTEST_SECRET = 16
 """Encoded runs too short to hold this many bytes aren't decoded."""
 
+# Characters that aren't seen, and the ones that pass for ASCII: fixed spaces, full-width and mathematical forms.
+_INVISIBLE = "\xad\u200b\u200c\u200d\u2060\ufeff"
+_ASCII_FORMS = r"\xa0\u2000-\u200a\u202f\u3000\uff01-\uff5e\U0001d400-\U0001d7ff"
+
 _ESCAPE = re.compile(
-    r"%[0-9a-fA-F]{2}|%u[0-9a-fA-F]{4}"
-    r"""|\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U000[0-9a-fA-F]{5}|u\{[0-9a-fA-F]{1,5}\}|["'/\\])"""
-    r"|&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|amp|quot|apos|equals|colon|sol|plus);"
-    # Full-width and invisible characters, as such and as the bytes of their UTF-8.
-    r"|[\uff01-\uff5e\u200b-\u200d\u2060\ufeff]|\xef[\xbc\xbd][\x80-\xbf]|\xe2\x80[\x8b-\x8d]"
+    # A plus sign is also a base64 digit, so it is read as a form's space only beside an escaped ":" or "=".
+    r"%[0-9a-fA-F]{2}|%u[0-9a-fA-F]{4}|\+(?=%3[aAdD])|\+(?<=%3[aAdD]\+)"
+    r"""|\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U000[0-9a-fA-F]{5}|u\{[0-9a-fA-F]{1,5}\}|["'/\\nr])"""
+    r"|&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|amp|quot|apos|equals|colon|sol|plus|nbsp|shy);"
+    # Invisible characters and forms of ASCII, as the bytes of their UTF-8 and as such.
+    r"|\xc2[\xa0\xad]|\xe2\x80[\x80-\x8d\xaf]|\xef[\xbc\xbd][\x80-\xbf]|\xf0\x9d[\x90-\x9f][\x80-\xbf]"
+    rf"|[{_INVISIBLE}{_ASCII_FORMS}]"
 )
-_MAY_ESCAPE = re.compile(r"[%\\&\uff01-\uff5e\u200b-\u200d\u2060\ufeff\xbc\xbd\x80]")
-_BASE64 = re.compile(r"(?<![\w+/-])[\w+/-]{22,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*={0,2}", re.ASCII)
+_MAY_ESCAPE = re.compile(rf"[%\\&\x80\x9d\xbc\xbd{_INVISIBLE}{_ASCII_FORMS}]")
+_LINE_BREAKS = {r"\n": "\n", r"\r": "\r"}
+_BASE64 = re.compile(r"(?<![\w+/-])[\w+/-]{22,}(?:(?<=[\w+/-]{60})\r?\n[ \t]*[\w+/-]+)*={0,2}", re.ASCII)
 _HEX = re.compile(rf"[0-9a-fA-F]{{{2 * SHORTEST_SECRET},}}")
 _UTF16 = re.compile(rf"(?:[ -~]\x00){{{SHORTEST_SECRET - 1},}}[ -~]?")
 # The magic numbers of compressed streams.
@@ -34,6 +43,8 @@ _STREAM = re.compile(
     rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9]1AY&SY)"
     rb"|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)"
 )
+# The header of a deflated ZIP entry, which ends in the lengths of the name and the extra field that follow it.
+_ZIP_ENTRY = re.compile(rb"PK\x03\x04.{4}\x08\x00.{16}(.{4})", re.DOTALL)
 _DAMAGED = (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError)
 _FEED_BYTES = 256
 
@@ -48,11 +59,15 @@ class Decoded(NamedTuple):
 def _unescape(escape: str) -> str:
     if escape[0] == "&":
         return html.unescape(escape)
+    if escape == "+":
+        return " "
+    if escape[0] == "\\" and len(escape) == 2:
+        return _LINE_BREAKS.get(escape, escape[1])
     if escape[0] in "%\\":
-        return escape[1] if len(escape) == 2 else chr(int(escape.strip("%\\xuU{}"), 16))
-    if len(escape) == 3:
+        return chr(int(escape.strip("%\\xuU{}"), 16))
+    if len(escape) > 1:
         return escape.encode("latin-1").decode()
-    return chr(ord(escape) - ord("！") + ord("!")) if "！" <= escape <= "～" else ""
+    return "" if escape in _INVISIBLE else unicodedata.normalize("NFKC", escape)
 
 
 def _unescaped_line(text: str, start: int, end: int) -> Decoded:
@@ -74,7 +89,7 @@ def _unescaped_line(text: str, start: int, end: int) -> Decoded:
 
 
 def _escaped_lines(text: str) -> Iterator[Decoded]:
-    """The lines with URL, backslash or HTML escapes, or with full-width or invisible characters."""
+    """The lines with URL, backslash or HTML escapes, with invisible characters or with forms of ASCII ones."""
     end = 0 if _MAY_ESCAPE.search(text) else len(text)
     while match := _ESCAPE.search(text, end):
         start, end = text.rfind("\n", 0, match.start()) + 1, text.find("\n", match.end())
@@ -83,8 +98,8 @@ def _escaped_lines(text: str) -> Iterator[Decoded]:
 
 
 def _from_base64(run: re.Match, skipped: int) -> Decoded:
-    """A run, which may be wrapped into lines, without its first few characters."""
-    lines = list(re.finditer(r"[^\r\n=]+", run[0]))
+    """A run, which may be wrapped into indented lines, without its first few characters."""
+    lines = list(re.finditer(r"[^\s=]+", run[0]))
     digits = "".join(line[0] for line in lines)[skipped:]
     data = base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
     digits_before = [-skipped]
@@ -122,6 +137,7 @@ def _inflate(encoding: str, data: bytes, start: int, limit: int) -> Decoded:
     stream = {
         "gzip": lambda: zlib.decompressobj(16 + zlib.MAX_WBITS),
         "zlib": zlib.decompressobj,
+        "zip": lambda: zlib.decompressobj(-zlib.MAX_WBITS),
         "bzip2": bz2.BZ2Decompressor,
         "xz": lambda: lzma.LZMADecompressor(memlimit=1 << 27),
         "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
@@ -144,5 +160,7 @@ def unwrap(text: str, is_binary: bool, limit: int) -> Iterator[Decoded]:
     if is_binary:
         data = text.encode("latin-1", "replace")
         yield from (_inflate(magic.lastgroup, data, magic.start(), limit) for magic in _STREAM.finditer(data))
+        for entry in _ZIP_ENTRY.finditer(data):
+            yield _inflate("zip", data, entry.end() + sum(struct.unpack("<HH", entry[1])), limit)
     yield from _escaped_lines(text)
     yield from _encoded_runs(text)

@@ -4,11 +4,15 @@ import base64
 import bz2
 import gzip
 import hashlib
+import io
+import json
 import lzma
 import re
+import textwrap
 import time
+import zipfile
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pytest
 import zstandard
@@ -144,6 +148,42 @@ def test_full_width_and_invisible_characters_hide_nothing_and_plain_secrets_are_
     assert [span.kind for span in scan_text(f"%41 {SECRET} %42")] == ["assign"]
 
 
+WRAPPED = base64.encodebytes(f"{'. ' * 24}{SECRET}".encode()).decode()
+
+
+@pytest.mark.parametrize(
+    ("hidden", "encodings"),
+    [
+        (json.dumps(WRAPPED), ("unicode", "base64")),
+        (json.dumps(WRAPPED.replace("\n", "\r\n")), ("unicode", "base64")),
+        ("data: |\n" + textwrap.indent(WRAPPED, "    "), ("base64",)),
+        (quote_plus("token = MadeUp+Value123"), ("url",)),
+        ("token&nbsp;=&nbsp;MadeUpValue123", ("unicode", "unicode")),
+        ("\U0001d42do\xadken\xa0=\u3000MadeUpValue123", ("unicode",)),
+        (quote("\U0001d42do\xadken\u2009=MadeUpValue123"), ("url", "unicode", "unicode")),
+    ],
+)
+def test_line_breaks_spaces_and_letter_forms_hide_nothing(hidden, encodings):
+    assert [(span.kind, span.encodings) for span in scan_text(hidden)] == [("encoded_assign", encodings)]
+
+
+def test_each_entry_of_a_zip_archive_is_scanned_on_its_own():
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, content in {"a.env": SECRET, "notes.txt": "nothing here " * 9, "b/c.env": SECRET}.items():
+            archive.writestr(name, content)
+    first, second = scan_text(base64.b64encode(packed.getvalue()).decode())
+    assert first.encodings == second.encodings == ("base64", "zip") and first.end < second.start
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.sampled_from([b"\x78\x9c", b"\xf0\x9d", b"\xe2\x80", b"PK\x03\x04\0\0\0\0\x08\0"]), st.binary(min_size=20))
+def test_damaged_layers_give_only_spans_within_the_text(opening, noise):
+    text = base64.b64encode(opening + noise + f" {SECRET}".encode()).decode()
+    found = scan_text(text)
+    assert found and all(0 <= span.start < span.end <= len(text) for span in found)
+
+
 def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
     def mirror(text, *_):
         return [Decoded("mirror", text[::-1], lambda *_: (0, len(text)))]
