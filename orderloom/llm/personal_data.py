@@ -20,12 +20,28 @@ from orderloom.llm.spans import mark_spans
 
 PLAIN_KINDS = ("email", "ip", "card", "phone")
 """Recognised by their form alone."""
-CUED_KINDS = ("spelled_email", "ipv6", "cued_phone", "login", "iban", "ssn", "account", "street")
-"""Recognised with the help of a scheme or a cue."""
+CUED_KINDS = (
+    "unicode_email", "spelled_email", "ipv6", "cued_phone", "dated_card", "login", "iban", "ssn", "account", "street",
+    "post_box",
+)
+"""Recognised with the help of a scheme or a cue, or in a less usual spelling."""
+
+# The length of an IBAN in the countries of the European payments area.
+IBAN_LENGTHS = {
+    "ad": 24, "at": 20, "be": 16, "bg": 22, "ch": 21, "cy": 28, "cz": 24, "de": 22, "dk": 18, "ee": 20, "es": 24,
+    "fi": 18, "fr": 27, "gb": 22, "gi": 23, "gr": 27, "hr": 21, "hu": 28, "ie": 22, "is": 26, "it": 27, "li": 21,
+    "lt": 20, "lu": 20, "lv": 21, "mc": 27, "mt": 31, "nl": 18, "no": 15, "pl": 28, "pt": 25, "ro": 24, "se": 24,
+    "si": 19, "sk": 24, "sm": 27, "va": 22,
+}
 
 _LOCAL_PART = string.ascii_lowercase + string.digits + "._%+-"
-_DOT = r"(?:\.| ?[\[(]dot[\])] ?)"
-_AFTER_CUE = r"(?: (?:number|no\.?|id))?[ :#=]{1,4}"
+# Accented Latin, Greek and Cyrillic. In a script without spaces, an address couldn't be told from its sentence.
+_MORE_LETTERS = "".join(filter(str.isalpha, map(chr, range(0xC0, 0x530))))
+_UNICODE_LABEL = f"[a-z0-9{_MORE_LETTERS}-]+"
+_SPELLED_ATS = ("[at]", "(at)", " [at]", " (at)", "%40", "&#64;", "&#x40;", "\N{FULLWIDTH COMMERCIAL AT}")
+_SPELLED_DOT = r" ?[\[(]dot[\])] ?"
+# What stands between a cue and its value, in prose and in JSON, YAML or a query string.
+_AFTER_CUE = r"""(?:[ _-]?(?:number|no\.?|id))?(?: is)?[ :#="']{1,6}"""
 
 
 class Finding(NamedTuple):
@@ -38,6 +54,12 @@ def _digits(value: str) -> list[int]:
     return [int(character) for character in value if character in string.digits]
 
 
+def _inside_word(text: str, position: int) -> bool:
+    """Whether ASCII letters or digits stand on both sides of a position."""
+    neighbours = text[position - 1 : position + 1]
+    return len(neighbours) == 2 and neighbours.isascii() and neighbours.isalnum()
+
+
 def _is_card(value: str) -> bool:
     digits = _digits(value)[::-1]
     return 13 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
@@ -87,8 +109,7 @@ class _AfterCue:
     is_valid: Callable[[str], bool] = bool
 
     def parse(self, text: str, anchor: int, after: int, floor: int) -> tuple[int | None, int]:
-        inside_word = anchor > 0 and text[anchor - 1 : anchor + 1].isalnum()
-        if not inside_word and (match := self.pattern.match(text, after)):
+        if not _inside_word(text, anchor) and (match := self.pattern.match(text, after)):
             value = match[1]
             while value and not self.is_valid(value):
                 value = value.rpartition(" ")[0]
@@ -107,14 +128,50 @@ class _Ipv4:
         return (anchor if match[1] and _is_ipv4(match[0]) else None), match.end()
 
 
+class _SpelledEmail:
+    """An address that hides its at-sign, and perhaps the dots on either side of it."""
+
+    address = _Around(
+        re.compile(rf"(?:{'|'.join(map(re.escape, _SPELLED_ATS))}) ?[a-z0-9-]+(?:(?:\.|{_SPELLED_DOT})[a-z0-9-]+)+"),
+        _LOCAL_PART,
+        needs_left=True,
+    )
+    first_names = re.compile(rf"(?:[a-z0-9._+-]+{_SPELLED_DOT})+\Z")
+
+    def parse(self, text: str, anchor: int, after: int, floor: int) -> tuple[int | None, int]:
+        start, end = self.address.parse(text, anchor, after, floor)
+        earlier = start and self.first_names.search(text, max(floor, start - 100), start)
+        return (earlier.start() if earlier else start), end
+
+
+class _Iban:
+    """An account number with right check digits, after the cue "iban" or from a known country's code on."""
+
+    cued = _AfterCue(re.compile(_AFTER_CUE + r"([a-z]{2}[0-9]{2}(?: ?[a-z0-9]){11,30})"), _is_iban)
+    by_country = {
+        country: re.compile(rf"\b{country}[0-9]{{2}}(?: ?[a-z0-9]){{{length - 4}}}\b", re.ASCII)
+        for country, length in IBAN_LENGTHS.items()
+    }
+
+    def parse(self, text: str, anchor: int, after: int, floor: int) -> tuple[int | None, int]:
+        if text[anchor:after] == "iban":
+            return self.cued.parse(text, anchor, after, floor)
+        match = self.by_country[text[anchor : anchor + 2]].match(text, anchor)
+        return match.span() if match and _is_iban(match[0]) else (None, floor)
+
+
 class _Street:
-    """A house number and a short name, before an anchor such as " street"."""
+    """A house number and a short name before an anchor such as " street", and any flat, town and ZIP code after it."""
 
-    house = re.compile(r"\b[0-9]{1,5}[a-z]?(?: (?!(?:a|an|at|in|of|on|the|to)\b)[a-z0-9?.'-]{1,20}){1,3}\Z")
+    house = re.compile(r"(?<![a-z0-9_])[0-9]{1,5}[a-z]?(?: (?!(?:a|an|at|in|of|on|the|to)\b)[\w.'’-]{1,20}){1,3}\Z")
+    rest = re.compile(
+        r"(?:,? (?:apt\.?|suite|unit) #?[0-9]{1,5}[a-z]?\b)?"
+        r"(?:,(?: [\w.'’-]{1,20}){1,3}, [a-z]{2} [0-9]{5}(?:-[0-9]{4})?\b)?"
+    )
 
     def parse(self, text: str, anchor: int, after: int, floor: int) -> tuple[int | None, int]:
-        match = self.house.search(text, max(floor, anchor - 70), anchor)
-        return (match.start(), after) if match and not text[after : after + 1].isalnum() else (None, floor)
+        match = not _inside_word(text, after) and self.house.search(text, max(floor, anchor - 70), anchor)
+        return (match.start(), self.rest.match(text, after).end()) if match else (None, floor)
 
 
 # Each kind with its anchors and its parser. They read the text with A-Z lower-cased.
@@ -124,33 +181,37 @@ _RULES = (
     ("card", string.digits, _Around(re.compile(r"[0-9]+(?:[ -][0-9]+)*"), is_valid=_is_card)),
     ("phone", "+", _Around(re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), is_valid=lambda v: 9 <= len(_digits(v)) <= 15)),
     (
-        "spelled_email",
-        ("[at]", "(at)", " [at]", " (at)", "%40"),
-        _Around(re.compile(rf"(?:%40| ?.at. ?)[a-z0-9-]+(?:{_DOT}[a-z0-9-]+)+"), _LOCAL_PART, needs_left=True),
+        "unicode_email",
+        "@",
+        _Around(re.compile(rf"@{_UNICODE_LABEL}(?:\.{_UNICODE_LABEL})+"), _LOCAL_PART + _MORE_LETTERS, needs_left=True),
     ),
+    ("spelled_email", _SPELLED_ATS, _SpelledEmail()),
     ("ipv6", ":", _Around(re.compile(r"[0-9a-f:]*[0-9a-f][a-z]*|:+"), string.hexdigits, _is_ipv6)),
     (
         "cued_phone",
         ("tel", "sms", "phone", "telephone", "mobile", "fax"),
         _AfterCue(re.compile(_AFTER_CUE + r"([+(]?[0-9][ ().0-9-]{5,20}[0-9])"), lambda v: 7 <= len(_digits(v)) <= 15),
     ),
-    ("login", ("://",), _AfterCue(re.compile(r"([a-z0-9._~%+-]+(?::[^\s/@]*)?)@"))),
     (
-        "iban",
-        ("iban",),
-        _AfterCue(re.compile(_AFTER_CUE + r"([a-z]{2}[0-9]{2}(?: ?[a-z0-9]){11,30})"), _is_iban),
+        # Read by its form alone, such a number runs on into the month of its expiry date and fails its check.
+        "dated_card",
+        ("card", "amex", "mastercard", "visa"),
+        _AfterCue(re.compile(_AFTER_CUE + r"((?:[0-9][ -]?){12,18}[0-9]) (?:0[1-9]|1[0-2])[/-][0-9]{2}"), _is_card),
     ),
+    ("login", ("://",), _AfterCue(re.compile(r"([a-z0-9._~%+-]+(?::[^\s/@]*)?)@"))),
+    ("iban", ("iban", *(country + digit for country in IBAN_LENGTHS for digit in string.digits)), _Iban()),
     (
         "ssn",
         ("ssn", "social security"),
-        _AfterCue(re.compile(_AFTER_CUE + r"((?!000|666|9)[0-9]{3}([ -]?)(?!00)[0-9]{2}\2(?!0000)[0-9]{4})\b")),
+        _AfterCue(re.compile(_AFTER_CUE + r"((?!000|666|9)[0-9]{3}([ -]?)(?!00)[0-9]{2}\2(?!0000)[0-9]{4})(?a:\b)")),
     ),
     (
         "account",
         ("account", "acct", "passport", "routing"),
-        _AfterCue(re.compile(_AFTER_CUE + r"([a-z]{0,3}[0-9][0-9-]{4,30}[0-9])\b")),
+        _AfterCue(re.compile(_AFTER_CUE + r"([a-z]{0,3}[0-9][0-9-]{4,30}[0-9])(?a:\b)")),
     ),
-    ("street", (" street", " avenue", " road", " boulevard", " lane"), _Street()),
+    ("street", (" street", " avenue", " road", " boulevard", " lane", " st.", " ave.", " rd.", " blvd"), _Street()),
+    ("post_box", ("po box", "p.o. box"), _AfterCue(re.compile(_AFTER_CUE + r"([0-9]{1,8})(?a:\b)"))),
 )
 
 
@@ -168,8 +229,8 @@ class PersonalDataScanner:
         self.anchors.make_automaton()
 
     def __call__(self, text: str) -> list[Finding]:
-        # Each other than ASCII character becomes one "?", so that positions stay those of code points.
-        plain = text.encode("ascii", "replace").lower().decode()
+        # Lower-casing bytes changes only A-Z, so that positions stay those of the text.
+        plain = text.encode(errors="replace").lower().decode()
         found = {kind: [] for kind in PLAIN_KINDS + CUED_KINDS}
         resume = dict.fromkeys(found, 0)
         for last, (length, parsers) in self.anchors.iter(plain):
@@ -179,8 +240,10 @@ class PersonalDataScanner:
                     if start is not None:
                         found[kind].append(Finding(kind, start, resume[kind]))
         spans = [span for kind in PLAIN_KINDS for span in found[kind]]
-        known = {span[1:] for span in spans}
-        return spans + [span for kind in CUED_KINDS for span in found[kind] if span[1:] not in known]
+        for kind in filter(found.get, CUED_KINDS):
+            known = {span[1:] for span in spans}
+            spans += [span for span in found[kind] if span[1:] not in known]
+        return spans
 
 
 def find_personal_data(docs: DataFrame, placeholder: str = "[PERSONAL]") -> DataFrame:
@@ -188,7 +251,7 @@ def find_personal_data(docs: DataFrame, placeholder: str = "[PERSONAL]") -> Data
 
     Spans are ordered by kind as in ``PLAIN_KINDS`` and ``CUED_KINDS``, then by start. Those of one kind are leftmost
     and don't overlap. A value that fails its check (octets up to 255; 13 to 19 digits that pass Luhn; 9 to 15 digits
-    of a phone number) is skipped whole. A cued span that equals a plain one isn't listed again.
+    of a phone number) is skipped whole. A cued span that equals an earlier one isn't listed again.
 
     Texts of any length are read whole; a null one has no spans and stays null. Every row is scanned by its text
     alone, so ids may repeat or be null. An empty table stays empty.

@@ -97,6 +97,20 @@ def test_plain_secrets_equal_the_patterns(text):
         ("passport no. X1234567.", [("account", "X1234567")]),
         ("to 12 Müller Park Road, not 3 on the road", [("street", "12 Müller Park Road")]),
         ("phone: +1 202 555 0100", [("phone", "+1 202 555 0100")]),
+        ("«josé.müller@bücher.example»", [("unicode_email", "josé.müller@bücher.example")]),
+        ("zoë.x@example.org", [("email", ".x@example.org"), ("unicode_email", "zoë.x@example.org")]),
+        ("请联系jo@example.org谢谢ssn 123-45-6789号", [("email", "jo@example.org"), ("ssn", "123-45-6789")]),
+        ("ask jo [dot] doe (at) example.org", [("spelled_email", "jo [dot] doe (at) example.org")]),
+        ("<b>jo&#64;example.org</b>", [("spelled_email", "jo&#64;example.org")]),
+        ('{"ssn": "123-45-6789", "phone_number": "555 0100"}', [("cued_phone", "555 0100"), ("ssn", "123-45-6789")]),
+        ("my account number is 12345678, the account is 12", [("account", "12345678")]),
+        ("pay DE89 3704 0044 0532 0130 00 by 5", [("iban", "DE89 3704 0044 0532 0130 00")]),
+        ("account DE89370400440532013000", [("iban", "DE89370400440532013000")]),
+        ("DE88370400440532013000, CODE89370400440532013000, DE89370400440532013000X", []),
+        ("Visa 4111 1111 1111 1111 12/29", [("dated_card", "4111 1111 1111 1111")]),
+        ("Visa 4111 1111 1111 1112 12/29", []),
+        ("at 12 Elm St., Apt 4, Any Town, IL 00000.", [("street", "12 Elm St., Apt 4, Any Town, IL 00000")]),
+        ("12 Elm Streets and P.O. Box 77", [("post_box", "77")]),
     ],
 )
 def test_schemes_and_cues_add_validated_spans(text, expected):
@@ -200,7 +214,9 @@ def test_a_decompression_bomb_is_marked_and_hides_no_neighbour(name):
     assert found[0][1:3] == (0, len(bomb))
 
 
-@pytest.mark.parametrize("unit", [*"a1@:", "1.", "a@", "+1(", "%41 ", "token", "://a:", "A" * 70 + "\n", "%40"])
+@pytest.mark.parametrize(
+    "unit", [*"a1@:", "1.", "a@", "é@", "+1(", "%41 ", "token", "://a:", "A" * 70 + "\n", "%40", "de11 ", "a%40a.a "]
+)
 def test_repetitive_texts_take_linear_time(unit):
     text, started = unit * (200_000 // len(unit)), time.process_time()
     scan_text(text)
