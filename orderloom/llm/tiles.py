@@ -110,7 +110,9 @@ def with_cores(labelled: DataFrame, block_weight: int) -> DataFrame:
 
     Also adds the numbers of ``loose_blocks`` and ``core_blocks``. Groups that are all core are left out.
     """
-    classes = labelled.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
+    # A member can't be split, so more than one block for it would only make copies of its partners.
+    weight = F.least(F.col("weight"), F.lit(block_weight))
+    classes = labelled.groupBy("group", "label").agg(F.sum(weight).alias("weight"))
     cores = classes.groupBy("group").agg(
         F.max_by("label", F.struct("weight", "label")).alias("core"),
         _blocks(F.max("weight"), block_weight).alias("core_blocks"),
