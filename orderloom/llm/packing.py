@@ -1,30 +1,64 @@
-"""Lists of unsigned integers as binary cells, seven bits to the byte, coded for a whole column at once.
+"""Lists of unsigned integers as binary cells in exponential Golomb code (Teuhola, 1978), a whole column at once.
 
 List ``i`` of a flat array is ``values[bounds[i]:bounds[i + 1]]``. Values are below 2 to the 56th.
+
+A value plus ``2 ** order`` is written as its *digits*, the bits below its leading one, and as a *mark*: a zero for
+each digit beyond ``order``, then a one. With the order set by the median, a count of one takes two bits, and the gap
+between two hashed keys hardly more than its entropy. A cell holds a header, all marks and then all digits, each part
+in whole bytes, so that no value has to be read before the next one can be found.
 """
 
 import numpy as np
 import pyarrow as pa
 
-_MORE = 128
-"""Set in every byte of a value but its last."""
+from orderloom.llm.words import expand_ranges
+
+_HEADER_BYTES = 5
+"""One for the order, and four for the number of bytes that the marks take."""
+
+
+def _totals(amounts: np.ndarray) -> np.ndarray:
+    """The sum of the amounts before each one, and last that of all."""
+    totals = np.zeros(len(amounts) + 1, amounts.dtype)
+    np.cumsum(amounts, out=totals[1:])
+    return totals
+
+
+def _first_bits(bits_before: np.ndarray, bounds: np.ndarray, first_bytes: np.ndarray) -> np.ndarray:
+    """Where each field begins, if those of a list follow each other from its first byte on."""
+    return bits_before[:-1] + np.repeat(8 * first_bytes - bits_before[bounds[:-1]], np.diff(bounds))
+
+
+def _write_fields(words: np.ndarray, first_bits: np.ndarray, fields: np.ndarray | int) -> None:
+    """Set fields in zeroed 64-bit words. They don't overlap, so adding them carries nothing over."""
+    word, shift = first_bits >> 6, first_bits & 63
+    np.add.at(words, word, fields << shift)
+    np.add.at(words, word + 1, fields >> 1 >> (63 - shift))
+
+
+def _read_fields(data: np.ndarray, first_bits: np.ndarray, widths: np.ndarray | int) -> np.ndarray:
+    """Fields of up to 56 bits, each from the eight bytes in which it lies."""
+    windows = np.ndarray(len(data) + 1, "<i8", np.pad(data, (0, 8)), strides=(1,))
+    return windows[first_bits >> 3] >> (first_bits & 7) & (1 << widths) - 1
 
 
 def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One cell per list."""
-    values = values.astype(np.uint64)
-    width = max(1, -(-int(values.max(initial=0)).bit_length() // 7))
-    digits, used = np.empty((len(values), width), np.uint8), np.empty((len(values), width), bool)
-    lengths, more = np.zeros(len(values), np.uint8), np.ones(len(values), bool)
-    for place in range(width):
-        used[:, place], low_bits = more, values.astype(np.uint8) & (_MORE - 1)
-        lengths += more
-        values >>= np.uint64(7)
-        more = values > 0
-        digits[:, place] = low_bits | more * np.uint8(_MORE)
-    offsets = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])[bounds].astype(np.int32)
-    data = digits.ravel().compress(used.ravel())
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    order = (int(np.median(values)) + 1).bit_length() - 1 if len(values) else 0
+    shifted = values.astype(np.int64) + (1 << order)
+    widths = np.frexp(shifted)[1].astype(np.int64) - 1
+    # As a float, a value of over 53 bits may have been rounded up to the next power of two.
+    widths -= shifted >> widths == 0
+
+    marks_before, digits_before = _totals(widths - order + 1), _totals(widths)
+    mark_bytes, digit_bytes = ((np.diff(before[bounds]) + 7) // 8 for before in (marks_before, digits_before))
+    offsets = _totals(_HEADER_BYTES + mark_bytes + digit_bytes)
+    marks_at, words = offsets[:-1] + _HEADER_BYTES, np.zeros(offsets[-1] // 8 + 2, "<i8")
+    _write_fields(words, 8 * offsets[:-1], mark_bytes << 8 | order)
+    _write_fields(words, _first_bits(marks_before, bounds, marks_at) + widths - order, 1)
+    _write_fields(words, _first_bits(digits_before, bounds, marks_at + mark_bytes), shifted - (1 << widths))
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(words)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def _bytes_of(cells: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -35,16 +69,26 @@ def _bytes_of(cells: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def _read_marks(data: np.ndarray, first_bytes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of zeros in each mark, and the bounds of each cell's marks."""
+    ones = np.flatnonzero(np.unpackbits(data[expand_ranges(first_bytes, sizes)], bitorder="little").view(bool))
+    cell_bits = 8 * _totals(sizes)
+    bounds, zeros = np.searchsorted(ones, cell_bits), np.diff(ones, prepend=-1) - 1
+    filled = np.flatnonzero(sizes)
+    zeros[bounds[filled]] = ones[bounds[filled]] - cell_bits[filled]
+    return zeros, bounds
+
+
 def unpack(cells: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The values and bounds that :func:`pack` was given."""
+    """The values and bounds that :func:`pack` was given. The cells may come from different calls."""
     data, offsets = _bytes_of(cells)
-    ends = np.flatnonzero(data < _MORE)
-    lengths = np.diff(ends, prepend=-1).astype(np.uint8)
-    starts, values = ends - lengths + 1, np.zeros(len(ends), np.uint64)
-    for place in reversed(range(lengths.max(initial=0))):
-        values <<= np.uint64(7)
-        values |= (data[place:].take(starts, mode="clip") & (_MORE - 1)) * (lengths > place)
-    return values, np.searchsorted(ends, offsets)
+    mark_bytes, orders = np.divmod(_read_fields(data, 8 * offsets[:-1], 8 * _HEADER_BYTES), 256)
+    marks_at = offsets[:-1] + _HEADER_BYTES
+    zeros, bounds = _read_marks(data, marks_at, mark_bytes)
+    orders = np.repeat(orders, np.diff(bounds))
+    widths = orders + zeros
+    digits = _read_fields(data, _first_bits(_totals(widths), bounds, marks_at + mark_bytes), widths)
+    return (digits + (1 << widths) - (1 << orders)).view(np.uint64), bounds
 
 
 def pack_ascending(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -57,5 +101,5 @@ def pack_ascending(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def unpack_ascending(cells: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds that :func:`pack_ascending` was given."""
     gaps, bounds = unpack(cells)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(gaps)])
+    sums = _totals(gaps)
     return sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds)), bounds

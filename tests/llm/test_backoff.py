@@ -99,3 +99,17 @@ def test_cells_unpack_from_slices_and_chunks():
     ]
     for column, expected in cases:
         assert [part.tolist() for part in unpack(column)] == expected
+
+
+def test_cells_of_different_orders_unpack_together():
+    lists = [[0, 0, 0], [], [2**56 - 1] * 3, [1, 1, 2**56 - 3], [2**53 + 1, 2**54 - 1, 0], [7]]
+    cells = pa.chunked_array([pack(np.array(values, np.uint64), np.array([0, len(values)])) for values in lists])
+    values, bounds = unpack(cells)
+    assert [part.tolist() for part in np.split(values, bounds[1:-1])] == lists
+
+
+@pytest.mark.parametrize("count", [1000, 3000, 100_000])
+def test_hashed_keys_take_little_more_than_their_entropy(count):
+    keys = np.sort(np.random.default_rng(0).integers(2**40, size=count, dtype=np.uint64))
+    (cell,) = pack_ascending(keys, np.array([0, count])).to_pylist()
+    assert 8 * len(cell) / count < math.log2(math.e * 2**40 / count) + 0.5
