@@ -1,8 +1,9 @@
 """Near-duplicate embeddings through a pivot-permutation index (Amato and Savino, 2008; Tellez et al., 2013).
 
 A vector is described by its nearest pivots in order, and posted to the inverted lists of the very nearest. Within a
-list, the vectors that share enough pivots are candidates, and their cosine decides. Pairs exist only inside tasks,
-which return link counts and a spanning forest.
+list, the vectors that share enough pivots are candidates, and their cosine decides. The lists hold descriptions alone,
+and a vector is fetched only to where it has a candidate. Pairs exist only inside tasks, which return link counts and
+a spanning forest.
 """
 
 import math
@@ -22,13 +23,18 @@ from orderloom.llm.frames import join_by_id, one_row_per_id
 from orderloom.llm.tiles import around_cores, map_tiles, with_cores
 from orderloom.operators.joins import lookup_join
 from orderloom.runtime import materialize
+from orderloom.sources.tables import schema_of
 
 MIN_PIVOTS, MAX_PIVOTS = 256, 16_384
+SIDE_DEVIATIONS = 5
 
+_DESCRIPTION = "struct<nearest: array<smallint>, sides: binary>"
+_TILE = ["group", "low", "high"]
+_PLACE = [*_TILE, "block", "id"]
 _SCORES_AT_ONCE = 2_000_000
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as rows of doubles, each scaled by a power of two so that no square overflows."""
     rows = np.asarray(pc.list_flatten(vectors), float).reshape(len(vectors), -1)
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
@@ -39,8 +45,9 @@ class PivotIndex:
     """Which vectors are linked, and how they are found.
 
     A vector keeps its ``described`` nearest pivots, and is listed under the first ``listed``. Two vectors are
-    candidates if they share two listed pivots and ``min_shared`` described ones, and linked if their cosine also
-    reaches ``threshold``. The defaults find about 99 in 100 pairs at a cosine of 0.9, and nearly all closer ones.
+    candidates if they share two listed pivots and ``min_shared`` described ones, and mostly face towards or away
+    from the same pivots. They are linked if their cosine also reaches ``threshold``. The defaults find about 99 in
+    100 pairs at a cosine of 0.9, and nearly all closer ones.
 
     Pivots are random directions. A pair's chance to be found therefore depends on its angle alone, whereas pivots
     drawn from the data would crowd into a large group of near copies and tear it apart. ``block_rows`` sizes the
@@ -55,22 +62,31 @@ class PivotIndex:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not 2 <= self.listed <= self.described < MIN_PIVOTS:
-            raise ValueError(f"Expected 2 <= listed <= described < {MIN_PIVOTS}")
+        if not 2 <= self.listed <= self.described < MIN_PIVOTS or not -1 <= self.threshold <= 1:
+            raise ValueError(f"Expected 2 <= listed <= described < {MIN_PIVOTS}, and a cosine as threshold")
 
-    def permutations(self, vectors: pa.Array, pivots: int) -> pa.Array:
-        """The nearest pivots of each vector, nearest first."""
+    @property
+    def most_opposite_sides(self) -> float:
+        """How many of the first pivots may part two candidates: ``SIDE_DEVIATIONS`` more than at the threshold."""
+        chance = math.acos(self.threshold) / math.pi
+        return MIN_PIVOTS * chance + SIDE_DEVIATIONS * math.sqrt(MIN_PIVOTS * chance * (1 - chance)) + 1
+
+    def describe(self, vectors: pa.Array, pivots: int) -> pa.Array:
+        """Each vector's ``nearest`` pivots in order, and as the bits of ``sides`` which of the first ones it faces."""
         lengths = pc.list_value_length(vectors).to_numpy()
         nearest = np.empty((len(vectors), self.described), np.int16)
+        sides = np.empty((len(vectors), MIN_PIVOTS // 8), np.uint8)
         for length in np.unique(lengths):
             directions = np.random.default_rng(self.seed).standard_normal((length, pivots))
             directions /= np.linalg.norm(directions, axis=0)
             alike = np.flatnonzero(lengths == length)
             for rows in np.array_split(alike, math.ceil(len(alike) * pivots / _SCORES_AT_ONCE)):
-                distances = -_matrix(vectors.take(rows)) @ directions
+                distances = -as_matrix(vectors.take(rows)) @ directions
                 near = np.argpartition(distances, self.described, axis=1)[:, : self.described]
                 nearest[rows] = np.take_along_axis(near, np.take_along_axis(distances, near, 1).argsort(axis=1), 1)
-        return pa.FixedSizeListArray.from_arrays(nearest.ravel(), self.described).cast(pa.list_(pa.int16()))
+                sides[rows] = np.packbits(distances[:, :MIN_PIVOTS] < 0, axis=1)
+        ordered = pa.FixedSizeListArray.from_arrays(nearest.ravel(), self.described).cast(pa.list_(pa.int16()))
+        return pa.StructArray.from_arrays([ordered, pa.array(map(bytes, sides), pa.binary())], ["nearest", "sides"])
 
     def _candidates(self, left: np.ndarray, right: np.ndarray, pivot: int, part: int, parts: int) -> np.ndarray:
         """Which pairs of two sets of permutations are candidates, and belong to this part of this pivot's list.
@@ -91,35 +107,48 @@ class PivotIndex:
             owned += shared & ((met == 1) & (name == pivot) | (met == 2) & (name % parts == part))
         return chosen & (owned == 2)
 
-    def link_tiles(self, rows: pa.Table, bounds: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
-        """For each vector with links in a tile, how many vectors they stand for and one that it is connected with.
+    def _pairs(self, tile: pa.Table, parts: int) -> tuple[np.ndarray, np.ndarray]:
+        """The row numbers of a tile's candidates. Those with the same ``label`` are known to be linked already."""
+        group, low, high = (tile[name][0].as_py() for name in _TILE)
+        pivot, part = divmod(group % MAX_PIVOTS**2, MAX_PIVOTS)
+        left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
+        nearest, labels = pc.list_flatten(tile["nearest"]).to_numpy().reshape(len(tile), -1), tile["label"].to_numpy()
+        candidates = self._candidates(nearest[left], nearest[right], pivot, part, parts)
+        candidates &= labels[left, None] != labels[right]
+        a, b = np.nonzero(np.triu(candidates, 1) if low == high else candidates)
+        a, b, sides = left[a], right[b], np.frombuffer(b"".join(tile["sides"].to_numpy()), np.uint64)
+        opposite = sum(np.bitwise_count(word[a] ^ word[b]).astype(int) for word in sides.reshape(len(tile), -1).T)
+        plausible = opposite <= self.most_opposite_sides
+        return a[plausible], b[plausible]
+
+    def retrieve(self, rows: pa.Table, bounds: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+        """The places of the descriptions that have a candidate in their tile."""
+        wanted = np.zeros(len(rows), bool)
+        for start, stop in pairwise(bounds):
+            wanted[start + np.concatenate(self._pairs(rows[start:stop], parts))] = True
+        yield pa.record_batch({name: rows[name].to_numpy()[wanted].astype(np.int64) for name in _PLACE})
 
-        Vectors with the same ``label`` are known to be linked, and aren't counted again.
-        """
+    def verify(self, rows: pa.Table, bounds: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+        """For each vector with links in a tile, how many vectors they stand for and one that it is connected with."""
         for start, stop in pairwise(bounds):
             tile = rows[start:stop]
-            pivot, part, low, high = (tile[name][0].as_py() for name in ("pivot", "part", "low", "high"))
-            left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
-            nearest = pc.list_flatten(tile["nearest"]).to_numpy().reshape(len(tile), -1)
-            candidates = self._candidates(nearest[left], nearest[right], pivot, part, parts)
-            labels = tile["label"].to_numpy()
-            candidates &= labels[left, None] != labels[right]
-            candidates = np.triu(candidates, 1) if low == high else candidates
-            if not candidates.any():
-                continue
-
-            in_left, in_right = candidates.any(axis=1), candidates.any(axis=0)
-            left, right, vectors = left[in_left], right[in_right], _matrix(tile["vector"])
-            squares = np.einsum("ij,ij->i", vectors, vectors)
-            cosines = vectors[left] @ vectors[right].T / np.sqrt(np.outer(squares[left], squares[right]))
-            a, b = np.nonzero(candidates[in_left][:, in_right] & (cosines >= self.threshold))
-            a, b, ids, copies = left[a], right[b], tile["id"].to_numpy(), tile["copies"].to_numpy()
+            (a, b), vectors = self._pairs(tile, parts), as_matrix(tile["vector"])
+            (left, in_left), (right, in_right) = (np.unique(end, return_inverse=True) for end in (a, b))
+            products, squares = vectors[left] @ vectors[right].T, np.einsum("ij,ij->i", vectors, vectors)
+            linked = products[in_left, in_right] / np.sqrt(squares[a] * squares[b]) >= self.threshold
+            a, b, ids, copies = a[linked], b[linked], tile["id"].to_numpy(), tile["copies"].to_numpy()
             links = (np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))).astype(np.int64)
             roots = ids[smallest_reachable(len(tile), a, b)]
             yield pa.record_batch({"a": ids, "b": roots, "links": links}).filter(links > 0)
 
 
-def _is_comparable(vector: Column) -> Column:
+def vectors_by_id(embeddings: DataFrame) -> DataFrame:
+    """``(id, vector)``, once for each id and once for each row without one."""
+    return one_row_per_id(embeddings.selectExpr("CAST(vec_id AS BIGINT) AS id", "embedding AS vector"), "id")
+
+
+def is_comparable(vector: Column) -> Column:
+    """Whether a vector has a direction: all its components are finite, and not all are zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     return finite & F.exists(vector, lambda x: x != 0)
 
@@ -168,8 +197,9 @@ def _links(distinct: DataFrame, index: PivotIndex) -> DataFrame:
     pivots = min(max(MIN_PIVOTS, 8 * math.isqrt(vectors)), MAX_PIVOTS)
     blocks_per_list = vectors * index.listed / pivots / index.block_rows
     parts = 1 if blocks_per_list <= 1 else min(pivots, math.ceil(blocks_per_list * index.listed))
-    nearest = F.arrow_udf(lambda column: index.permutations(column, pivots), "array<smallint>")("vector")
-    features = {"length": F.size("vector"), "norm": F.sqrt(_dot("vector", "vector")), "nearest": nearest}
+    description = F.arrow_udf(lambda column: index.describe(column, pivots), _DESCRIPTION)("vector")
+    features = {name: description[name] for name in ("nearest", "sides")}
+    features |= {"length": F.size("vector"), "norm": F.sqrt(_dot("vector", "vector"))}
     described = materialize(distinct.drop("digest").withColumns(features))
 
     postings = _postings(described, index.listed, parts)
@@ -177,13 +207,16 @@ def _links(distinct: DataFrame, index: PivotIndex) -> DataFrame:
     crowded = materialize(lengths.where(F.col("group_weight") > index.block_rows))
     balls = _balls(described, postings.join(crowded, "group"), index.threshold)
     labelled = join_by_id(described, balls.selectExpr("a AS id", "b AS label"), "id", "left")
-    postings = _postings(labelled.withColumn("label", F.coalesce("label", "id")), index.listed, parts)
+    labelled = labelled.withColumn("label", F.coalesce("label", "id"))
+    postings = _postings(labelled.drop("vector"), index.listed, parts)
 
     whole = postings.join(crowded, "group", "left_anti").withColumns(dict.fromkeys(["block", "low", "high"], F.lit(0)))
     cut = around_cores(with_cores(postings.join(crowded, "group"), index.block_rows)).select(whole.columns)
-    solve = partial(index.link_tiles, parts=parts)
-    found = map_tiles(whole.union(cut), ["group", "low", "high"], ["id"], solve, "a long, b long, links long")
-    return found.union(balls)
+    listed = whole.union(cut).select(*_PLACE, "label", "nearest", "sides")
+    retrieve, verify = partial(index.retrieve, parts=parts), partial(index.verify, parts=parts)
+    wanted = materialize(map_tiles(listed, _TILE, ["id"], retrieve, schema_of(dict.fromkeys(_PLACE, "long"))))
+    fetched = join_by_id(labelled.drop("length", "norm"), wanted, "id", "inner")
+    return map_tiles(fetched, _TILE, ["id"], verify, "a long, b long, links long").union(balls)
 
 
 def near_duplicate_vectors(embeddings: DataFrame, index: PivotIndex = PivotIndex()) -> DataFrame:
@@ -197,9 +230,9 @@ def near_duplicate_vectors(embeddings: DataFrame, index: PivotIndex = PivotIndex
     row without an id: it is kept, with a null component. Rows that share an id are one vector, for which one of them
     stands. Other columns are ignored, and an empty table gives an empty one.
     """
-    rows = one_row_per_id(embeddings.selectExpr("CAST(vec_id AS BIGINT) AS id", "embedding AS vector"), "id")
+    rows = vectors_by_id(embeddings)
     digest = F.expr("concat_ws(':', hex(xxhash64(1, vector)), hex(xxhash64(2, vector)))")
-    rows = rows.withColumn("digest", F.when(F.isnotnull("id") & _is_comparable(F.col("vector")), digest))
+    rows = rows.withColumn("digest", F.when(F.isnotnull("id") & is_comparable(F.col("vector")), digest))
     measures = [F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")]
     distinct = materialize(rows.where("digest IS NOT NULL").groupBy("digest").agg(*measures))
 

@@ -69,6 +69,24 @@ def test_a_flood_of_distinct_near_copies_is_counted_without_its_pairs(spark, tab
     assert 0 < cells.value < 20_000**2 / 100
 
 
+def test_only_vectors_with_a_candidate_are_fetched(spark, table):
+    fetched = spark.sparkContext.accumulator(0)
+
+    class Counting(PivotIndex):
+        def retrieve(self, rows, *rest, **more):
+            fetched.add(len(rows) * ("vector" in rows.column_names))
+            return super().retrieve(rows, *rest, **more)
+
+        def verify(self, rows, *rest, **more):
+            fetched.add(len(rows))
+            return super().verify(rows, *rest, **more)
+
+    random = np.random.default_rng(3)
+    base = directions(3000, random)
+    found = run(table, np.vstack([base, at_cosine(base[:100], 0.98, random)]), Counting())
+    assert sum(row[1] for row in found) == 200 <= fetched.value < 300
+
+
 def test_odd_vectors(table):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [*enumerate(unusable * 2), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300])]
