@@ -13,6 +13,8 @@ from orderloom.operators.joins import lookup_join
 from orderloom.runtime import materialize
 
 MAX_LOOSE_BLOCKS = 32
+MAX_BLOCK_SPLIT = 8
+"""How many times smaller than allowed a block may be made, to give every task a share."""
 
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Matcher = Callable[[pa.Table, np.ndarray], PairTest]
@@ -96,10 +98,16 @@ def _blocks(weight: Column, block_weight: int) -> Column:
     return F.ceil(weight / block_weight)
 
 
-def _within_blocks(members: DataFrame, block_weight: int) -> DataFrame:
-    """One tile per block. A sixteenth of a block joins all tiles of its group, and ties them together."""
-    blocks, draw = _blocks(F.col("group_weight"), block_weight), F.xxhash64("id")
-    leads = F.pmod(draw, blocks * 16) == 0
+def _even_share(members: DataFrame, block_weight: int) -> int:
+    """The weight of a block that fits in a task, and leaves no task with much more than the others."""
+    share = (members.agg(F.sum("weight")).first()[0] or 0) // shuffle_partitions(members)
+    return min(block_weight, max(share, block_weight // MAX_BLOCK_SPLIT, 1))
+
+
+def _within_blocks(members: DataFrame, blocks: Column) -> DataFrame:
+    """One tile per block. A group's first member and a sixteenth of a block join all tiles, and tie them together."""
+    draw = F.xxhash64("id")
+    leads = F.col("is_first") | (F.pmod(draw, blocks * 16) == 0)
     tiles = F.when(leads, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(F.pmod(draw, blocks)))
     placed = members.withColumns({"leads": leads, "label": F.col("id"), "block": F.explode(tiles)})
     return placed.withColumns({"low": F.col("block"), "high": F.col("block")})
@@ -132,10 +140,18 @@ def around_cores(members: DataFrame) -> DataFrame:
 
 
 def shared_groups(postings: DataFrame, distinct: str = "id") -> DataFrame:
-    """The postings ``(group, id, weight)`` of groups with several ``distinct`` values, with the ``group_weight``."""
-    is_shared = F.min(distinct) < F.max(distinct)
-    groups = postings.groupBy("group").agg(F.sum("weight").alias("group_weight"), is_shared.alias("is_shared"))
-    return lookup_join(postings, groups.where("is_shared").drop("is_shared"), "group", "inner")
+    """The postings ``(group, id, weight)`` of groups with several ``distinct`` values.
+
+    Adds the ``group_weight``, the ``group_size`` in postings, and whether the id ``is_first`` in its group.
+    """
+    groups = postings.groupBy("group").agg(
+        F.sum("weight").alias("group_weight"),
+        F.count("*").alias("group_size"),
+        F.min("id").alias("first_id"),
+        (F.min(distinct) < F.max(distinct)).alias("is_shared"),
+    )
+    shared = lookup_join(postings, groups.where("is_shared").drop("is_shared"), "group", "inner")
+    return shared.withColumn("is_first", F.col("id") == F.col("first_id")).drop("first_id")
 
 
 def spanning_links(
@@ -147,7 +163,7 @@ def spanning_links(
     """Links ``(a, b)`` that connect exactly the ids which all similar pairs within a group would connect.
 
     ``members`` is the result of :func:`shared_groups` with the columns that ``matcher`` reads. A group is hashed
-    into blocks of about ``block_weight``, each solved alone. Where it took several, the members left outside its
+    into blocks of up to ``block_weight``, each solved alone. Where it took several, the members left outside its
     heaviest class then meet all others, two blocks to a tile. A flood of near copies therefore costs linear work,
     and only members that really differ are compared with everyone, inside tasks and spread over the cluster.
 
@@ -155,15 +171,17 @@ def spanning_links(
     deal them into finer groups that still bring every similar pair together.
     """
     members = materialize(members)
-    links = _link_tiles(_within_blocks(members, block_weight), matcher, block_weight)
-    crowded = members.where(F.col("group_weight") > block_weight)
+    share = _even_share(members, block_weight)
+    blocks = F.least(_blocks(F.col("group_weight"), share), _blocks(F.col("group_size"), 2))
+    links = _link_tiles(_within_blocks(members, blocks), matcher, block_weight)
+    crowded = members.where(blocks > 1)
     if crowded.isEmpty():
         return links.drop("group")
 
     links = materialize(links)
     labels = links.groupBy("group", F.col("a").alias("id")).agg(F.min("b").alias("root"))
     labelled = crowded.join(labels, ["group", "id"], "left").withColumn("label", F.coalesce("root", "id"))
-    unsettled, links = with_cores(labelled, block_weight), links.drop("group")
+    unsettled, links = with_cores(labelled, share), links.drop("group")
     if regroup and not (sprawling := unsettled.where(F.col("loose_blocks") > MAX_LOOSE_BLOCKS)).isEmpty():
         links = links.union(spanning_links(regroup(sprawling), matcher, block_weight))
         unsettled = unsettled.where(F.col("loose_blocks") <= MAX_LOOSE_BLOCKS)

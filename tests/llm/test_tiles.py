@@ -1,6 +1,9 @@
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from orderloom.llm.tiles import around_cores, with_cores
+from orderloom.llm.tiles import around_cores, shared_groups, spanning_links, with_cores
+from tests.llm.corpora import smallest_linked
 
 
 def test_members_heavier_than_a_block_travel_once_per_partner(table):
@@ -9,3 +12,18 @@ def test_members_heavier_than_a_block_travel_once_per_partner(table):
     tiles = [set(row.ids) for row in placed.groupBy("low", "high").agg(F.collect_list("id").alias("ids")).collect()]
     assert sum(map(len, tiles)) <= 9
     assert all(any(pair <= tile for tile in tiles) for pair in ({0, 1}, {0, 2}, {1, 2}))
+
+
+@pytest.mark.parametrize(("size", "weight"), [(2000, 1), (40, 50_000)], ids=["fits_one_block", "each_over_a_block"])
+def test_a_group_of_similar_members_is_spread_over_tasks_and_read_about_once(spark, size, weight):
+    read = spark.sparkContext.accumulator(0)
+
+    def all_similar(rows, bounds):
+        assert np.diff(bounds).max() < size / 4
+        read.add(len(rows))
+        return lambda left, right: np.ones(len(left), bool)
+
+    members = shared_groups(spark.range(size).selectExpr("7L AS group", "id", f"{weight} AS weight"))
+    links = spanning_links(members, all_similar, block_weight=2000).collect()
+    assert set(smallest_linked(range(size), links).values()) == {0}
+    assert read.value <= 2 * size
