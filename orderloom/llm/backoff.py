@@ -43,6 +43,17 @@ class NgramCounts:
     buckets: int
 
 
+def _own_counts(ngrams: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """How often each numbered n-gram occurs in its own text. ``owners`` must be ascending."""
+    # Sorting the numbers with their positions in the low bits is several times faster than an argsort.
+    ordered = np.sort(ngrams << 32 | np.arange(len(ngrams)))
+    positions = ordered & (2**32 - 1)
+    firsts = np.flatnonzero(np.diff(ordered - positions + owners[positions], prepend=-1))
+    lengths, counts = np.diff(firsts, append=len(ngrams)), np.empty_like(ngrams)
+    counts[positions] = np.repeat(lengths, lengths)
+    return counts
+
+
 @dataclass(frozen=True)
 class _Ngrams:
     """The work within one shard."""
@@ -81,10 +92,7 @@ class _Ngrams:
         scores, contexts = 1 / total, total
         for context, ngram in enumerate(np.split(ngrams, np.cumsum([len(keys) for keys in by_length[:-1]], dtype=int))):
             at = np.flatnonzero(places >= context)
-            seen = counts[ngram]
-            if leave_out:
-                _, same, own = np.unique(ngram * len(shard) + owners[at], return_inverse=True, return_counts=True)
-                seen = seen - own[same]
+            seen = counts[ngram] - (_own_counts(ngram, owners[at]) if leave_out else 0)
             scores[at] = np.where(seen > 0, seen / np.maximum(contexts[at], seen.clip(1)), discount * scores[at])
             contexts = np.zeros(len(places) + 1, np.int64)
             contexts[at + 1] = seen

@@ -11,11 +11,16 @@ in whole bytes, so that no value has to be read before the next one can be found
 import numpy as np
 import pyarrow as pa
 
+from orderloom.llm.frames import runs
 from orderloom.llm.words import expand_ranges
 
 _HEADER_BYTES = 5
 """One for the order, and four for the number of bytes that the marks take."""
 
+# Cells are coded in runs whose working arrays stay in the processor's cache.
+_VALUES_AT_ONCE = 1 << 15
+_BYTES_AT_ONCE = 1 << 16
+
 
 def _totals(amounts: np.ndarray) -> np.ndarray:
     """The sum of the amounts before each one, and last that of all."""
@@ -42,8 +47,7 @@ def _read_fields(data: np.ndarray, first_bits: np.ndarray, widths: np.ndarray |
     return windows[first_bits >> 3] >> (first_bits & 7) & (1 << widths) - 1
 
 
-def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """One cell per list."""
+def _pack_run(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     order = (int(np.median(values)) + 1).bit_length() - 1 if len(values) else 0
     shifted = values.astype(np.int64) + (1 << order)
     widths = np.frexp(shifted)[1].astype(np.int64) - 1
@@ -61,6 +65,14 @@ def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One cell per list."""
+    cells = [pa.array([], pa.binary())]
+    for start, stop in runs(np.diff(bounds), _VALUES_AT_ONCE):
+        cells.append(_pack_run(values[bounds[start] : bounds[stop]], bounds[start : stop + 1] - bounds[start]))
+    return pa.concat_arrays(cells)
+
+
 def _bytes_of(cells: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all cells and their bounds. Cells may be tiny and many, so none becomes a Python object."""
     whole = pa.chunked_array(cells).cast(pa.large_binary()).combine_chunks()
@@ -79,16 +91,25 @@ def _read_marks(data: np.ndarray, first_bytes: np.ndarray, sizes: np.ndarray) ->
     return zeros, bounds
 
 
-def unpack(cells: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The values and bounds that :func:`pack` was given. The cells may come from different calls."""
-    data, offsets = _bytes_of(cells)
-    mark_bytes, orders = np.divmod(_read_fields(data, 8 * offsets[:-1], 8 * _HEADER_BYTES), 256)
-    marks_at = offsets[:-1] + _HEADER_BYTES
+def _unpack_run(data: np.ndarray, first_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of some cells, and how many each holds."""
+    mark_bytes, orders = np.divmod(_read_fields(data, 8 * first_bytes, 8 * _HEADER_BYTES), 256)
+    marks_at = first_bytes + _HEADER_BYTES
     zeros, bounds = _read_marks(data, marks_at, mark_bytes)
     orders = np.repeat(orders, np.diff(bounds))
     widths = orders + zeros
     digits = _read_fields(data, _first_bits(_totals(widths), bounds, marks_at + mark_bytes), widths)
-    return (digits + (1 << widths) - (1 << orders)).view(np.uint64), bounds
+    return (digits + (1 << widths) - (1 << orders)).view(np.uint64), np.diff(bounds)
+
+
+def unpack(cells: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds that :func:`pack` was given. The cells may come from different calls."""
+    data, offsets = _bytes_of(cells)
+    parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for start, stop in runs(np.diff(offsets), _BYTES_AT_ONCE):
+        parts.append(_unpack_run(data[offsets[start] : offsets[stop]], offsets[start:stop] - offsets[start]))
+    values, lengths = map(np.concatenate, zip(*parts, strict=True))
+    return values, _totals(lengths)
 
 
 def pack_ascending(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
