@@ -9,6 +9,9 @@ from orderloom.functions.numeric import or_zero, percent
 from orderloom.functions.text import quoted
 from orderloom.operators.reshaping import stack_columns
 
+# The types whose different values never read alike as text.
+_SPELLED_TYPES = ("string", "int", "bigint", "decimal", "double", "boolean", "date", "timestamp_ntz")
+
 
 def nulls_in_row(df: DataFrame) -> Column:
     """The number of null cells in a row of ``df``."""
@@ -24,15 +27,32 @@ def table_size(df: DataFrame, **measures: Column) -> DataFrame:
     )
 
 
+def row_identity(df: DataFrame) -> list[Column]:
+    """Grouping keys that tell the rows of ``df`` apart, and are far smaller to shuffle than the rows.
+
+    They are 128 bits of a SHA-256 over the values, and any columns that have no unambiguous text. Among a trillion
+    different rows, the chance that any two share a digest is below 1e-14.
+    """
+    spelled = {name: data_type for name, data_type in df.dtypes if data_type.partition("(")[0] in _SPELLED_TYPES}
+
+    def field(name: str) -> Column:
+        value = F.col(quoted(name))
+        text = (F.when(value == 0, 0.0).otherwise(value) if spelled[name] == "double" else value).cast("string")
+        return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+
+    digest = F.substring(F.unhex(F.sha2(F.concat(F.lit(""), *map(field, spelled)), 256)), 1, 16)
+    return [digest.alias("_digest"), *[F.col(quoted(name)) for name in df.columns if name not in spelled]]
+
+
 def profile_table(df: DataFrame) -> DataFrame:
     """One row: the table's size, column names, null cells, and rows that repeat an earlier one."""
     copies = F.col("_copies")
-    distinct_rows = df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("_copies"))
+    distinct_rows = df.groupBy(*row_identity(df), nulls_in_row(df).alias("_nulls")).agg(F.count("*").alias("_copies"))
     return distinct_rows.agg(
         or_zero(F.sum(copies)).alias("row_count"),
         F.lit(len(df.columns)).alias("column_count"),
         F.lit(",".join(df.columns)).alias("column_names"),
-        or_zero(F.sum(copies * nulls_in_row(df))).alias("missing_cells"),
+        or_zero(F.sum(copies * F.col("_nulls"))).alias("missing_cells"),
         or_zero(F.sum(copies - 1)).alias("duplicate_rows"),
     )
 

@@ -11,6 +11,7 @@ from orderloom.operators.cleaning import null_markers
 from orderloom.runtime import run_concurrently, scratch_folder
 from orderloom.sources import files
 from orderloom.sources.csv_input import CSV_READ_OPTIONS
+from orderloom.sources.raw import RawFolder
 from orderloom.sources.tables import schema_of
 
 log = logging.getLogger(__name__)
@@ -30,13 +31,26 @@ CSV_WRITE_OPTIONS = {
 # something else, so it is set to a text that no table holds.
 _READ_BACK_OPTIONS = {**CSV_READ_OPTIONS, "enforceSchema": False, "nullValue": " \uffff ", "mode": "FAILFAST"}
 
+# The exports that grow with the raw tables. KPI tables and reports don't, and are always plain text.
+BULK_EXPORTS = (
+    "order_master", "delivered_orders", "dashboard_dataset", "order_items_enriched",
+    "customers_clean", "sellers_clean", "products_clean", "geo_lookup",
+)
+COMPRESSION_SETTING = "spark.orderloom.export.compression"
+MAX_PLAIN_RAW_BYTES = 8 * 2**20
+
 
 class ExportFolder:
-    """Named exports, each a folder of UTF-8 CSV files with headers that Spark writes in parallel."""
+    """Named exports, each a folder of UTF-8 CSV files with headers that Spark writes in parallel.
+
+    The :data:`BULK_EXPORTS` are gzipped once the tables in ``raw_dir`` exceed :data:`MAX_PLAIN_RAW_BYTES`; without a
+    raw folder, if the master beside them is. Set :data:`COMPRESSION_SETTING` to ``gzip`` or ``none`` to fix the format.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, raw_dir: str | None = None):
         self.spark = spark
         self.path = str(path)
+        self._raw_dir = raw_dir
 
     @classmethod
     def for_run(cls, spark: SparkSession, raw_dir: str, output_dir: str | None) -> ExportFolder:
@@ -46,7 +60,7 @@ class ExportFolder:
             log.info("Writing to %s", output_dir)
         elif files.is_within(spark, raw_dir, output_dir) or files.is_within(spark, output_dir, raw_dir):
             raise ValueError(f"The output folder {output_dir} overlaps the raw folder {raw_dir}")
-        return cls(spark, output_dir)
+        return cls(spark, output_dir, raw_dir)
 
     def path_of(self, name: str) -> str:
         """Where the export or document of this name lies."""
@@ -58,7 +72,8 @@ class ExportFolder:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace an export, whole or partial, and return what its files now hold."""
-        df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(self.path_of(name))
+        compression = self._bulk_compression() if name in BULK_EXPORTS else "none"
+        df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(self.path_of(name), compression=compression)
         return self.read_verbatim(name, dict(df.dtypes))
 
     def write_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
@@ -75,3 +90,10 @@ class ExportFolder:
         if not self.has(name):
             raise FileNotFoundError(f"The export {self.path_of(name)} is absent or unfinished")
         return self.spark.read.schema(schema_of(columns)).options(**_READ_BACK_OPTIONS).csv(self.path_of(name))
+
+    def _bulk_compression(self) -> str:
+        if self._raw_dir is None:
+            is_large = bool(files.names_in(self.spark, self.path_of("order_master"), "*.gz"))
+        else:
+            is_large = RawFolder(self.spark, self._raw_dir).total_bytes() > MAX_PLAIN_RAW_BYTES
+        return self.spark.conf.get(COMPRESSION_SETTING, "gzip" if is_large else "none")

@@ -45,6 +45,11 @@ class RawFolder:
         entries = filter(None, map(self.find, SOURCE_NAMES))
         return {entry: files.fingerprint(self.spark, files.join(self.path, entry)) for entry in entries}
 
+    def total_bytes(self) -> int:
+        """The size of the source tables that are there."""
+        entries = filter(None, map(self.find, SOURCE_NAMES))
+        return sum(files.total_bytes(self.spark, files.join(self.path, entry)) for entry in entries)
+
     def inventory(self) -> DataFrame:
         """One row per source table, saying whether it was delivered and under which name."""
         found = {name: self.find(name) for name in SOURCE_NAMES}
