@@ -12,7 +12,7 @@ from orderloom.model import OrderModel
 from orderloom.model.order_model import only_delivered
 from orderloom.operators.profiling import nulls_in_row, table_size
 from orderloom.operators.reshaping import stack_tables
-from orderloom.runtime import materialize, run_concurrently, scratch_scope
+from orderloom.runtime import bucket_count, materialize, run_concurrently, scratch_scope
 from orderloom.sources.exports import ExportFolder
 from orderloom.sources.raw import RawFolder
 
@@ -38,10 +38,11 @@ def order_etl_job(spark: SparkSession, raw_dir: str, output_dir: str | None = No
 
     Nothing is written if an input is absent. Running again, also after a stop, replaces every export.
     """
-    RawFolder(spark, raw_dir).require()
+    raw = RawFolder(spark, raw_dir)
+    raw.require()
     exports = ExportFolder.for_run(spark, raw_dir, output_dir)
     model = OrderModel.open(spark, raw_dir, trust_keys=False)
-    model.materialize_shared(spark)
+    model.materialize_shared(spark, bucket_count(spark, raw.total_bytes()))
 
     def export(name: str, master: DataFrame | None = None) -> tuple[dict, DataFrame]:
         """Write an export. Returns its size, and the plan that describes it from its files."""

@@ -12,9 +12,9 @@ from orderloom.functions.text import strip
 from orderloom.model import dimensions, rollups
 from orderloom.model.columns import FROM_CUSTOMERS, FROM_ITEMS, FROM_PAYMENTS, FROM_REVIEWS, MASTER_COLUMNS
 from orderloom.model.features import VALUE_FEATURE_INPUTS, add_lifecycle_features, add_value_features
-from orderloom.operators.cleaning import load, null_markers, strip_text
+from orderloom.operators.cleaning import load, null_markers, strip_key, strip_text
 from orderloom.operators.joins import lookup_join
-from orderloom.runtime import materialize, run_concurrently
+from orderloom.runtime import materialize, materialize_bucketed, run_concurrently
 from orderloom.sources.raw import RawFolder
 from orderloom.sources.tables import SOURCE_NAMES, TABLES
 
@@ -26,6 +26,19 @@ _ORDER_LINKS = {
     "reviews": "order_id",
 }
 
+# The large tables, and the column by which each is first grouped or joined once it is loaded.
+_BUCKET_KEYS = {
+    "orders": "customer_id",
+    "customers": "customer_id",
+    "geolocation": "geolocation_zip_code_prefix",
+    "order_items": "product_id",
+    "payments": "order_id",
+    "reviews": "order_id",
+}
+
+# As many as there are prefixes of five digits. For more, Spark chooses the join.
+MAX_BROADCAST_LOCATIONS = 100_000
+
 
 class OrderModel:
     """The tables of the order model, derived from one set of raw tables.
@@ -43,6 +56,7 @@ class OrderModel:
         self._scan = cache(scan)
         self._trust_keys = trust_keys
         self._stored: dict[str, DataFrame] = {}
+        self._bucketed_by: dict[str, str] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, raw_dir: str, trust_keys: bool = True) -> OrderModel:
@@ -70,14 +84,16 @@ class OrderModel:
         lazy.locations = dimensions.zip_locations(lazy.loaded("geolocation"))
         return lazy
 
-    def materialize_shared(self, spark: SparkSession) -> None:
+    def materialize_shared(self, spark: SparkSession, buckets: int | None = None) -> None:
         """Store what the master and the other exports have in common, so that no large table is loaded twice.
 
-        The order items are stored only as enriched :attr:`lines`, and the reviews without their text.
+        The large tables go straight from their scan into ``buckets``, by default one per shuffle partition. Within
+        these they are de-duplicated, rolled up and joined without a shuffle. Reviews are stored without their text.
         """
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
         def store(name: str) -> None:
-            table = materialize(self.without_free_text(name))
+            table = self._load_bucketed(name, buckets) if name in _BUCKET_KEYS else materialize(self.loaded(name))
             if name == "reviews":
                 self._review_digests = table
             else:
@@ -85,11 +101,12 @@ class OrderModel:
             if name == "products":
                 self.products = materialize(self.products)
             elif name == "geolocation":
-                self.locations = materialize(dimensions.zip_locations(table))
+                locations = materialize(dimensions.zip_locations(table))
+                self.locations = F.broadcast(locations) if locations.count() <= MAX_BROADCAST_LOCATIONS else locations
 
-        unstored = ("order_items", "translation")
-        run_concurrently(spark, {name: partial(store, name) for name in SOURCE_NAMES if name not in unstored})
-        self.lines = self._stored["lines"] = materialize(self.lines)
+        run_concurrently(spark, {name: partial(store, name) for name in SOURCE_NAMES if name != "translation"})
+        self.lines, _ = materialize_bucketed(self.lines, "order_id", buckets)
+        self._stored["lines"] = self.lines
         self._stored["order_items"] = self.lines.select(*TABLES["order_items"].columns)
 
     def loaded(self, name: str) -> DataFrame:
@@ -161,7 +178,8 @@ class OrderModel:
         """One row per order line, with all columns of its product and its seller."""
         amounts = {name: F.col(name).cast("double") for name in ("price", "freight_value")}
         items = self.loaded("order_items").withColumns(amounts)
-        return lookup_join(lookup_join(items, self.products, "product_id"), self.sellers, "seller_id")
+        described = lookup_join(items, self.products, "product_id", in_place="order_items" in self._bucketed_by)
+        return lookup_join(described, self.sellers, "seller_id")
 
     def items_per_order(self, measures: Collection[str] = tuple(FROM_ITEMS)) -> DataFrame:
         """One row per order id among the lines, whether or not that order is known."""
@@ -186,13 +204,27 @@ class OrderModel:
         joined = self._joined(orders, _selection([*_selection(columns), "is_delivered"]))
         return only_delivered(joined).selectExpr(*_selection(columns))
 
-    def _load(self, name: str, scanned: DataFrame) -> DataFrame:
-        return load(scanned, TABLES[name].times, TABLES[name].key if self._trust_keys else None)
+    def _trusted_key(self, name: str) -> str | None:
+        return TABLES[name].key if self._trust_keys else None
+
+    def _load(self, name: str, scanned: DataFrame, stripped: Collection[str] = ()) -> DataFrame:
+        return load(scanned, TABLES[name].times, self._trusted_key(name), stripped)
+
+    def _load_bucketed(self, name: str, buckets: int) -> DataFrame:
+        key = self._trusted_key(name) or _BUCKET_KEYS[name]
+        scanned = rollups.digest_review_text(self._scan(name)) if name == "reviews" else self._scan(name)
+        stored, is_bucketed = materialize_bucketed(strip_key(scanned, key), key, buckets)
+        if is_bucketed:
+            self._bucketed_by[name] = key
+        return self._load(name, stored, stripped=[key])
 
     def _joined(self, orders: DataFrame, columns: Collection[str]) -> DataFrame:
         needed = {source for name in columns for source in VALUE_FEATURE_INPUTS.get(name, [name])}
         # The customers are planned first: if they need whole locations, the sellers' states come from those too.
         customers = self._customers_with(needed.intersection(FROM_CUSTOMERS))
+        beside_customers = self._bucketed_by.get("orders") == "customer_id"
+        if customers is not None and beside_customers:
+            orders = lookup_join(orders, customers, "customer_id", in_place=True)
         # The rollups have one row per order and share their partitioning, so these joins need no shuffle.
         if of_items := [name for name in FROM_ITEMS if name in needed]:
             orders = orders.join(self.items_per_order(of_items), "order_id", "left")
@@ -200,7 +232,7 @@ class OrderModel:
             orders = orders.join(rollups.payment_totals(self.loaded("payments")), "order_id", "left")
         if needed.intersection(FROM_REVIEWS):
             orders = orders.join(self.reviews_per_order(), "order_id", "left")
-        if customers is not None:
+        if customers is not None and not beside_customers:
             orders = lookup_join(orders, customers, "customer_id")
         return add_value_features(add_lifecycle_features(orders)).selectExpr(*columns)
 

@@ -10,6 +10,8 @@ from orderloom.functions.numeric import parse_number, round_half_even
 from orderloom.functions.text import normalize_name, null_if_marker, strip
 from orderloom.functions.times import parse_time
 
+_PADDED_KEY = "_padded_key"
+
 
 def _columns_of_type(df: DataFrame, *data_types: str) -> list[str]:
     return [name for name, data_type in df.dtypes if data_type in data_types]
@@ -31,9 +33,16 @@ def null_markers(df: DataFrame, skip: Collection[str] = ()) -> DataFrame:
     return df.withColumns({name: value for name, value in (texts | numbers).items() if name not in skip})
 
 
-def strip_text(df: DataFrame) -> DataFrame:
+def strip_text(df: DataFrame, skip: Collection[str] = ()) -> DataFrame:
     """Strip white space from both ends of every text column."""
-    return df.withColumns({name: strip(name) for name in _columns_of_type(df, "string")})
+    return df.withColumns({name: strip(name) for name in _columns_of_type(df, "string") if name not in skip})
+
+
+def strip_key(scanned: DataFrame, key: str) -> DataFrame:
+    """Strip one column ahead of :func:`load`, to partition by it. Its padding is kept aside to tell records apart."""
+    if key not in _columns_of_type(scanned, "string"):
+        return scanned
+    return scanned.withColumns({key: strip(key), _PADDED_KEY: F.when(F.col(key) != strip(key), F.col(key))})
 
 
 def parse_times(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -54,14 +63,17 @@ def round_doubles(df: DataFrame, digits: int) -> DataFrame:
     )
 
 
-def load(scanned: DataFrame, times: Iterable[str] = (), key: str | None = None) -> DataFrame:
+def load(
+    scanned: DataFrame, times: Iterable[str] = (), key: str | None = None, stripped: Collection[str] = ()
+) -> DataFrame:
     """Clean a scanned table: drop exact repeats, then strip text, then parse ``times``.
 
     The order matters: rows that differ only in padding are different records, and all stay.
 
     Pass ``key`` where rows that share it are known to be copies. The result is the same, but Spark then
     reads and shuffles only the columns that a query uses, and reuses that shuffle for joins on the key.
+    Name as ``stripped`` a column that went through :func:`strip_key`, and the rows stay partitioned by it.
     """
     if key is None:
-        return parse_times(strip_text(scanned.dropDuplicates()), times)
-    return parse_times(strip_text(scanned), times).dropDuplicates([key])
+        return parse_times(strip_text(scanned.dropDuplicates().drop(_PADDED_KEY), stripped), times)
+    return parse_times(strip_text(scanned.drop(_PADDED_KEY), stripped), times).dropDuplicates([key])

@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 from orderloom.functions.text import quoted
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left", in_place: bool = False
+) -> DataFrame:
     """Join many facts to a table with one row per key; its other columns follow those of the facts.
 
     Spark broadcasts the lookup if it measures it as small. Otherwise adaptive execution splits the
     partitions of hot keys, but only where both sides come straight from a shuffle, and a lookup that was
     just grouped by its key doesn't. Joining on the key's hash as well gives the lookup that shuffle.
+
+    Pass ``in_place`` for facts that already lie in even partitions of the key. They are then not shuffled.
     """
     partners = {key: f"_lookup_key_{index}" for index, key in enumerate([on] if isinstance(on, str) else on)}
     types = dict(facts.dtypes)
     matches = [
-        f"{quoted(key)} = {partner} AND hash({quoted(key)}) = hash(try_cast({partner} AS {types[key]}))"
+        f"{quoted(key)} = {partner}"
+        + ("" if in_place else f" AND hash({quoted(key)}) = hash(try_cast({partner} AS {types[key]}))")
         for key, partner in partners.items()
     ]
     joined = facts.join(lookup.withColumnsRenamed(partners), F.expr(" AND ".join(matches)), how)

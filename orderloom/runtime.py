@@ -12,6 +12,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,12 @@ T = TypeVar("T")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 16
 
+SOURCE_BYTES_PER_BUCKET = 32 * 2**20
+# Every task writes a file to every bucket. Beyond so many buckets, a shuffle costs less than those small files.
+MAX_UNSHUFFLED_BUCKETS = 512
+# A bucket is crowded if it holds more rows than this, and more than twice its share.
+CROWDED_BUCKET_ROWS = 500_000
+
 _SCOPED_TABLES: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scoped_tables")
 
 
@@ -72,9 +79,40 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a cache, the table survives the loss of any executor and gives the planner a measured size
     to choose joins by. It is removed when the :func:`scratch_scope` around it ends, or else the application.
     """
-    spark = df.sparkSession
-    path = scratch_folder(spark, "step")
+    path = scratch_folder(df.sparkSession, "step")
     df.write.parquet(path)
+    return _read_scratch(df, path)
+
+
+def bucket_count(spark: SparkSession, source_bytes: int) -> int:
+    """How many buckets keep all cores busy, and each bucket of tables from so much input within a task's memory."""
+    return max(spark.sparkContext.defaultParallelism, -(-source_bytes // SOURCE_BYTES_PER_BUCKET))
+
+
+def materialize_bucketed(df: DataFrame, key: str, buckets: int) -> tuple[DataFrame, bool]:
+    """:func:`materialize` in buckets of ``key``, so that grouping and joining by it need no shuffle.
+
+    Also returns whether that holds. If hot keys crowd a bucket, the files are read as a plain table instead,
+    which Spark spreads over the cluster as usual.
+    """
+    spark = df.sparkSession
+    path, name = scratch_folder(spark, "step"), f"orderloom_step_{uuid.uuid4().hex}"
+    rows = df.repartition(buckets, key) if buckets > MAX_UNSHUFFLED_BUCKETS else df
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path)
+    try:
+        bucketed = spark.table(name)
+    finally:
+        # Spark learns of buckets only through its catalog. The plan and the files outlive the entry.
+        spark.sql(f"DROP TABLE {name}")
+    plain = _read_scratch(df, path)
+    sizes = plain.groupBy(F.pmod(F.hash(key), F.lit(buckets))).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    is_even = total is None or largest <= max(CROWDED_BUCKET_ROWS, 2 * total / buckets)
+    return (bucketed if is_even else plain), is_even
+
+
+def _read_scratch(df: DataFrame, path: str) -> DataFrame:
+    spark = df.sparkSession
     files.remove_at_exit(spark, path)
     _SCOPED_TABLES.get([]).append((spark, path))
     return spark.read.schema(df.schema).parquet(path)

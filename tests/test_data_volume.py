@@ -1,14 +1,19 @@
 """How many bytes the batch jobs shuffle and write. All rows are made up for the tests."""
 
 import gzip
+import re
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
+from orderloom import runtime
 from orderloom.jobs import etl, publication
+from orderloom.model import OrderModel
 from orderloom.operators.profiling import profile_table
 from orderloom.sources import exports
-from tests.support.comparing import assert_same_table, by_sql
+from tests.support.comparing import assert_same_rows, assert_same_table, by_sql
+from tests.support.marketplace import order, write_parquet
 
 
 def suffixes(export: Path) -> set[str]:
@@ -42,3 +47,35 @@ def test_a_profile_shuffles_no_values_and_still_tells_rows_apart(table):
     (shuffle,) = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert "message" not in shuffle
     assert tuple(profile.first()) == (11, 4, "title,message,score,tags", 2, 1)
+
+
+def test_the_master_of_stored_tables_takes_one_shuffle(spark, odd_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    model = OrderModel.open(spark, odd_dir, trust_keys=False)
+    model.materialize_shared(spark)
+    master = model.master()
+    plan = master._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["order_id"]
+    assert_same_table(master, by_sql(odd_dir, "order_master"))
+    assert spark.catalog.listTables(pattern="orderloom_step_*") == []
+
+
+@pytest.mark.parametrize("crowded_rows", [0, 1000])
+def test_stored_rows_that_differ_in_the_padding_of_their_key_all_count(spark, tmp_path, monkeypatch, crowded_rows):
+    monkeypatch.setattr(runtime, "CROWDED_BUCKET_ROWS", crowded_rows)
+    payments = [(key, 1, "boleto", 1, Decimal(5)) for key in ("a", "a", " a", " a", "a ", None)]
+    tables = {"orders": [order("a")], "payments": payments, "customers": [(" customer-a", "person", 1, "here", "SP")]}
+    model = OrderModel.open(spark, write_parquet(tmp_path, tables), trust_keys=False)
+    model.materialize_shared(spark)
+    assert model.loaded("payments").count() == 4
+    assert_same_rows(model.master("payment_records", "customer_city"), [("a", 3, "here")])
+
+
+@pytest.mark.parametrize("unshuffled_buckets", [1, 16])
+@pytest.mark.parametrize(("key", "is_even"), [("id", True), ("IF(id % 3 = 0, 0, id)", False)])
+def test_only_even_buckets_spare_the_shuffle(spark, monkeypatch, key, is_even, unshuffled_buckets):
+    monkeypatch.setattr(runtime, "CROWDED_BUCKET_ROWS", 100)
+    monkeypatch.setattr(runtime, "MAX_UNSHUFFLED_BUCKETS", unshuffled_buckets)
+    stored, is_bucketed = runtime.materialize_bucketed(spark.range(9000).selectExpr(f"{key} AS key"), "key", 16)
+    plan = stored.groupBy("key").count()._jdf.queryExecution().executedPlan().toString()
+    assert (is_bucketed, "Exchange" not in plan, stored.count()) == (is_even, is_even, 9000)
