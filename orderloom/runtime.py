@@ -22,6 +22,8 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 16
+# Most of an intermediate table is ids and digests, which Spark's default codec leaves at their full size.
+SCRATCH_COMPRESSION = "zstd"
 
 SOURCE_BYTES_PER_BUCKET = 32 * 2**20
 # Every task writes a file to every bucket. Beyond so many buckets, a shuffle costs less than those small files.
@@ -80,7 +82,7 @@ def materialize(df: DataFrame) -> DataFrame:
     to choose joins by. It is removed when the :func:`scratch_scope` around it ends, or else the application.
     """
     path = scratch_folder(df.sparkSession, "step")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=SCRATCH_COMPRESSION)
     return _read_scratch(df, path)
 
 
@@ -98,7 +100,7 @@ def materialize_bucketed(df: DataFrame, key: str, buckets: int) -> tuple[DataFra
     spark = df.sparkSession
     path, name = scratch_folder(spark, "step"), f"orderloom_step_{uuid.uuid4().hex}"
     rows = df.repartition(buckets, key) if buckets > MAX_UNSHUFFLED_BUCKETS else df
-    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path)
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path, compression=SCRATCH_COMPRESSION)
     try:
         bucketed = spark.table(name)
     finally:

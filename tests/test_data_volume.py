@@ -11,7 +11,7 @@ from orderloom import runtime
 from orderloom.jobs import etl, publication
 from orderloom.model import OrderModel
 from orderloom.operators.profiling import profile_table
-from orderloom.sources import exports
+from orderloom.sources import exports, files
 from tests.support.comparing import assert_same_rows, assert_same_table, by_sql
 from tests.support.marketplace import order, write_parquet
 
@@ -79,3 +79,9 @@ def test_only_even_buckets_spare_the_shuffle(spark, monkeypatch, key, is_even, u
     stored, is_bucketed = runtime.materialize_bucketed(spark.range(9000).selectExpr(f"{key} AS key"), "key", 16)
     plan = stored.groupBy("key").count()._jdf.queryExecution().executedPlan().toString()
     assert (is_bucketed, "Exchange" not in plan, stored.count()) == (is_even, is_even, 9000)
+
+
+def test_intermediate_tables_take_far_less_room_than_their_ids(spark):
+    ids = spark.range(50_000, numPartitions=2).selectExpr("md5(string(id)) AS id")
+    for stored in (runtime.materialize(ids), runtime.materialize_bucketed(ids, "id", 2)[0]):
+        assert sum(files.total_bytes(spark, path) for path in stored.inputFiles()) < 0.65 * 32 * 50_000
