@@ -13,8 +13,9 @@ from orderloom.model.order_model import only_delivered
 from orderloom.operators.profiling import table_size
 from orderloom.operators.reshaping import stack_tables
 from orderloom.plans import kpis
-from orderloom.runtime import materialize, scratch_scope
+from orderloom.runtime import bucket_count, materialize, scratch_scope
 from orderloom.sources.exports import ExportFolder
+from orderloom.sources.raw import RawFolder
 
 DASHBOARD = "dashboard_dataset"
 KPI_TABLES = {
@@ -56,6 +57,8 @@ def publish_kpis(spark: SparkSession, processed_dir: str) -> DataFrame:
 def kpi_publication(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export just the two masters, and :func:`publish_kpis`."""
     exports = ExportFolder.for_run(spark, raw_dir, output_dir)
-    master = materialize(OrderModel.open(spark, raw_dir).master())
+    model = OrderModel.open(spark, raw_dir)
+    model.materialize_shared(spark, bucket_count(spark, RawFolder(spark, raw_dir).total_bytes()))
+    master = materialize(model.master())
     exports.write_all({MASTER: lambda: master, DELIVERED: lambda: only_delivered(master)})
     return publish_kpis(spark, exports.path)

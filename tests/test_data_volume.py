@@ -85,3 +85,16 @@ def test_intermediate_tables_take_far_less_room_than_their_ids(spark):
     ids = spark.range(50_000, numPartitions=2).selectExpr("md5(string(id)) AS id")
     for stored in (runtime.materialize(ids), runtime.materialize_bucketed(ids, "id", 2)[0]):
         assert sum(files.total_bytes(spark, path) for path in stored.inputFiles()) < 0.65 * 32 * 50_000
+
+
+def test_the_publication_shuffles_its_master_only_to_meet_the_customers(spark, odd_dir, monkeypatch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans = []
+
+    def note_and_materialize(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return runtime.materialize(df)
+
+    monkeypatch.setattr(publication, "materialize", note_and_materialize)
+    assert_same_table(publication.kpi_publication(spark, odd_dir), by_sql(odd_dir, "kpi_publication"))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plans[0]) == ["customer_id", "_lookup_key_0"]
